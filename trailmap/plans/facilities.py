@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import line_length
 from trailmap.functions.tags import tag
+from trailmap.sources.elements import CURRENT_WAYS_SQL, WAY_HEALTH_SQL, duckdb_tag
 from trailmap.sources.schemas import FACILITY_COLUMNS
 
 # Highway classes the importer accepts (a roundabout junction is accepted too).
@@ -94,8 +95,11 @@ GENERIC_LEFT_ONE_WAY_RULES = {
     "opposite_share_busway": ("busway", -1),
     "opposite": (None, -1),
 }
-# Every cycleway value some rule recognises.
-KNOWN_CYCLEWAY_VALUES = sorted(set(EXPLICIT_SIDE_RULES) | set(NO_FACILITY_VALUES) - {""})
+# Every cycleway value some rule recognises, besides ''.
+KNOWN_CYCLEWAY_VALUES = [
+    "lane", "shared_lane", "opposite_lane", "track", "separate", "sidepath", "opposite_track",
+    "shoulder", "share_busway", "opposite_share_busway", "opposite", "no", "none",
+]
 
 # Highway classes that are pedestrian ways; bicycles share them only when allowed.
 PEDESTRIAN_HIGHWAYS = ["pedestrian", "path", "footway"]
@@ -402,3 +406,157 @@ def unknown_tag_values(cyclable: DataFrame) -> DataFrame:
         .groupBy("tag", "value")
         .agg(F.countDistinct("osm_id").alias("n_ways"))
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL for DuckDB over the input tables registered as views under their
+# names. Tests compare the Spark jobs with these statements.
+
+_TAG_SELECT = ",\n       ".join(
+    f"{duckdb_tag(key)} AS {col}" for key, col in HIGHWAY_TAGS
+)
+
+CYCLABLE_WAYS_SQL = f"""
+SELECT osm_id, {", ".join(HIGHWAY_TAG_COLUMNS)}
+FROM (
+  SELECT way_id AS osm_id,
+       {_TAG_SELECT},
+       {duckdb_tag("service")} AS service
+  FROM ({CURRENT_WAYS_SQL})
+)
+WHERE (junction = 'roundabout' OR highway IN ('cycleway', 'residential', 'service', 'track',
+         'unclassified', 'footway', 'path', 'tertiary', 'secondary', 'primary', 'living_street',
+         'steps', 'pedestrian', 'primary_link', 'secondary_link', 'tertiary_link', 'road',
+         'bridleway'))
+  AND highway <> ''
+  AND NOT (bicycle IN ('no', 'none')
+           OR cycleway = 'separate' OR cycleway_left = 'separate'
+           OR cycleway_right = 'separate' OR cycleway_both = 'separate'
+           OR highway IN ('motorway', 'motorway_link')
+           OR service = 'parking_aisle')
+"""
+
+# Cyclable ways that get a line (no geometry values, so results compare exactly).
+HIGHWAY_ROWS_SQL = f"""
+SELECT c.* FROM ({CYCLABLE_WAYS_SQL}) c
+JOIN ({WAY_HEALTH_SQL}) h ON h.way_id = c.osm_id
+WHERE h.reason IS NULL
+"""
+
+EFFECTIVE_CYCLEWAY_SQL = f"""
+SELECT osm_id, CASE WHEN cycleway_both <> '' THEN cycleway_both ELSE cycleway END AS effective_cycleway
+FROM ({HIGHWAY_ROWS_SQL})
+"""
+
+BICYCLE_ONEWAY_SQL = f"""
+SELECT osm_id, (oneway = 'yes' OR junction = 'roundabout') AND oneway_bicycle <> 'no' AS oneway_for_bicycles
+FROM ({HIGHWAY_ROWS_SQL})
+"""
+
+
+def _explicit_sql(side: str) -> str:
+    v = f"cycleway_{side}"
+    return f"""
+SELECT osm_id, highway, '{side}' AS side, CAST(0 AS SMALLINT) AS priority,
+  CASE WHEN {v} IN ('lane', 'shared_lane', 'opposite_lane') THEN 'lane'
+       WHEN {v} IN ('track', 'separate', 'sidepath', 'shoulder', 'opposite_track') THEN 'track'
+       WHEN {v} IN ('share_busway', 'opposite_share_busway') THEN 'busway' END AS facility,
+  CAST(CASE WHEN {v} IN ('lane', 'shared_lane', 'track', 'separate', 'sidepath', 'shoulder',
+                         'share_busway') THEN 1
+            WHEN {v} IN ('opposite_lane', 'opposite_track', 'opposite_share_busway', 'opposite')
+            THEN -1 END AS SMALLINT) AS access
+FROM ({HIGHWAY_ROWS_SQL})
+WHERE highway <> 'cycleway' AND {v} NOT IN ('', 'no', 'none')
+"""
+
+
+LEFT_SIDE_CANDIDATES_SQL = _explicit_sql("left")
+RIGHT_SIDE_CANDIDATES_SQL = _explicit_sql("right")
+
+GENERIC_SIDE_CANDIDATES_SQL = f"""
+WITH h AS (
+  SELECT osm_id, highway,
+         CASE WHEN cycleway_both <> '' THEN cycleway_both ELSE cycleway END AS e,
+         (oneway = 'yes' OR junction = 'roundabout') AND oneway_bicycle <> 'no' AS ow
+  FROM ({HIGHWAY_ROWS_SQL})
+  WHERE highway <> 'cycleway'
+)
+SELECT osm_id, highway, 'right' AS side, CAST(3 AS SMALLINT) AS priority,
+  CASE WHEN e IN ('lane', 'shared_lane') THEN 'lane'
+       WHEN e IN ('track', 'separate', 'sidepath', 'shoulder') THEN 'track'
+       WHEN e = 'share_busway' THEN 'busway' END AS facility,
+  CAST(CASE WHEN e IN ('lane', 'shared_lane', 'track', 'separate', 'sidepath', 'shoulder',
+                       'share_busway') THEN 1 END AS SMALLINT) AS access
+FROM h WHERE e NOT IN ('', 'no', 'none')
+UNION ALL
+SELECT osm_id, highway, 'left' AS side, CAST(3 AS SMALLINT) AS priority,
+  CASE WHEN e = 'opposite_lane' OR (NOT ow AND e IN ('lane', 'shared_lane')) THEN 'lane'
+       WHEN e = 'opposite_track' OR (NOT ow AND e IN ('track', 'separate', 'sidepath', 'shoulder'))
+       THEN 'track'
+       WHEN e = 'opposite_share_busway' OR (NOT ow AND e = 'share_busway') THEN 'busway' END,
+  CAST(CASE WHEN e IN ('opposite_lane', 'opposite_track', 'opposite_share_busway', 'opposite') THEN -1
+            WHEN NOT ow AND e IN ('lane', 'shared_lane', 'track', 'separate', 'sidepath', 'shoulder',
+                                  'share_busway') THEN -1 END AS SMALLINT)
+FROM h WHERE e NOT IN ('', 'no', 'none')
+"""
+
+DEFAULT_SIDE_CANDIDATES_SQL = f"""
+WITH h AS (
+  SELECT osm_id, highway,
+         CASE WHEN highway IN ('pedestrian', 'path', 'footway') THEN 'pedestrian' END AS f,
+         (oneway = 'yes' OR junction = 'roundabout') AND oneway_bicycle <> 'no' AS ow
+  FROM ({HIGHWAY_ROWS_SQL})
+  WHERE highway <> 'cycleway'
+    AND NOT (highway IN ('pedestrian', 'path', 'footway') AND bicycle NOT IN ('yes', 'designated'))
+    AND NOT (highway = 'steps' AND ramp_bicycle <> 'yes')
+)
+SELECT osm_id, highway, 'right' AS side, CAST(4 AS SMALLINT) AS priority, f AS facility,
+       CAST(1 AS SMALLINT) AS access FROM h
+UNION ALL
+SELECT osm_id, highway, 'left', CAST(4 AS SMALLINT), CASE WHEN ow THEN NULL ELSE f END,
+       CAST(CASE WHEN ow THEN 0 ELSE -1 END AS SMALLINT) FROM h
+"""
+
+SIDE_CANDIDATES_SQL = f"""
+SELECT * FROM ({LEFT_SIDE_CANDIDATES_SQL})
+UNION ALL SELECT * FROM ({RIGHT_SIDE_CANDIDATES_SQL})
+UNION ALL SELECT * FROM ({GENERIC_SIDE_CANDIDATES_SQL})
+UNION ALL SELECT * FROM ({DEFAULT_SIDE_CANDIDATES_SQL})
+"""
+
+RESOLVED_SIDES_SQL = f"""
+SELECT osm_id, side,
+       arg_min(facility, priority) FILTER (WHERE facility IS NOT NULL) AS facility,
+       arg_min(access, priority) FILTER (WHERE access IS NOT NULL) AS access
+FROM ({SIDE_CANDIDATES_SQL})
+GROUP BY osm_id, side
+"""
+
+WAY_FACILITIES_SQL = f"""
+SELECT osm_id,
+       max(facility) FILTER (WHERE side = 'left') AS facility_left,
+       max(access) FILTER (WHERE side = 'left') AS access_left,
+       max(facility) FILTER (WHERE side = 'right') AS facility_right,
+       max(access) FILTER (WHERE side = 'right') AS access_right
+FROM ({RESOLVED_SIDES_SQL})
+GROUP BY osm_id
+"""
+
+WAYS_WITH_FACILITY_SQL = f"""
+SELECT * FROM ({WAY_FACILITIES_SQL})
+WHERE facility_left IS NOT NULL OR facility_right IS NOT NULL
+"""
+
+UNKNOWN_TAG_VALUES_SQL = f"""
+SELECT tag, value, count(DISTINCT osm_id) AS n_ways
+FROM (
+  SELECT osm_id, 'cycleway' AS tag, cycleway AS value FROM ({CYCLABLE_WAYS_SQL})
+  UNION ALL SELECT osm_id, 'cycleway_left', cycleway_left FROM ({CYCLABLE_WAYS_SQL})
+  UNION ALL SELECT osm_id, 'cycleway_right', cycleway_right FROM ({CYCLABLE_WAYS_SQL})
+  UNION ALL SELECT osm_id, 'cycleway_both', cycleway_both FROM ({CYCLABLE_WAYS_SQL})
+)
+WHERE value NOT IN ('', 'lane', 'shared_lane', 'opposite_lane', 'track', 'separate', 'sidepath',
+                    'opposite_track', 'shoulder', 'share_busway', 'opposite_share_busway',
+                    'opposite', 'no', 'none')
+GROUP BY tag, value
+"""

@@ -287,3 +287,45 @@ def popular_tiles(requests: DataFrame, k: int = 100) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("layer", F.col("rank").cast("int"), "zoom", "tile_x", "tile_y", "n_requests")
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL for DuckDB over the input tables registered as views under their
+# names. Tests compare the Spark jobs with these statements.
+
+REQUEST_ZOOMS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM tile_requests),
+z AS (
+  SELECT request_id, layer,
+         CASE WHEN scale_denominator > 0 AND scale_denominator <= 600000000
+              THEN CAST(floor(log2(559082264.028 / scale_denominator) + 0.5) AS INTEGER) END AS zoom,
+         coalesce(xmin IS NOT NULL AND ymin IS NOT NULL AND xmax IS NOT NULL AND ymax IS NOT NULL
+                  AND xmin <= xmax AND ymin <= ymax, false) AS valid_box
+  FROM r
+)
+SELECT request_id, layer, zoom, 40075016.6855785 / (256 * pow(2, zoom)) AS resolution_m, valid_box
+FROM z
+"""
+
+POPULAR_TILES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM tile_requests),
+z AS (
+  SELECT layer, xmin, ymin, xmax, ymax,
+         CAST(floor(log2(559082264.028 / scale_denominator) + 0.5) AS INTEGER) AS zoom
+  FROM r
+  WHERE scale_denominator > 0 AND scale_denominator <= 600000000
+    AND xmin IS NOT NULL AND ymin IS NOT NULL AND xmax IS NOT NULL AND ymax IS NOT NULL
+    AND xmin <= xmax AND ymin <= ymax
+),
+t AS (
+  SELECT layer, zoom,
+         CAST(floor(((xmin + xmax) / 2 + 20037508.342789244) / (40075016.6855785 / pow(2, zoom))) AS BIGINT) AS tile_x,
+         CAST(floor((20037508.342789244 - (ymin + ymax) / 2) / (40075016.6855785 / pow(2, zoom))) AS BIGINT) AS tile_y
+  FROM z
+),
+c AS (SELECT layer, zoom, tile_x, tile_y, count(*) AS n_requests FROM t GROUP BY ALL)
+SELECT layer, CAST(rank AS INTEGER) AS rank, zoom, tile_x, tile_y, n_requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY layer ORDER BY n_requests DESC, zoom, tile_x, tile_y) AS rank
+  FROM c
+) WHERE rank <= 100
+"""

@@ -20,7 +20,12 @@ from trailmap.functions.networks import (
     network_level,
 )
 from trailmap.functions.tags import tag
-from trailmap.sources.elements import assemble_ways
+from trailmap.sources.elements import (
+    CURRENT_RELATIONS_SQL,
+    WAY_HEALTH_SQL,
+    assemble_ways,
+    duckdb_tag,
+)
 from trailmap.sources.schemas import ROUTE_ATTRIBUTES
 
 ROUTE_MEMBER_COLUMNS = [
@@ -217,3 +222,53 @@ def route_relation_lengths(relations_current: DataFrame, members: DataFrame) ->
         F.coalesce("n_without_geometry", F.lit(0)).cast("long").alias("n_without_geometry"),
         F.coalesce("length_m", F.lit(0.0)).alias("length_m"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL for DuckDB over the input tables registered as views under their
+# names. Tests compare the Spark jobs with these statements.
+
+_RELATION_TAGS_SQL = f"""
+SELECT relation_id, members,
+       {duckdb_tag("type")} AS type_tag,
+       {duckdb_tag("route")} AS route,
+       {duckdb_tag("network")} AS network,
+       {duckdb_tag("name")} AS name,
+       {duckdb_tag("ref")} AS ref
+FROM ({CURRENT_RELATIONS_SQL})
+"""
+
+ROUTE_RELATIONS_SQL = f"""
+SELECT relation_id, route, network, name, ref, CAST(len(members) AS INTEGER) AS n_members
+FROM ({_RELATION_TAGS_SQL})
+WHERE type_tag = 'route' AND route IN ('bicycle', 'hiking')
+  AND network IN ('icn', 'ncn', 'rcn', 'lcn', 'iwn', 'nwn', 'rwn', 'lwn')
+"""
+
+NETWORK_LEVELS_SQL = f"""
+SELECT relation_id, route, network,
+       CAST(CASE WHEN network IN ('icn', 'iwn') THEN 1 WHEN network IN ('ncn', 'nwn') THEN 2
+                 WHEN network IN ('rcn', 'rwn') THEN 3 WHEN network IN ('lcn', 'lwn') THEN 4
+            END AS INTEGER) AS level
+FROM ({_RELATION_TAGS_SQL})
+WHERE type_tag = 'route'
+"""
+
+ORPHAN_ROUTE_MEMBERS_SQL = f"""
+WITH rel AS (
+  SELECT * FROM ({_RELATION_TAGS_SQL})
+  WHERE type_tag = 'route' AND route IN ('bicycle', 'hiking')
+    AND network IN ('icn', 'ncn', 'rcn', 'lcn', 'iwn', 'nwn', 'rwn', 'lwn')
+),
+m AS (
+  SELECT DISTINCT relation_id, u.m.member_id AS osm_id, u.m.role AS role
+  FROM rel, LATERAL (SELECT unnest(rel.members) AS m) u
+  WHERE u.m.member_type = 'way'
+),
+health AS ({WAY_HEALTH_SQL})
+SELECT m.relation_id, m.osm_id, m.role,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM ways w WHERE w.way_id = m.osm_id) THEN 'absent'
+            ELSE 'no_geometry' END AS reason
+FROM m LEFT JOIN health h ON h.way_id = m.osm_id
+WHERE h.way_id IS NULL OR h.reason IS NOT NULL
+"""

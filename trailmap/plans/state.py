@@ -142,3 +142,47 @@ def compacted_changes(feed: DataFrame) -> DataFrame:
         F.min("_first_batch").alias("first_batch"),
         F.max("_last_batch").alias("last_batch"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL for DuckDB over the input tables registered as views under their
+# names. Tests compare the Spark jobs with these statements.
+
+COMPACTED_CHANGES_SQL = """
+WITH edits AS (
+  SELECT element_type, element_id, version, min(action) AS action,
+         min(batch) AS first_batch, max(batch) AS last_batch
+  FROM element_changes GROUP BY element_type, element_id, version
+)
+SELECT element_type, element_id,
+       min(version) AS first_version, max(version) AS last_version,
+       arg_max(action, version) AS last_action, count(*) AS n_edits,
+       min(first_batch) AS first_batch, max(last_batch) AS last_batch
+FROM edits GROUP BY element_type, element_id
+"""
+
+
+def _apply_sql(batch_filter: str) -> str:
+    def one(element_type: str, table: str, key: str) -> str:
+        return f"""
+SELECT '{element_type}' AS element_type, element_id, version, ts, from_feed FROM (
+  SELECT element_id, version, ts, action, from_feed,
+         row_number() OVER (PARTITION BY element_id ORDER BY version DESC, from_feed DESC) AS rn
+  FROM (
+    SELECT {key} AS element_id, version, ts, NULL AS action, false AS from_feed FROM {table}
+    UNION ALL
+    SELECT element_id, version, ts, action, true AS from_feed FROM element_changes
+    WHERE element_type = '{element_type}' AND {batch_filter}
+  )
+) WHERE rn = 1 AND (action IS NULL OR action <> 'delete')"""
+
+    return " UNION ALL ".join(
+        [one("node", "nodes", "node_id"), one("way", "ways", "way_id"), one("relation", "relations", "relation_id")]
+    )
+
+
+APPLY_ELEMENT_CHANGES_SQL = _apply_sql("true")
+# The default batch of the snapshot job: the middle of the feed's batch range.
+SNAPSHOT_AT_BATCH_SQL = _apply_sql(
+    "batch <= (SELECT min(batch) + (max(batch) - min(batch)) // 2 FROM element_changes)"
+)

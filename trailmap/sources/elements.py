@@ -129,3 +129,68 @@ def broken_ways(ways_current: DataFrame, nodes_current: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("way_id", "reason", "n_missing")
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL for DuckDB over the input tables registered as views under their
+# names. Tests compare the Spark jobs with these statements.
+
+
+def duckdb_tag(key: str, tags: str = "tags") -> str:
+    """DuckDB expression for a tag value, '' when absent."""
+    return f"coalesce((list_filter({tags}, lambda t: t.key = '{key}')[1]).value, '')"
+
+
+def _latest_sql(table: str, key: str, cols: str) -> str:
+    return (
+        f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+        f"ORDER BY version DESC) AS _rn FROM {table}) WHERE _rn = 1"
+    )
+
+
+CURRENT_NODES_SQL = _latest_sql("nodes", "node_id", "node_id, version, changeset, ts, lon, lat, tags")
+CURRENT_WAYS_SQL = _latest_sql("ways", "way_id", "way_id, version, changeset, ts, node_ids, tags")
+CURRENT_RELATIONS_SQL = _latest_sql(
+    "relations", "relation_id", "relation_id, version, changeset, ts, members, tags"
+)
+
+PROJECTED_NODES_SQL = f"""
+SELECT node_id,
+       6378137 * lon * pi() / 180 AS x,
+       6378137 * ln(tan(pi() / 4 + lat * pi() / 360)) AS y
+FROM ({CURRENT_NODES_SQL})
+WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""
+
+# Health of every current way: missing nodes, nodes without coordinates, and the
+# vertex count after collapsing back-to-back repeats.
+WAY_HEALTH_SQL = f"""
+WITH cw AS ({CURRENT_WAYS_SQL}),
+cn AS ({CURRENT_NODES_SQL}),
+refs AS (
+  SELECT way_id, generate_subscripts(node_ids, 1) AS i, unnest(node_ids) AS node_id FROM cw
+),
+joined AS (
+  SELECT r.way_id, r.i, r.node_id, n.node_id IS NOT NULL AS known,
+         n.lon IS NOT NULL AND n.lat IS NOT NULL AS located,
+         lag(r.node_id) OVER (PARTITION BY r.way_id ORDER BY r.i) AS prev
+  FROM refs r LEFT JOIN cn n ON r.node_id = n.node_id
+),
+stats AS (
+  SELECT way_id,
+         count(*) FILTER (WHERE NOT known) AS n_missing,
+         count(*) FILTER (WHERE known AND NOT located) AS n_nocoord,
+         count(*) FILTER (WHERE prev IS NULL OR prev <> node_id) AS n_kept
+  FROM joined GROUP BY way_id
+)
+SELECT cw.way_id,
+       CAST(coalesce(s.n_missing, 0) AS INTEGER) AS n_missing,
+       CASE WHEN coalesce(s.n_missing, 0) > 0 THEN 'missing_node'
+            WHEN coalesce(s.n_nocoord, 0) > 0 THEN 'no_coordinates'
+            WHEN coalesce(s.n_kept, 0) < 2 THEN 'too_short' END AS reason
+FROM cw LEFT JOIN stats s ON cw.way_id = s.way_id
+"""
+
+BROKEN_WAYS_SQL = f"""
+SELECT way_id, reason, n_missing FROM ({WAY_HEALTH_SQL}) WHERE reason IS NOT NULL
+"""
