@@ -138,3 +138,60 @@ def pyramid(coords, bicycle_level, hiking_level):
             break
         out[zoom] = cur
     return out
+
+
+# ---- facility rules, one highway at a time
+
+_EXPLICIT = {
+    "lane": ("lane", 1), "shared_lane": ("lane", 1),
+    "track": ("track", 1), "separate": ("track", 1), "sidepath": ("track", 1), "shoulder": ("track", 1),
+    "share_busway": ("busway", 1),
+    "opposite_lane": ("lane", -1), "opposite_track": ("track", -1),
+    "opposite_share_busway": ("busway", -1), "opposite": (None, -1),
+}
+_OPPOSITE = {k: v for k, v in _EXPLICIT.items() if k.startswith("opposite")}
+
+
+def classify(h):
+    """Candidates [(side, priority, facility, access)] of one highway row (a dict)."""
+    out = []
+    if h["highway"] == "cycleway":
+        return out
+    for side in ("left", "right"):
+        v = h[f"cycleway_{side}"]
+        if v not in ("", "no", "none"):
+            out.append((side, 0) + _EXPLICIT.get(v, (None, None)))
+    e = h["cycleway_both"] if h["cycleway_both"] != "" else h["cycleway"]
+    oneway = (h["oneway"] == "yes" or h["junction"] == "roundabout") and h["oneway_bicycle"] != "no"
+    if e not in ("", "no", "none"):
+        if oneway:
+            left = _OPPOSITE.get(e, (None, None))
+        else:
+            left = _EXPLICIT.get(e, (None, None))
+            if left[1] == 1:
+                left = (left[0], -1)
+        right = _EXPLICIT.get(e, (None, None)) if not e.startswith("opposite") else (None, None)
+        out.append(("left", 3) + left)
+        out.append(("right", 3) + right)
+    ped = h["highway"] in ("pedestrian", "path", "footway")
+    skip = (ped and h["bicycle"] not in ("yes", "designated")) or (
+        h["highway"] == "steps" and h["ramp_bicycle"] != "yes"
+    )
+    if not skip:
+        f = "pedestrian" if ped else None
+        out.append(("left", 4, None, 0) if oneway else ("left", 4, f, -1))
+        out.append(("right", 4, f, 1))
+    return out
+
+
+def resolve(cands):
+    """{side: (facility, access)} by priority, facility and access independently."""
+    sides = {}
+    for side in ("left", "right"):
+        rows = sorted((c for c in cands if c[0] == side), key=lambda c: c[1])
+        if not rows:
+            continue
+        fac = next((c[2] for c in rows if c[2] is not None), None)
+        acc = next((c[3] for c in rows if c[3] is not None), None)
+        sides[side] = (fac, acc)
+    return sides
