@@ -420,3 +420,8 @@ def expired_tiles(spark: SparkSession, data_dir: str, zooms: list[int] | None =
     old_rows = b0.pyramid.join(removed_ids, "id", "left_semi")
     new_rows = rl.route_pyramid(added)
     return rf.expired_tiles(old_rows, new_rows, zooms or EXPIRY_ZOOMS)
+
+
+def highway_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cyclable ways the facility import cannot give a line, with the reason."""
+    return _facility_build(spark, data_dir).quarantine

@@ -43,7 +43,8 @@ class RouteBuild:
 
     @cached_property
     def routes(self) -> DataFrame:
-        return rt.way_routes(self.best)
+        """Materialised once: the merge and any refresh read it several times."""
+        return rt.way_routes(self.best).checkpoint()
 
     @cached_property
     def _merged(self) -> tuple[DataFrame, DataFrame]:

@@ -172,14 +172,14 @@ class RouteRefresh:
 
 def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) -> RouteRefresh:
     """Incrementally carry ``feed`` (already applied to get ``state1``) into the layer."""
-    touched = touched_route_ways(build0.state, state1, feed)
+    touched = touched_route_ways(build0.state, state1, feed).checkpoint()
     touched_way_rows = state1.ways.join(
         touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi"
     )
     members_t = rt.route_members(state1.relations, touched_way_rows, state1.nodes).join(
         touched, "osm_id", "left_semi"
     )
-    routes_t = rt.way_routes(rt.best_network(rt.eligible_members(members_t)))
+    routes_t = rt.way_routes(rt.best_network(rt.eligible_members(members_t))).checkpoint()
     routes0 = build0.routes
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
@@ -211,7 +211,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
 
 def refresh_facilities(build0: FacilityBuild, state1: ElementState, feed: DataFrame) -> DataFrame:
     """Facility features after ``feed``: touched ways dropped and classified again."""
-    touched = touched_ways(build0.state, state1, feed)
+    touched = touched_ways(build0.state, state1, feed).checkpoint()
     touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
     partial = FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads)
     kept = build0.features.join(touched, "osm_id", "left_anti")
