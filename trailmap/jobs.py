@@ -19,6 +19,8 @@ from trailmap.plans import refresh as rf
 from trailmap.plans import route_lines as rl
 from trailmap.plans import routes as rt
 from trailmap.plans.builds import FacilityBuild, RouteBuild
+from trailmap.plans.maintenance import FACILITIES, ROUTES, apply_feed, publish_base
+from trailmap.plans.store import BASE_LABEL, LayerStore
 from trailmap.plans.state import (
     ElementState,
     apply_changes,
@@ -27,8 +29,10 @@ from trailmap.plans.state import (
     read_base_state,
     state_elements,
 )
+from trailmap.session import scratch_path
 from trailmap.sources import elements
-from trailmap.sources.tables import read_table
+from trailmap.sources.schemas import NODES, RELATIONS, WAYS
+from trailmap.sources.tables import read_table, write_table
 
 # Zooms of the tile jobs when none are given.
 DEFAULT_TILE_ZOOMS = [8, 12, 14]
@@ -64,6 +68,18 @@ def _facility_build(spark: SparkSession, data_dir: str) -> FacilityBuild:
     return FacilityBuild(_base(spark, data_dir), read_table(spark, data_dir, "roads"))
 
 
+def _store(spark: SparkSession, out_dir: str | None, label: str) -> LayerStore:
+    """The layer store in ``out_dir``, or a fresh one under the checkpoint folder."""
+    return LayerStore(spark, out_dir or scratch_path(spark, label))
+
+
+def _written(spark: SparkSession, out_dir: str | None, label: str, tables: dict[str, DataFrame], result: str) -> DataFrame:
+    """Publish ``tables`` as one version and read ``result`` back from it."""
+    store = _store(spark, out_dir, label)
+    store.publish(BASE_LABEL, tables)
+    return store.read(BASE_LABEL, result)
+
+
 def busiest_tile_box(spark: SparkSession, data_dir: str, layer: str, zoom: int) -> tuple[float, float, float, float]:
     """Box of the tile at ``zoom`` holding most ``layer`` request centres."""
     requests = read_table(spark, data_dir, "tile_requests")
@@ -113,8 +129,10 @@ def way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements.way_geometry(current_ways(spark, data_dir), current_nodes(spark, data_dir))
 
 
-def broken_ways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements.broken_ways(current_ways(spark, data_dir), current_nodes(spark, data_dir))
+def broken_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current ways that cannot get a line, written to a quarantine table."""
+    broken = elements.broken_ways(current_ways(spark, data_dir), current_nodes(spark, data_dir))
+    return _written(spark, out_dir, "quarantine", {"quarantine": broken}, "quarantine")
 
 
 # ---------------------------------------------------------------- routes
@@ -128,12 +146,15 @@ def network_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.network_levels(current_relations(spark, data_dir))
 
 
-def route_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _route_build(spark, data_dir).members
+def route_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Route members with their way lines, written to the route members table."""
+    members = _route_build(spark, data_dir).members
+    return _written(spark, out_dir, "route-members", {"members": members}, "members")
 
 
 def orphan_route_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.orphan_route_members(route_members(spark, data_dir), read_table(spark, data_dir, "ways"))
+    members = _route_build(spark, data_dir).members
+    return rt.orphan_route_members(members, read_table(spark, data_dir, "ways"))
 
 
 def eligible_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +207,12 @@ def route_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _route_build(spark, data_dir).pyramid
 
 
-def build_route_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_pyramid(spark, data_dir)
+def build_route_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full route build, stored: members, way routes, merged lines with way-to-line
+    ids, and the zoom pyramid. A rerun replaces the stored version as a whole."""
+    store = _store(spark, out_dir, "route-layer")
+    label = publish_base(spark, data_dir, store, (ROUTES,), rebuild=True)
+    return store.read(label, "pyramid")
 
 
 def pyramid_zoom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,12 +263,15 @@ def cyclable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facility_build(spark, data_dir).cyclable
 
 
-def import_highways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _facility_build(spark, data_dir).highways
+def import_highways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cyclable ways with lines, written to the highways table; ways without a line go
+    to the quarantine table beside it."""
+    b = _facility_build(spark, data_dir)
+    return _written(spark, out_dir, "highways", {"highways": b.highways, "quarantine": b.quarantine}, "highways")
 
 
 def _highways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return import_highways(spark, data_dir)
+    return _facility_build(spark, data_dir).highways
 
 
 def effective_cycleway(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,8 +326,12 @@ def facility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facility_build(spark, data_dir).features
 
 
-def build_facility_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facility_features(spark, data_dir)
+def build_facility_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full facility build, stored: highways, quarantine and facility features. A
+    rerun replaces the stored version as a whole."""
+    store = _store(spark, out_dir, "facility-layer")
+    label = publish_base(spark, data_dir, store, (FACILITIES,), rebuild=True)
+    return store.read(label, "features")
 
 
 def facility_layer_box(
@@ -333,8 +365,13 @@ def compacted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_feed(_feed(spark, data_dir))
 
 
-def apply_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_element_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the element tables and write the new nodes, ways and
+    relations tables in the input schemas; returns one row per live element."""
     _, state1, _ = _edited(spark, data_dir)
+    root = out_dir or scratch_path(spark, "elements")
+    for name, schema, df in (("nodes", NODES, state1.nodes), ("ways", WAYS, state1.ways), ("relations", RELATIONS, state1.relations)):
+        write_table(df.select(*[f.name for f in schema.fields]), f"{root}/{name}.parquet")
     return state_elements(state1)
 
 
@@ -395,20 +432,35 @@ def facility_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.facility_delta(b0.features, rf.refresh_facilities(b0, state1, feed))
 
 
-def refresh_route_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    state0, state1, feed = _edited(spark, data_dir)
-    return rf.refresh_routes(RouteBuild(state0), state1, feed).pyramid
+def _refreshed(
+    spark: SparkSession, data_dir: str, layer: str, result: str, first_batch, last_batch, out_dir
+) -> DataFrame:
+    """Build ``layer`` from the base state into a store, carry the feed's batches into
+    it, and read ``result`` from the last published version."""
+    store = _store(spark, out_dir, f"{layer}-refresh")
+    publish_base(spark, data_dir, store, (layer,))
+    feed = feed_between(_feed(spark, data_dir), first_batch, last_batch)
+    apply_feed(spark, data_dir, store, feed, (layer,))
+    return store.read(store.last_label(), result)
 
 
-def refresh_route_layer(spark: SparkSession, data_dir: str, first_batch: int | None = None, last_batch: int | None = None) -> DataFrame:
-    state0, state1, feed = _edited(spark, data_dir, first_batch, last_batch)
-    return rf.refresh_routes(RouteBuild(state0), state1, feed).pyramid
+def refresh_route_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored pyramid with removed lines replaced by id and added lines inserted."""
+    return _refreshed(spark, data_dir, ROUTES, "pyramid", None, None, out_dir)
 
 
-def refresh_facility_layer(spark: SparkSession, data_dir: str, first_batch: int | None = None, last_batch: int | None = None) -> DataFrame:
-    state0, state1, feed = _edited(spark, data_dir, first_batch, last_batch)
-    b0 = FacilityBuild(state0, read_table(spark, data_dir, "roads"))
-    return rf.refresh_facilities(b0, state1, feed)
+def refresh_route_layer(
+    spark: SparkSession, data_dir: str, first_batch: int | None = None, last_batch: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    return _refreshed(spark, data_dir, ROUTES, "pyramid", first_batch, last_batch, out_dir)
+
+
+def refresh_facility_layer(
+    spark: SparkSession, data_dir: str, first_batch: int | None = None, last_batch: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    return _refreshed(spark, data_dir, FACILITIES, "features", first_batch, last_batch, out_dir)
 
 
 def expired_tiles(spark: SparkSession, data_dir: str, zooms: list[int] | None = None) -> DataFrame:

@@ -163,6 +163,7 @@ def refresh_pyramid(pyramid0: DataFrame, delta: DataFrame) -> DataFrame:
 class RouteRefresh:
     """Result of refreshing the route layer: new tables and the line delta."""
 
+    members: DataFrame
     routes: DataFrame
     lines: DataFrame
     way_line_ids: DataFrame
@@ -170,21 +171,43 @@ class RouteRefresh:
     delta: DataFrame
 
 
+def _edited_relations(feed: DataFrame) -> DataFrame:
+    return feed.filter(F.col("element_type") == "relation").select(
+        F.col("element_id").alias("relation_id")
+    ).distinct()
+
+
 def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) -> RouteRefresh:
     """Incrementally carry ``feed`` (already applied to get ``state1``) into the layer."""
     touched = touched_route_ways(build0.state, state1, feed).checkpoint()
+    edited = _edited_relations(feed).checkpoint()
     touched_way_rows = state1.ways.join(
         touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi"
     )
-    members_t = rt.route_members(state1.relations, touched_way_rows, state1.nodes).join(
-        touched, "osm_id", "left_semi"
-    )
+    # Member rows that an edit can change: all rows of edited relations, and the way
+    # rows of touched ways. Their lines are resolved for touched ways only.
+    recomputed = rt.route_members(state1.relations, touched_way_rows, state1.nodes)
+    touched_flag = touched.select("osm_id", F.lit(True).alias("_touched"))
+    edited_flag = edited.select("relation_id", F.lit(True).alias("_edited"))
+
+    def reachable(members: DataFrame) -> DataFrame:
+        flagged = members.join(edited_flag, "relation_id", "left").join(touched_flag, "osm_id", "left")
+        return flagged.withColumn(
+            "_reach",
+            F.col("_edited").isNotNull() | ((F.col("type") == 1) & F.col("_touched").isNotNull()),
+        )
+
+    new_part = reachable(recomputed).filter("_reach").select(*rt.ROUTE_MEMBER_COLUMNS)
+    kept_part = reachable(build0.members).filter(~F.col("_reach")).select(*rt.ROUTE_MEMBER_COLUMNS)
+    members1 = kept_part.unionByName(new_part).checkpoint()
+
+    members_t = members1.join(touched, "osm_id", "left_semi")
     routes_t = rt.way_routes(rt.best_network(rt.eligible_members(members_t))).checkpoint()
     routes0 = build0.routes
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
     changed = removed_rows.unionByName(added_rows)
-    groups = changed.select(*ROUTE_ATTRIBUTES).distinct()
+    groups = changed.select(*ROUTE_ATTRIBUTES).distinct().checkpoint()
     routes1 = routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t).checkpoint()
 
     def in_groups(df: DataFrame) -> DataFrame:
@@ -206,24 +229,37 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
         .unionByName(new_membership)
     )
     pyramid1 = refresh_pyramid(build0.pyramid, delta)
-    return RouteRefresh(routes1, lines1, membership1, pyramid1, delta)
+    return RouteRefresh(members1, routes1, lines1, membership1, pyramid1, delta)
+
+
+def _touched_partial_build(build0: FacilityBuild, state1: ElementState, touched: DataFrame) -> FacilityBuild:
+    touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
+    return FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads)
+
+
+def refresh_facility_tables(
+    build0: FacilityBuild, state1: ElementState, feed: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Highways, quarantine and features after ``feed``: touched ways classified again."""
+    touched = touched_ways(build0.state, state1, feed).checkpoint()
+    partial = _touched_partial_build(build0, state1, touched)
+    highways = build0.highways.join(touched, "osm_id", "left_anti").unionByName(partial.highways)
+    quarantine0 = build0.quarantine.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_anti")
+    quarantine = quarantine0.unionByName(partial.quarantine)
+    features = build0.features.join(touched, "osm_id", "left_anti").unionByName(
+        partial.features.select(*FACILITY_COLUMNS)
+    )
+    return highways, quarantine, features
 
 
 def refresh_facilities(build0: FacilityBuild, state1: ElementState, feed: DataFrame) -> DataFrame:
     """Facility features after ``feed``: touched ways dropped and classified again."""
-    touched = touched_ways(build0.state, state1, feed).checkpoint()
-    touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
-    partial = FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads)
-    kept = build0.features.join(touched, "osm_id", "left_anti")
-    return kept.unionByName(partial.features.select(*FACILITY_COLUMNS))
+    return refresh_facility_tables(build0, state1, feed)[2]
 
 
 def refresh_highways(build0: FacilityBuild, state1: ElementState, feed: DataFrame) -> DataFrame:
     """The highways table after ``feed``, rebuilt only for touched ways."""
-    touched = touched_ways(build0.state, state1, feed)
-    touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
-    partial = FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads)
-    return build0.highways.join(touched, "osm_id", "left_anti").unionByName(partial.highways)
+    return refresh_facility_tables(build0, state1, feed)[0]
 
 
 def expired_tiles(pyramid_delta_removed: DataFrame, pyramid_delta_added: DataFrame, zooms: list[int]) -> DataFrame:

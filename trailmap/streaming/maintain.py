@@ -1,19 +1,17 @@
 """Keep both layers current from the edit feed read as a stream.
 
-The feed is read with Structured Streaming and handled in ``foreachBatch``. For each
-micro-batch:
+The feed is read with Structured Streaming and each micro-batch is handed to
+``trailmap.plans.maintenance.apply_feed`` in ``foreachBatch``:
 
 1. feed batches already published are skipped (a replay after a restart);
-2. the new edits are kept in the store, partitioned by feed batch, replacing any
-   earlier copy of those partitions;
-3. the element state before the micro-batch is the base extract plus every kept edit
-   up to the last published batch; applying the new edits by the version rule gives
-   the new state, whatever order or lateness the rows had;
+2. the new edits are kept in the store, partitioned by feed batch;
+3. the element state is the base extract plus every kept edit, by the version rule,
+   whatever order or lateness the rows had;
 4. both layers are refreshed incrementally from the last publication and published
    as a new version labelled with the highest feed batch, marker written last.
 
-Stream progress lives in the checkpoint folder, so a restart resumes after the last
-committed micro-batch, and a micro-batch that had published before a crash is
+Stream progress lives in the store's checkpoint folder, so a restart resumes after
+the last committed micro-batch, and a micro-batch that had published before a crash is
 recognised by its label and skipped.
 """
 
@@ -22,89 +20,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trailmap.plans import refresh as rf
-from trailmap.plans.builds import FacilityBuild, RouteBuild
-from trailmap.plans.state import ElementState, apply_changes, read_base_state
-from trailmap.plans.store import BASE_LABEL, LayerStore
+from trailmap.plans.maintenance import BOTH, apply_feed, publish_base
+from trailmap.plans.store import LayerStore
 from trailmap.session import scratch_path
 from trailmap.sources.schemas import ELEMENT_CHANGES
-from trailmap.sources.tables import read_table, table_path
-
-
-def _route_build_from_store(store: LayerStore, label: int, state: ElementState) -> RouteBuild:
-    build = RouteBuild(state)
-    build.__dict__["routes"] = store.read(label, "routes")
-    build.__dict__["_merged"] = (store.read(label, "lines"), store.read(label, "way_line_ids"))
-    build.__dict__["pyramid"] = store.read(label, "pyramid")
-    return build
-
-
-def _facility_build_from_store(store: LayerStore, label: int, state: ElementState, roads: DataFrame) -> FacilityBuild:
-    build = FacilityBuild(state, roads)
-    build.__dict__["highways"] = store.read(label, "highways")
-    build.__dict__["features"] = store.read(label, "features")
-    return build
-
-
-def _state_at(spark: SparkSession, data_dir: str, store: LayerStore, label: int | None) -> ElementState:
-    base = read_base_state(spark, data_dir)
-    if label is None or label == BASE_LABEL:
-        return base
-    return apply_changes(base, store.feed_upto(label))
-
-
-def publish_base(spark: SparkSession, data_dir: str, store: LayerStore) -> int:
-    """Build both layers from the base extract and publish them, once."""
-    last = store.last_label()
-    if last is not None:
-        return last
-    state = read_base_state(spark, data_dir)
-    routes = RouteBuild(state)
-    facilities = FacilityBuild(state, read_table(spark, data_dir, "roads"))
-    store.publish(
-        BASE_LABEL,
-        {
-            "routes": routes.routes,
-            "lines": routes.lines,
-            "way_line_ids": routes.way_line_ids,
-            "pyramid": routes.pyramid,
-            "highways": facilities.highways,
-            "features": facilities.features,
-        },
-    )
-    return BASE_LABEL
-
-
-def apply_feed_batches(spark: SparkSession, data_dir: str, store: LayerStore, rows: DataFrame) -> int | None:
-    """Carry the edits in ``rows`` into both stored layers; returns the new label."""
-    last = publish_base(spark, data_dir, store)
-    fresh = rows.filter(F.col("batch") > F.lit(last)) if last != BASE_LABEL else rows
-    top = fresh.agg(F.max("batch").alias("b")).first()
-    if top is None or top["b"] is None:
-        return None
-    label = int(top["b"])
-    store.append_feed(fresh)
-    roads = read_table(spark, data_dir, "roads")
-    state0 = _state_at(spark, data_dir, store, last)
-    new_feed = store.feed_upto(label).filter(F.col("batch") > F.lit(last))
-    state1 = apply_changes(state0, new_feed)
-    routes0 = _route_build_from_store(store, last, state0)
-    refreshed = rf.refresh_routes(routes0, state1, new_feed)
-    facilities0 = _facility_build_from_store(store, last, state0, roads)
-    store.publish(
-        label,
-        {
-            "routes": refreshed.routes,
-            "lines": refreshed.lines,
-            "way_line_ids": refreshed.way_line_ids,
-            "pyramid": refreshed.pyramid,
-            "highways": rf.refresh_highways(facilities0, state1, new_feed),
-            "features": rf.refresh_facilities(facilities0, state1, new_feed),
-        },
-    )
-    return label
+from trailmap.sources.tables import table_path
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +45,7 @@ def start_maintenance(spark: SparkSession, data_dir: str, store_root: str, avail
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         rows = batch_df.persist()
         try:
-            apply_feed_batches(spark, data_dir, store, rows)
+            apply_feed(spark, data_dir, store, rows, BOTH)
         finally:
             rows.unpersist()
 
@@ -145,5 +66,5 @@ def maintain_layers_stream(spark: SparkSession, data_dir: str, store_root: str |
     store = LayerStore(spark, root)
     label = store.last_label()
     if label is None:
-        label = publish_base(spark, data_dir, store)
+        label = publish_base(spark, data_dir, store, BOTH)
     return store.read(label, "pyramid")
