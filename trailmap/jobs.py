@@ -23,10 +23,10 @@ from trailmap.plans.maintenance import FACILITIES, ROUTES, apply_feed, publish_b
 from trailmap.plans.store import BASE_LABEL, LayerStore
 from trailmap.plans.state import (
     ElementState,
-    apply_changes,
     compacted_changes as compact_feed,
     feed_between,
     read_base_state,
+    read_edited_state,
     state_elements,
 )
 from trailmap.session import scratch_path
@@ -57,7 +57,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _edited(spark: SparkSession, data_dir: str, first=None, last=None) -> tuple[ElementState, ElementState, DataFrame]:
     base = _base(spark, data_dir)
     feed = feed_between(_feed(spark, data_dir), first, last)
-    return base, apply_changes(base, feed), feed
+    return base, read_edited_state(spark, data_dir, feed), feed
 
 
 def _route_build(spark: SparkSession, data_dir: str) -> RouteBuild:

@@ -66,25 +66,40 @@ class RouteBuild:
 
 @dataclass
 class FacilityBuild:
-    """The facility layer of one element state and the host road table."""
+    """The facility layer of one element state and the host road table.
+
+    With ``narrow_nodes`` the node table is first semi-joined with the node ids the
+    ways list, which pays off when the ways are a small part of the map (a refresh).
+    """
 
     state: ElementState
     roads: DataFrame
+    narrow_nodes: bool = False
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Cyclable ways with tags and node list; every later stage reads this one plan,
+        so Spark reuses its shuffle instead of resolving way versions again."""
+        return fac.cyclable_ways(self.state.ways, keep=("node_ids",))
 
     @cached_property
     def cyclable(self) -> DataFrame:
-        return fac.cyclable_ways(self.state.ways)
+        return self._rows.drop("node_ids")
 
     @cached_property
     def assembled(self) -> DataFrame:
         """Line and health of the cyclable ways only."""
-        ids = self.cyclable.select(F.col("osm_id").alias("way_id"))
-        return assemble_ways(self.state.ways.join(ids, "way_id", "left_semi"), self.state.nodes)
+        ways = self._rows.select(F.col("osm_id").alias("way_id"), "node_ids")
+        nodes = self.state.nodes
+        if self.narrow_nodes:
+            nodes = self.state.nodes_among(ways.select(F.explode("node_ids").alias("node_id")))
+        return assemble_ways(ways, nodes)
 
     @cached_property
     def highways(self) -> DataFrame:
+        """The highways table, materialised once: every feature branch reads it."""
         lines = self.assembled.filter(F.col("reason").isNull())
-        return fac.import_highways(self.cyclable, lines)
+        return fac.import_highways(self._rows.drop("node_ids"), lines).checkpoint()
 
     @cached_property
     def quarantine(self) -> DataFrame:

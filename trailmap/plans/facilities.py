@@ -129,16 +129,18 @@ def _lookup(value: Column, rules: dict[str, tuple[str | None, int]]) -> Column:
 # ---------------------------------------------------------------- import
 
 
-def cyclable_ways(ways_current: DataFrame) -> DataFrame:
+def cyclable_ways(ways_current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current ways that may carry bicycles, with their ten imported tags.
 
     Accepted: a roundabout or an accepted highway class, with a highway tag. Rejected:
     bicycle no/none, any cycleway tag ``separate``, a motorway, or a parking aisle.
+    ``keep`` names further way columns to carry along (such as ``node_ids``).
     """
     projected = ways_current.select(
         F.col("way_id").alias("osm_id"),
         *[tag(key).alias(col) for key, col in HIGHWAY_TAGS],
         tag("service").alias("_service"),
+        *keep,
     )
     hw = F.col("highway")
     accept = (F.col("junction") == "roundabout") | hw.isin(CYCLABLE_HIGHWAYS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trailmap.plans import refresh as rf
 from trailmap.plans.builds import FacilityBuild, RouteBuild
-from trailmap.plans.state import ElementState, apply_changes, read_base_state
+from trailmap.plans.state import ElementState, read_base_state, read_edited_state
 from trailmap.plans.store import BASE_LABEL, LayerStore
 from trailmap.sources.tables import read_table
 
@@ -70,10 +70,9 @@ def publish_base(
 
 def stored_state(spark: SparkSession, data_dir: str, store: LayerStore, label: int | None) -> ElementState:
     """Element state of a published version: base extract plus kept edits."""
-    base = read_base_state(spark, data_dir)
     if label is None or label == BASE_LABEL:
-        return base
-    return apply_changes(base, store.feed_upto(label))
+        return read_base_state(spark, data_dir)
+    return read_edited_state(spark, data_dir, store.feed_upto(label))
 
 
 def stored_route_build(store: LayerStore, label: int, state: ElementState) -> RouteBuild:
@@ -110,7 +109,7 @@ def apply_feed(
     store.append_feed(fresh)
     state0 = stored_state(spark, data_dir, store, last)
     new_feed = store.feed_upto(label).filter(F.col("batch") > F.lit(last))
-    state1 = apply_changes(state0, new_feed)
+    state1 = stored_state(spark, data_dir, store, label)
     tables: dict[str, DataFrame] = {}
     if ROUTES in layers:
         routes0 = stored_route_build(store, last, state0)

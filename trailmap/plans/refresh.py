@@ -186,7 +186,8 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     )
     # Member rows that an edit can change: all rows of edited relations, and the way
     # rows of touched ways. Their lines are resolved for touched ways only.
-    recomputed = rt.route_members(state1.relations, touched_way_rows, state1.nodes)
+    needed_nodes = touched_way_rows.select(F.explode("node_ids").alias("node_id"))
+    recomputed = rt.route_members(state1.relations, touched_way_rows, state1.nodes_among(needed_nodes))
     touched_flag = touched.select("osm_id", F.lit(True).alias("_touched"))
     edited_flag = edited.select("relation_id", F.lit(True).alias("_edited"))
 
@@ -234,7 +235,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
 
 def _touched_partial_build(build0: FacilityBuild, state1: ElementState, touched: DataFrame) -> FacilityBuild:
     touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
-    return FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads)
+    return FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads, narrow_nodes=True)
 
 
 def refresh_facility_tables(

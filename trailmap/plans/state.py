@@ -29,22 +29,37 @@ class ElementState:
     """Current elements, one row per id, in the input table schemas.
 
     ``from_feed`` (when present) tells whether the row came from the edit feed.
+    ``node_candidates`` (when known) are the node rows before the version rule, so
+    that a few nodes can be resolved without resolving the whole node table.
     """
 
     nodes: DataFrame
     ways: DataFrame
     relations: DataFrame
+    node_candidates: DataFrame | None = None
 
     def table(self, element_type: str) -> DataFrame:
         return {"node": self.nodes, "way": self.ways, "relation": self.relations}[element_type]
 
+    def nodes_among(self, node_ids: DataFrame) -> DataFrame:
+        """Current rows of the nodes in ``node_ids`` (a ``node_id`` column) only.
+
+        The id filter comes before the version window, so only the listed nodes are
+        shuffled; with a small id set Spark's adaptive planner broadcasts it.
+        """
+        if self.node_candidates is None:
+            return self.nodes.join(node_ids, "node_id", "left_semi")
+        return _winners(self.node_candidates.join(node_ids, "node_id", "left_semi"), "node")
+
 
 def read_base_state(spark: SparkSession, data_dir: str) -> ElementState:
     """Current versions of the base extract."""
+    nodes = read_table(spark, data_dir, "nodes")
     return ElementState(
-        nodes=elements.current_nodes(read_table(spark, data_dir, "nodes")),
+        nodes=elements.current_nodes(nodes),
         ways=elements.current_ways(read_table(spark, data_dir, "ways")),
         relations=elements.current_relations(read_table(spark, data_dir, "relations")),
+        node_candidates=_candidates(nodes, None, "node"),
     )
 
 
@@ -66,11 +81,20 @@ def _feed_rows(feed: DataFrame, element_type: str) -> DataFrame:
     return rows.select(*cols, F.col("action"), F.lit(True).alias("from_feed"))
 
 
-def _apply_one(base: DataFrame, feed: DataFrame, element_type: str) -> DataFrame:
+def _candidates(base: DataFrame, feed: DataFrame | None, element_type: str) -> DataFrame:
+    """Base rows and feed rows of one element type, before the version rule."""
+    _, schema = ELEMENT_TYPES[element_type]
+    names = [f.name for f in schema.fields]
+    rows = base.select(*names, F.lit(None).cast("string").alias("action"), F.lit(False).alias("from_feed"))
+    if feed is not None:
+        rows = rows.unionByName(_feed_rows(feed, element_type))
+    return rows
+
+
+def _winners(candidates: DataFrame, element_type: str) -> DataFrame:
+    """Highest version per element, a feed row winning a tie; deletes removed."""
     key, schema = ELEMENT_TYPES[element_type]
     names = [f.name for f in schema.fields]
-    base_rows = base.select(*names, F.lit(None).cast("string").alias("action"), F.lit(False).alias("from_feed"))
-    candidates = base_rows.unionByName(_feed_rows(feed, element_type))
     w = Window.partitionBy(key).orderBy(F.col("version").desc(), F.col("from_feed").desc())
     winners = candidates.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
     return winners.filter(
@@ -78,12 +102,33 @@ def _apply_one(base: DataFrame, feed: DataFrame, element_type: str) -> DataFrame
     ).select(*names, "from_feed")
 
 
+def _apply_one(base: DataFrame, feed: DataFrame, element_type: str) -> DataFrame:
+    return _winners(_candidates(base, feed, element_type), element_type)
+
+
 def apply_changes(state: ElementState, feed: DataFrame) -> ElementState:
     """The element state after applying ``feed`` by the version rule."""
+    node_candidates = _candidates(state.nodes, feed, "node")
     return ElementState(
-        nodes=_apply_one(state.nodes, feed, "node"),
+        nodes=_winners(node_candidates, "node"),
         ways=_apply_one(state.ways, feed, "way"),
         relations=_apply_one(state.relations, feed, "relation"),
+        node_candidates=node_candidates,
+    )
+
+
+def read_edited_state(spark: SparkSession, data_dir: str, feed: DataFrame) -> ElementState:
+    """The base extract with ``feed`` applied, in one version window per element type.
+
+    Equal to ``apply_changes(read_base_state(...), feed)``, but raw base rows and feed
+    rows meet in a single window, so each table is shuffled once.
+    """
+    node_candidates = _candidates(read_table(spark, data_dir, "nodes"), feed, "node")
+    return ElementState(
+        nodes=_winners(node_candidates, "node"),
+        ways=_apply_one(read_table(spark, data_dir, "ways"), feed, "way"),
+        relations=_apply_one(read_table(spark, data_dir, "relations"), feed, "relation"),
+        node_candidates=node_candidates,
     )
 
 
