@@ -195,3 +195,80 @@ def resolve(cands):
         acc = next((c[3] for c in rows if c[3] is not None), None)
         sides[side] = (fac, acc)
     return sides
+
+
+# ---- route members, ranking and pairing from raw rows
+
+NETWORK_LEVEL = {"icn": 1, "ncn": 2, "rcn": 3, "lcn": 4, "iwn": 1, "nwn": 2, "rwn": 3, "lwn": 4}
+
+
+def latest(rows, key):
+    best = {}
+    for r in rows:
+        k = r[key]
+        if k not in best or r["version"] > best[k]["version"]:
+            best[k] = r
+    return best
+
+
+def tags_of(r):
+    return {t["key"]: t["value"] for t in (r["tags"] or [])}
+
+
+def mercator(lon, lat):
+    r = 6378137.0
+    return r * lon * math.pi / 180, r * math.log(math.tan(math.pi / 4 + lat * math.pi / 360))
+
+
+def way_lines(ways, nodes):
+    """{way_id: [(x, y), ...]} for current ways whose nodes all have coordinates."""
+    out = {}
+    for wid, w in ways.items():
+        ids = []
+        for n in w["node_ids"]:
+            if not ids or ids[-1] != n:
+                ids.append(n)
+        pts = []
+        ok = len(ids) >= 2
+        for n in w["node_ids"]:
+            node = nodes.get(n)
+            if node is None or node["lon"] is None or node["lat"] is None:
+                ok = False
+        if not ok:
+            continue
+        for n in ids:
+            pts.append(mercator(nodes[n]["lon"], nodes[n]["lat"]))
+        out[wid] = pts
+    return out
+
+
+def route_members(relations, ways, nodes):
+    rels = {}
+    for rid, r in relations.items():
+        t = tags_of(r)
+        if t.get("type", "") == "route" and t.get("route", "") in ("bicycle", "hiking") and t.get("network", "") in NETWORK_LEVEL:
+            rels[rid] = (t["route"], t["network"], t.get("name", ""), t.get("ref", ""), r["members"])
+    lines = way_lines(ways, nodes)
+    out = set()
+    for rid, (route, network, name, ref, members) in rels.items():
+        for m in members:
+            typ = {"node": 0, "way": 1, "relation": 2}.get(m["member_type"])
+            geom = tuple(lines[m["member_id"]]) if typ == 1 and m["member_id"] in lines else None
+            out.add((rid, m["member_id"], m["role"], typ, route, network, name, ref, geom))
+    return out, rels
+
+
+def best_and_pairs(members):
+    best = {}
+    for rid, osm, role, typ, route, network, name, ref, geom in members:
+        if typ != 1 or geom is None or role not in ("", "forward", "backward", "reverse"):
+            continue
+        key = (osm, route)
+        cand = (NETWORK_LEVEL[network], rid, name, ref, geom)
+        if key not in best or cand[:2] < best[key][:2]:
+            best[key] = cand
+    pairs = {}
+    for (osm, route), (level, rid, name, ref, geom) in best.items():
+        row = pairs.setdefault(osm, {"geometry": geom})
+        row[route] = (level, name, ref)
+    return best, pairs
