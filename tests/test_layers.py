@@ -138,3 +138,14 @@ def test_popular_tiles_rank_by_count(spark, sf01):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         counts = [r.n_requests for r in rows]
         assert counts == sorted(counts, reverse=True)
+
+
+def test_hot_boxes_split_without_changing_result(spark, sf01, monkeypatch):
+    from trailmap.sources.tables import read_table
+
+    requests = read_table(spark, sf01, "tile_requests")
+    pyramid = jobs.route_pyramid(spark, sf01).checkpoint()
+    whole = sorted(map(repr, layers.viewport_route_features(requests, pyramid).collect()))
+    monkeypatch.setattr(layers, "REQUESTS_PER_SPLIT", 3)
+    split = sorted(map(repr, layers.viewport_route_features(requests, pyramid).collect()))
+    assert whole == split

@@ -8,9 +8,9 @@ cells instead: both sides are exploded to the cells they cover, equi-joined on
 the upper-left corner of the two boxes' overlap, which makes the result free of
 duplicates without a distinct.
 
-Many requests share one popular tile. Requests are first reduced to distinct boxes;
-the fan-out back to request ids is an equi-join on the box, where Spark's adaptive
-skew-join handling splits a hot box across tasks.
+Many requests share one popular tile. Requests are first reduced to distinct boxes,
+and the fan-out back to request ids splits hot boxes by salting, sized from the
+measured request count of each box.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import (
     ORIGIN_M,
+    WORLD_WIDTH_M,
     box_overlaps,
     envelope,
     tile_box,
@@ -35,7 +36,7 @@ ROUTE_FULL_DETAIL_ZOOM = 13
 FACILITY_MIN_ZOOM = 11
 ROUTE_BUFFER_PX = 4.0
 FACILITY_BUFFER_PX = 16.0
-# Grid cells of the many-box join are tiles of the request zoom, capped here.
+# Finest grid zoom of the many-box join.
 MAX_GRID_ZOOM = 13
 
 
@@ -114,7 +115,8 @@ def _cells(level: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column
         F.transform(
             F.sequence(cx0, cx1),
             lambda cx: F.transform(
-                F.sequence(cy0, cy1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))
+                F.sequence(cy0, cy1),
+                lambda cy: F.struct(level.alias("g"), cx.alias("cx"), cy.alias("cy")),
             ),
         )
     )
@@ -125,47 +127,88 @@ def _owner_cell(level: Column, px: Column, py: Column) -> tuple[Column, Column]:
     return F.floor((px + F.lit(ORIGIN_M)) / w), F.floor((F.lit(ORIGIN_M) - py) / w)
 
 
-def boxes_join_features(
-    boxes: DataFrame, features: DataFrame, grid_level: Column
-) -> DataFrame:
+def _fit_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Finest grid zoom (at most MAX_GRID_ZOOM) whose cells are at least as large as
+    the box, so the box touches at most 2 x 2 cells there."""
+    extent = F.greatest(xmax - xmin, ymax - ymin, F.lit(1e-9))
+    fit = F.floor(F.log2(F.lit(WORLD_WIDTH_M) / extent)).cast("int")
+    return F.greatest(F.lit(0), F.least(fit, F.lit(MAX_GRID_ZOOM)))
+
+
+def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column) -> DataFrame:
     """Pairs of (box, feature) whose boxes overlap or touch, each pair once.
 
-    ``boxes`` has ``box_key, level, bxmin, bymin, bxmax, bymax``; ``features`` has
-    ``level`` and envelope columns. ``grid_level`` (an expression of ``level``) sets
-    the cell size per level.
+    ``boxes`` has ``level, bxmin, bymin, bxmax, bymax``; ``features`` has ``level``
+    and envelope columns. A multi-level grid bounds the fan-out on both sides: each
+    feature goes to the cells of the one grid zoom whose cells are at least its size
+    (at most ``max_level``), so it touches at most 2 x 2 cells; each box goes to its
+    cells at every grid zoom up to that bound, where it is small against the cells.
+    A pair is kept only in the cell, at the feature's grid zoom, that holds the
+    upper-left corner of the two boxes' overlap.
     """
-    b = boxes.select(
-        "*", F.explode(_cells(grid_level, F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"))).alias("cell")
+    feats = features.withColumn(
+        "_g",
+        F.least(
+            _fit_level(F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax")),
+            max_level,
+        ),
     )
-    f = features.select(
-        "*", F.explode(_cells(grid_level, F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"))).alias("cell")
+    f = feats.select(
+        "*",
+        F.explode(
+            _cells(F.col("_g"), F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"))
+        ).alias("cell"),
     )
+    levels = F.sequence(F.lit(0), max_level)
+    b = boxes.select("*", F.explode(levels).alias("_bg")).select(
+        "*",
+        F.explode(
+            _cells(F.col("_bg"), F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"))
+        ).alias("cell"),
+    ).drop("_bg")
     joined = b.join(f, ["level", "cell"])
     overlap = box_overlaps(
         F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"),
         F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"),
     )
     ox, oy = _owner_cell(
-        grid_level,
+        F.col("_g"),
         F.greatest(F.col("env_xmin"), F.col("bxmin")),
         F.least(F.col("env_ymax"), F.col("bymax")),
     )
-    return joined.filter(overlap & (F.col("cell.cx") == ox) & (F.col("cell.cy") == oy)).drop("cell")
+    return joined.filter(overlap & (F.col("cell.cx") == ox) & (F.col("cell.cy") == oy)).drop("cell", "_g")
+
+
+# Requests per task when the hits of one box fan out to many request ids.
+REQUESTS_PER_SPLIT = 200000
+
+
+def fan_out_to_requests(keyed: DataFrame, hits: DataFrame, box_cols: list[str]) -> DataFrame:
+    """Join per-box results back to every request with that box.
+
+    One popular tile can draw a large share of all requests. Boxes are counted first
+    (a small aggregate) and a box with more than ``REQUESTS_PER_SPLIT`` requests is
+    split: its requests are spread over that many salt values by request id, and its
+    hits are copied once per salt value, so no task holds the whole hot box.
+    """
+    counts = keyed.groupBy(*box_cols).agg(F.count("*").alias("_n"))
+    splits = counts.select(
+        *box_cols,
+        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(REQUESTS_PER_SPLIT))).cast("int").alias("_splits"),
+    )
+    salted_hits = hits.join(splits, box_cols).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_salt")
+    ).drop("_splits")
+    salted_reqs = keyed.join(splits, box_cols).withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_splits").cast("long")).cast("int")
+    ).drop("_splits")
+    return salted_reqs.join(salted_hits, [*box_cols, "_salt"]).drop("_salt")
 
 
 def viewport_route_features(requests: DataFrame, pyramid: DataFrame) -> DataFrame:
     """Route layer rows of every valid route request, one row per (request, feature)."""
     reqs = _valid_requests(requests, "routes").filter(F.col("zoom") >= ROUTE_MIN_ZOOM)
     reqs = reqs.withColumn("level", F.least(F.col("zoom"), F.lit(ROUTE_FULL_DETAIL_ZOOM)))
-    boxes = reqs.select(
-        "level",
-        F.col("xmin").alias("bxmin"),
-        F.col("ymin").alias("bymin"),
-        F.col("xmax").alias("bxmax"),
-        F.col("ymax").alias("bymax"),
-    ).distinct()
-    feats = with_envelope(pyramid).withColumnRenamed("zoom", "level")
-    hits = boxes_join_features(boxes, feats, F.least(F.col("level"), F.lit(MAX_GRID_ZOOM)))
     box_cols = ["level", "bxmin", "bymin", "bxmax", "bymax"]
     keyed = reqs.select(
         "request_id",
@@ -176,22 +219,18 @@ def viewport_route_features(requests: DataFrame, pyramid: DataFrame) -> DataFram
         F.col("xmax").alias("bxmax"),
         F.col("ymax").alias("bymax"),
     )
-    return keyed.join(hits, box_cols).select("request_id", "zoom", "geometry", *ROUTE_ATTRIBUTES)
+    boxes = keyed.select(*box_cols).distinct()
+    feats = with_envelope(pyramid).withColumnRenamed("zoom", "level")
+    hits = boxes_join_features(boxes, feats, F.least(F.col("level"), F.lit(MAX_GRID_ZOOM)))
+    return fan_out_to_requests(keyed, hits, box_cols).select(
+        "request_id", "zoom", "geometry", *ROUTE_ATTRIBUTES
+    )
 
 
 def viewport_facility_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Facility layer rows of every valid facility request from zoom 11 up."""
     reqs = _valid_requests(requests, "facilities").filter(F.col("zoom") >= FACILITY_MIN_ZOOM)
     reqs = reqs.withColumn("level", F.lit(0))
-    boxes = reqs.select(
-        "level",
-        F.col("xmin").alias("bxmin"),
-        F.col("ymin").alias("bymin"),
-        F.col("xmax").alias("bxmax"),
-        F.col("ymax").alias("bymax"),
-    ).distinct()
-    feats = with_envelope(features).withColumn("level", F.lit(0))
-    hits = boxes_join_features(boxes, feats, F.lit(MAX_GRID_ZOOM))
     box_cols = ["level", "bxmin", "bymin", "bxmax", "bymax"]
     keyed = reqs.select(
         "request_id",
@@ -202,26 +241,29 @@ def viewport_facility_features(requests: DataFrame, features: DataFrame) -> Data
         F.col("xmax").alias("bxmax"),
         F.col("ymax").alias("bymax"),
     )
-    return keyed.join(hits, box_cols).select("request_id", "zoom", *FACILITY_COLUMNS)
+    boxes = keyed.select(*box_cols).distinct()
+    feats = with_envelope(features).withColumn("level", F.lit(0))
+    hits = boxes_join_features(boxes, feats, F.lit(MAX_GRID_ZOOM))
+    return fan_out_to_requests(keyed, hits, box_cols).select("request_id", "zoom", *FACILITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- tiles
 
 
-def tile_features(features: DataFrame, zooms: list[int], buffer_px: float) -> DataFrame:
-    """Assign each feature to every tile at each zoom whose buffered box it touches.
+def tile_features(features: DataFrame, buffer_px: float) -> DataFrame:
+    """Assign each feature row to every tile of its ``zoom`` whose buffered box it touches.
 
-    ``features`` carries a ``level`` column: the zoom a tile of zoom ``z`` reads is
-    matched by the caller before this step; here every row of ``features`` goes to
-    the zoom given in its ``zoom`` column. The candidate tile range comes from the
-    envelope with one tile of slack, and the exact overlap test decides.
+    The candidate tile range comes from the envelope with one tile of slack, and the
+    exact overlap test decides.
     """
     rows = features if "env_xmin" in features.columns else with_envelope(features)
     z = F.col("zoom")
     x0, x1 = tile_range(F.col("env_xmin"), F.col("env_xmax"), z, buffer_px, "x")
     y0, y1 = tile_range(F.col("env_ymin"), F.col("env_ymax"), z, buffer_px, "y")
     tiles = rows.select("*", F.explode(F.sequence(x0, F.greatest(x1, x0 - 1))).alias("tile_x"))
-    tiles = tiles.filter(F.col("tile_x") <= x1)
+    # A long line covers many tiles: spread its tile columns over tasks before the
+    # second explode multiplies them by the tile rows.
+    tiles = tiles.filter(F.col("tile_x") <= x1).repartition("zoom", "tile_x")
     tiles = tiles.select("*", F.explode(F.sequence(y0, F.greatest(y1, y0 - 1))).alias("tile_y"))
     tiles = tiles.filter(F.col("tile_y") <= y1)
     bx0, by0, bx1, by1 = tile_box(F.col("tile_x"), F.col("tile_y"), z, buffer_px)
@@ -247,7 +289,7 @@ def route_tile_features(pyramid: DataFrame, zooms: list[int]) -> DataFrame:
         lambda z: F.least(z, F.lit(ROUTE_FULL_DETAIL_ZOOM)) == F.col("level"),
     )
     rows = rows.select("*", F.explode(readers).alias("zoom"))
-    return tile_features(rows, wanted, ROUTE_BUFFER_PX).select(*cols)
+    return tile_features(rows, ROUTE_BUFFER_PX).select(*cols)
 
 
 def facility_tile_features(features: DataFrame, zooms: list[int]) -> DataFrame:
@@ -256,7 +298,7 @@ def facility_tile_features(features: DataFrame, zooms: list[int]) -> DataFrame:
     cols = ["zoom", "tile_x", "tile_y", *[c for c in FACILITY_COLUMNS if c != "osm_id"]]
     tile_zooms = F.array(*[F.lit(z) for z in wanted]) if wanted else F.array().cast("array<int>")
     rows = with_envelope(features).select("*", F.explode(tile_zooms).alias("zoom"))
-    return tile_features(rows, wanted, FACILITY_BUFFER_PX).select(*cols)
+    return tile_features(rows, FACILITY_BUFFER_PX).select(*cols)
 
 
 def tile_feature_counts(tile_rows: DataFrame) -> DataFrame:
