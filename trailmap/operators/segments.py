@@ -9,7 +9,7 @@ collinear copy with extra vertices does not match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import undirected_segments
@@ -31,3 +31,23 @@ def parts_in_lines(
     )
     matched = p.join(ln, "seg").groupBy(*part_keys, "_n", "line_id").agg(F.count("*").alias("_hits"))
     return matched.filter(F.col("_hits") == F.col("_n")).select(*part_keys, "line_id")
+
+
+def geometry_key(geometry: str | Column) -> Column:
+    """Direction-free identity of a line: its sorted set of undirected segments."""
+    return F.array_sort(undirected_segments(geometry))
+
+
+def drop_equal_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Lines whose geometry equals none of ``removed``, ignoring direction and attributes."""
+    keys = removed.select(geometry_key("geometry").alias("_gkey")).distinct()
+    return (
+        lines.withColumn("_gkey", geometry_key("geometry"))
+        .join(keys, "_gkey", "left_anti")
+        .drop("_gkey")
+    )
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct geometry."""
+    return lines.dropDuplicates(["geometry"])

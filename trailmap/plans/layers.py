@@ -371,3 +371,46 @@ SELECT layer, CAST(rank AS INTEGER) AS rank, zoom, tile_x, tile_y, n_requests FR
   FROM c
 ) WHERE rank <= 100
 """
+
+
+# ---------------------------------------------------------------- stored layers and SQL
+
+ROUTE_LAYER_COLUMNS = ["geometry", *ROUTE_ATTRIBUTES]
+
+
+def register_layer_functions(spark, pyramid_view: str, features_view: str) -> None:
+    """Register SQL table functions ``route_layer`` and ``facility_layer``.
+
+    ``route_layer(xmin, ymin, xmax, ymax, zoom)`` and ``facility_layer(...)`` answer one
+    box from the named views (a stored pyramid and stored facility features with
+    envelope columns), so map servers can query the layers in SQL. The zoom guard and
+    the envelope comparisons are plain predicates, so they reach the Parquet scan.
+    """
+    attrs = ", ".join(
+        f"{c} {'INT' if c.endswith('network') else 'STRING'}" for c in ROUTE_ATTRIBUTES
+    )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION route_layer(
+            bxmin DOUBLE, bymin DOUBLE, bxmax DOUBLE, bymax DOUBLE, z INT)
+        RETURNS TABLE (geometry ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>, {attrs})
+        RETURN SELECT geometry, {", ".join(ROUTE_ATTRIBUTES)} FROM {pyramid_view}
+        WHERE z >= {ROUTE_MIN_ZOOM} AND zoom = least(z, {ROUTE_FULL_DETAIL_ZOOM})
+          AND env_xmin <= bxmax AND env_xmax >= bxmin
+          AND env_ymin <= bymax AND env_ymax >= bymin
+        """
+    )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION facility_layer(
+            bxmin DOUBLE, bymin DOUBLE, bxmax DOUBLE, bymax DOUBLE, z INT)
+        RETURNS TABLE (osm_id BIGINT, geometry ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>,
+                       highway STRING, facility STRING, access SMALLINT,
+                       facility_left STRING, access_left SMALLINT,
+                       facility_right STRING, access_right SMALLINT)
+        RETURN SELECT {", ".join(FACILITY_COLUMNS)} FROM {features_view}
+        WHERE z >= {FACILITY_MIN_ZOOM}
+          AND env_xmin <= bxmax AND env_xmax >= bxmin
+          AND env_ymin <= bymax AND env_ymax >= bymin
+        """
+    )

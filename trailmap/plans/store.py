@@ -100,7 +100,15 @@ class LayerStore:
         """Write every table of version ``label``, then its marker."""
         for name, df in tables.items():
             if name in ("pyramid", "features"):
-                clustered = with_cluster_key(df).sortWithinPartitions("_cell").drop("_cell")
+                # Range-partition on the grid cell so each file covers a compact area
+                # and row-group envelope statistics let box filters skip the rest.
+                keys = ["zoom", "_cell"] if name == "pyramid" else ["_cell"]
+                clustered = (
+                    with_cluster_key(df)
+                    .repartitionByRange(*keys)
+                    .sortWithinPartitions(*keys)
+                    .drop("_cell")
+                )
                 write_table(
                     clustered,
                     self.version_path(label, name),
