@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import drop_repeated_vertices
-from trailmap.session import checkpoint_dir
+from trailmap.session import materialize
 
 _MAX_ROUNDS = 64
 
@@ -145,14 +145,12 @@ def rank_chains(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
     line, its 0-based place along the line, whether it is walked backwards, and
     whether the line is a free-standing ring.
     """
-    spark = prepared.sparkSession
-    checkpoint_dir(spark)
     links = _links(prepared, group_cols)
-    cur = _initial_states(prepared, links).checkpoint()
+    cur = materialize(_initial_states(prepared, links))
     for _ in range(_MAX_ROUNDS):
         if cur.filter(F.col("nxt").isNotNull() & F.col("s").isNull()).limit(1).count() == 0:
             break
-        cur = _double(cur).checkpoint()
+        cur = materialize(_double(cur))
     else:
         raise RuntimeError("line merge did not converge")
 
@@ -223,7 +221,7 @@ def merge_lines(
     Ways without length are ignored.
     """
     group_cols = list(group_cols or [])
-    prepared = prepare_ways(ways, id_col, geom_col, group_cols).checkpoint()
+    prepared = materialize(prepare_ways(ways, id_col, geom_col, group_cols))
     ranks = rank_chains(prepared, group_cols)
     placed = ranks.join(prepared, "wid")
     piece = F.when(F.col("reverse"), F.reverse("g")).otherwise(F.col("g"))

@@ -19,6 +19,7 @@ from trailmap.plans import facilities as fac
 from trailmap.plans import route_lines as rl
 from trailmap.plans import routes as rt
 from trailmap.plans.state import ElementState
+from trailmap.session import materialize
 from trailmap.sources.elements import assemble_ways
 
 
@@ -30,8 +31,12 @@ class RouteBuild:
 
     @cached_property
     def members(self) -> DataFrame:
+        """Route members with lines. Route ways are a small part of all ways, so only
+        the nodes they list go through the version rule."""
         s = self.state
-        return rt.route_members(s.relations, s.ways, s.nodes)
+        ways = rt.member_ways(s.relations, s.ways)
+        nodes = s.nodes_among(ways.select(F.explode("node_ids").alias("node_id")))
+        return rt.route_members(s.relations, ways, nodes)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -44,12 +49,12 @@ class RouteBuild:
     @cached_property
     def routes(self) -> DataFrame:
         """Materialised once: the merge and any refresh read it several times."""
-        return rt.way_routes(self.best).checkpoint()
+        return materialize(rt.way_routes(self.best))
 
     @cached_property
     def _merged(self) -> tuple[DataFrame, DataFrame]:
         lines, membership = rl.merged_route_lines(self.routes)
-        return lines.checkpoint(), membership
+        return materialize(lines), membership
 
     @property
     def lines(self) -> DataFrame:
@@ -88,18 +93,19 @@ class FacilityBuild:
 
     @cached_property
     def assembled(self) -> DataFrame:
-        """Line and health of the cyclable ways only."""
+        """Line and health of the cyclable ways only, materialised once: the highways
+        table and the quarantine both come from it."""
         ways = self._rows.select(F.col("osm_id").alias("way_id"), "node_ids")
         nodes = self.state.nodes
         if self.narrow_nodes:
             nodes = self.state.nodes_among(ways.select(F.explode("node_ids").alias("node_id")))
-        return assemble_ways(ways, nodes)
+        return materialize(assemble_ways(ways, nodes))
 
     @cached_property
     def highways(self) -> DataFrame:
         """The highways table, materialised once: every feature branch reads it."""
         lines = self.assembled.filter(F.col("reason").isNull())
-        return fac.import_highways(self._rows.drop("node_ids"), lines).checkpoint()
+        return materialize(fac.import_highways(self._rows.drop("node_ids"), lines))
 
     @cached_property
     def quarantine(self) -> DataFrame:

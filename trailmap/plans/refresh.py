@@ -28,6 +28,7 @@ from trailmap.plans import routes as rt
 from trailmap.plans.builds import FacilityBuild, RouteBuild
 from trailmap.plans.layers import route_tile_features
 from trailmap.plans.state import ElementState
+from trailmap.session import materialize
 from trailmap.sources.schemas import FACILITY_COLUMNS, ROUTE_ATTRIBUTES
 
 MEMBER_CHANGE_COLUMNS = [
@@ -179,8 +180,8 @@ def _edited_relations(feed: DataFrame) -> DataFrame:
 
 def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) -> RouteRefresh:
     """Incrementally carry ``feed`` (already applied to get ``state1``) into the layer."""
-    touched = touched_route_ways(build0.state, state1, feed).checkpoint()
-    edited = _edited_relations(feed).checkpoint()
+    touched = materialize(touched_route_ways(build0.state, state1, feed))
+    edited = materialize(_edited_relations(feed))
     touched_way_rows = state1.ways.join(
         touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi"
     )
@@ -200,25 +201,25 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
 
     new_part = reachable(recomputed).filter("_reach").select(*rt.ROUTE_MEMBER_COLUMNS)
     kept_part = reachable(build0.members).filter(~F.col("_reach")).select(*rt.ROUTE_MEMBER_COLUMNS)
-    members1 = kept_part.unionByName(new_part).checkpoint()
+    members1 = materialize(kept_part.unionByName(new_part))
 
     members_t = members1.join(touched, "osm_id", "left_semi")
-    routes_t = rt.way_routes(rt.best_network(rt.eligible_members(members_t))).checkpoint()
+    routes_t = materialize(rt.way_routes(rt.best_network(rt.eligible_members(members_t))))
     routes0 = build0.routes
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
     changed = removed_rows.unionByName(added_rows)
-    groups = changed.select(*ROUTE_ATTRIBUTES).distinct().checkpoint()
-    routes1 = routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t).checkpoint()
+    groups = materialize(changed.select(*ROUTE_ATTRIBUTES).distinct())
+    routes1 = materialize(routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t))
 
     def in_groups(df: DataFrame) -> DataFrame:
         return df.join(groups, _null_safe_equal(df, groups, ROUTE_ATTRIBUTES), "left_semi")
 
     regrouped = in_groups(routes1)
     new_lines, new_membership = rl.merged_route_lines(regrouped)
-    new_lines = new_lines.checkpoint()
+    new_lines = materialize(new_lines)
     old_lines = in_groups(build0.lines)
-    delta = route_line_delta(old_lines, new_lines).checkpoint()
+    delta = materialize(route_line_delta(old_lines, new_lines))
     removed_ids = delta.filter(F.col("op") == "removed").select("id")
     lines1 = build0.lines.join(removed_ids, "id", "left_anti").unionByName(
         delta.filter(F.col("op") == "added").drop("op")
@@ -242,7 +243,7 @@ def refresh_facility_tables(
     build0: FacilityBuild, state1: ElementState, feed: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Highways, quarantine and features after ``feed``: touched ways classified again."""
-    touched = touched_ways(build0.state, state1, feed).checkpoint()
+    touched = materialize(touched_ways(build0.state, state1, feed))
     partial = _touched_partial_build(build0, state1, touched)
     highways = build0.highways.join(touched, "osm_id", "left_anti").unionByName(partial.highways)
     quarantine0 = build0.quarantine.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_anti")

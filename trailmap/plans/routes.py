@@ -88,17 +88,22 @@ def _distinct_members(relations_current: DataFrame) -> DataFrame:
     )
 
 
-def member_way_lines(
-    relations_current: DataFrame, ways_current: DataFrame, nodes_current: DataFrame
-) -> DataFrame:
-    """Line and health (``assemble_ways`` columns) of the ways route relations list."""
+def member_ways(relations_current: DataFrame, ways_current: DataFrame) -> DataFrame:
+    """Current ways that some route relation lists as a member."""
     member_ids = (
         _route_relation_rows(relations_current)
         .select(F.inline("members"))
         .filter(F.col("member_type") == "way")
         .select(F.col("member_id").alias("way_id"))
     )
-    return assemble_ways(ways_current.join(member_ids, "way_id", "left_semi"), nodes_current)
+    return ways_current.join(member_ids, "way_id", "left_semi")
+
+
+def member_way_lines(
+    relations_current: DataFrame, ways_current: DataFrame, nodes_current: DataFrame
+) -> DataFrame:
+    """Line and health (``assemble_ways`` columns) of the ways route relations list."""
+    return assemble_ways(member_ways(relations_current, ways_current), nodes_current)
 
 
 def route_members(

@@ -75,3 +75,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` (cutting its lineage) in the checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
