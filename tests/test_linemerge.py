@@ -162,3 +162,32 @@ def test_length_is_conserved(spark):
     total_in = sum(brute.length(brute.clean(c)) for _, c, _, _ in ways)
     total_out = sum(brute.length(c) for c, _ in got.values())
     assert abs(total_in - total_out) < 1e-6
+
+
+def test_partial_merge_counts_ends_over_the_whole_group(spark):
+    """Ways A and B meet C at a junction; only A and B (with their neighbours) are
+    merged again, and the junction must still stop them."""
+    full = [
+        (1, pts((0, 0), (10, 0)), "g", 1),      # A
+        (2, pts((10, 0), (20, 0)), "g", 1),     # B
+        (3, pts((10, 0), (10, 10)), "g", 1),    # C, left out of the partial merge
+        (4, pts((-10, 0), (0, 0)), "g", 1),     # next to A
+        (5, pts((20, 0), (30, 0)), "g", 1),     # next to B
+    ]
+    subset = [w for w in full if w[0] != 3]
+    df_full = spark.createDataFrame(full, SCHEMA)
+    ends = {}
+    for _, c, name, level in full:
+        for p in (c[0], c[-1]):
+            ends[(name, level, p)] = ends.get((name, level, p), 0) + 1
+    degrees = spark.createDataFrame(
+        [(n, lv, {"x": p[0], "y": p[1]}, d) for (n, lv, p), d in ends.items()],
+        "name string, level int, p struct<x:double,y:double>, deg long",
+    )
+    lines, _ = merge_lines(spark.createDataFrame(subset, SCHEMA), "osm_id", "geometry", ["name", "level"], degrees)
+    got = {r.id: [(p.x, p.y) for p in r.geometry] for r in lines.collect()}
+    exp = {k: v[0] for k, v in expected(full).items() if k != 3}
+    assert got == exp
+    naive, _ = merge_lines(spark.createDataFrame(subset, SCHEMA), "osm_id", "geometry", ["name", "level"])
+    assert naive.count() == 1
+    assert df_full.count() == 5

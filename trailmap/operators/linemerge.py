@@ -62,9 +62,10 @@ def prepare_ways(ways: DataFrame, id_col: str, geom_col: str, group_cols: list[s
     )
 
 
-def _links(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Directed links ``u -> v`` between end states that meet at a joint."""
-    ends = prepared.select(
+def way_ends(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Both ends of every prepared way: the group columns, point ``p`` and end state
+    ``e`` (``2*id`` for the first vertex, ``2*id + 1`` for the last)."""
+    return prepared.select(
         "wid",
         *group_cols,
         F.inline(
@@ -74,11 +75,31 @@ def _links(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
             )
         ),
     ).select(*group_cols, "p", (F.col("wid") * 2 + F.col("end")).alias("e"))
-    joints = (
-        ends.groupBy(*group_cols, "p")
-        .agg(F.count("*").alias("deg"), F.min("e").alias("a"), F.max("e").alias("b"))
-        .filter(F.col("deg") == 2)
+
+
+
+
+def _links(prepared: DataFrame, group_cols: list[str], degrees: DataFrame | None = None) -> DataFrame:
+    """Directed links ``u -> v`` between end states that meet at a joint.
+
+    A point is a joint when exactly two way ends of the group lie on it. ``degrees``
+    (group columns, ``p``, ``deg``), when given, holds that count over a larger set of
+    ways than ``prepared`` (a whole group while only part of it is merged again).
+    """
+    joints = way_ends(prepared, group_cols).groupBy(*group_cols, "p").agg(
+        F.count("*").alias("deg"), F.min("e").alias("a"), F.max("e").alias("b")
     )
+    if degrees is not None:
+        keys = [*group_cols, "p"]
+        full = degrees.select(*[F.col(c).alias(f"_full_{c}") for c in keys], F.col("deg").alias("_full_deg"))
+        cond = None
+        for c in keys:
+            e = joints[c].eqNullSafe(full[f"_full_{c}"])
+            cond = e if cond is None else cond & e
+        joints = joints.join(full, cond, "left").filter(
+            F.col("_full_deg").isNull() | (F.col("_full_deg") == 2)
+        ).select(*[joints[c] for c in joints.columns])
+    joints = joints.filter(F.col("deg") == 2)
     return joints.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         joints.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
@@ -138,14 +159,14 @@ def _double(cur: DataFrame) -> DataFrame:
     )
 
 
-def rank_chains(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
+def rank_chains(prepared: DataFrame, group_cols: list[str], degrees: DataFrame | None = None) -> DataFrame:
     """Position of every way in its merged line.
 
     Returns ``wid, line_id, pos, reverse, ring``: the way, the smallest way id of its
     line, its 0-based place along the line, whether it is walked backwards, and
     whether the line is a free-standing ring.
     """
-    links = _links(prepared, group_cols)
+    links = _links(prepared, group_cols, degrees)
     cur = materialize(_initial_states(prepared, links))
     for _ in range(_MAX_ROUNDS):
         if cur.filter(F.col("nxt").isNotNull() & F.col("s").isNull()).limit(1).count() == 0:
@@ -213,16 +234,18 @@ def merge_lines(
     id_col: str = "osm_id",
     geom_col: str = "geometry",
     group_cols: list[str] | None = None,
+    degrees: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``ways`` into maximal lines per group.
 
     Returns ``(lines, membership)``: ``lines`` has ``id, geometry`` and the group
     columns; ``membership`` maps every used way (``osm_id``) to its ``line_id``.
-    Ways without length are ignored.
+    Ways without length are ignored. ``degrees`` gives end counts over the whole
+    group when ``ways`` is only part of it (see ``_links``).
     """
     group_cols = list(group_cols or [])
     prepared = materialize(prepare_ways(ways, id_col, geom_col, group_cols))
-    ranks = rank_chains(prepared, group_cols)
+    ranks = rank_chains(prepared, group_cols, degrees)
     placed = ranks.join(prepared, "wid")
     piece = F.when(F.col("reverse"), F.reverse("g")).otherwise(F.col("g"))
     piece = F.when(F.col("pos") == 0, piece).otherwise(F.slice(piece, 2, F.size(piece) - 1))

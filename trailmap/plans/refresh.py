@@ -7,10 +7,13 @@ what an edit can reach:
    member ways of edited relations;
 2. their ``way_routes`` rows are recomputed from the new state; ways whose row is
    unchanged drop out (no-op edits);
-3. every attribute group holding a changed way, before or after, is merged again, so
-   junction degrees are counted over the whole group;
-4. old lines of those groups that are not among the new ones are removed, new lines
-   not among the old ones added, and the pyramid is replaced by line id at every zoom.
+3. only the lines an edit can reach are merged again: old lines holding a changed way
+   or ending on a point where a changed way ends (before or after). Joints appear or
+   vanish only at such points, so every other line stays as it is; way ends are still
+   counted over the whole attribute group, so a junction is never mistaken for a
+   joint;
+4. old lines among those that are not among the new ones are removed, new lines not
+   among the old ones added, and the pyramid is replaced by line id at every zoom.
 
 The facility refresh drops the features of touched ways and classifies them again.
 """
@@ -22,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmap.operators.linemerge import prepare_ways, way_ends
 from trailmap.operators.segments import parts_in_lines
 from trailmap.plans import route_lines as rl
 from trailmap.plans import routes as rt
@@ -36,12 +40,18 @@ MEMBER_CHANGE_COLUMNS = [
 ]
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+def _semi_null_safe(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` equal, NULL equal to NULL, some row of ``keys``.
+
+    The key side is renamed first, so the join stays unambiguous even when both
+    sides descend from the same table.
+    """
+    renamed = keys.select(*[F.col(c).alias(f"_key_{c}") for c in cols])
     cond = None
     for c in cols:
-        e = left[c].eqNullSafe(right[c])
+        e = df[c].eqNullSafe(renamed[f"_key_{c}"])
         cond = e if cond is None else cond & e
-    return cond
+    return df.join(renamed, cond, "left_semi")
 
 
 def difference(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -208,28 +218,51 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     routes0 = build0.routes
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
-    changed = removed_rows.unionByName(added_rows)
+    changed = materialize(removed_rows.unionByName(added_rows))
     groups = materialize(changed.select(*ROUTE_ATTRIBUTES).distinct())
     routes1 = materialize(routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t))
 
     def in_groups(df: DataFrame) -> DataFrame:
-        return df.join(groups, _null_safe_equal(df, groups, ROUTE_ATTRIBUTES), "left_semi")
+        return _semi_null_safe(df, groups, ROUTE_ATTRIBUTES)
+
+    def ends_of(df: DataFrame) -> DataFrame:
+        return way_ends(prepare_ways(df, "osm_id", "geometry", ROUTE_ATTRIBUTES), ROUTE_ATTRIBUTES)
+
+    point_keys = [*ROUTE_ATTRIBUTES, "p"]
+
+    def at_points(ends: DataFrame, points: DataFrame) -> DataFrame:
+        return _semi_null_safe(ends, points, point_keys)
 
-    regrouped = in_groups(routes1)
-    new_lines, new_membership = rl.merged_route_lines(regrouped)
+    # Points where a changed way ends, before or after, within its own group: only
+    # there can a joint appear or disappear.
+    changed_points = materialize(ends_of(changed).select(*point_keys).distinct())
+    changed_ids = changed.select("osm_id").distinct()
+    # Old lines that hold a changed way or have a way ending on such a point.
+    hit_ways = at_points(ends_of(in_groups(routes0)), changed_points).select(
+        F.shiftright(F.col("e"), 1).alias("osm_id")
+    )
+    affected = materialize(
+        build0.way_line_ids.join(hit_ways.unionByName(changed_ids), "osm_id", "left_semi")
+        .select("line_id")
+        .distinct()
+    )
+    old_members = build0.way_line_ids.join(affected, "line_id", "left_semi").select("osm_id")
+    remerge_ids = old_members.unionByName(changed_ids).distinct()
+    remerge = materialize(routes1.join(remerge_ids, "osm_id", "left_semi"))
+    # End counts over whole groups of the new state, at the points of re-merged ways.
+    remerge_points = ends_of(remerge).select(*point_keys).distinct()
+    degrees = at_points(ends_of(in_groups(routes1)), remerge_points).groupBy(*point_keys).agg(
+        F.count("*").alias("deg")
+    )
+    new_lines, new_membership = rl.merged_route_lines(remerge, degrees)
     new_lines = materialize(new_lines)
-    old_lines = in_groups(build0.lines)
+    old_lines = build0.lines.join(affected.select(F.col("line_id").alias("id")), "id", "left_semi")
     delta = materialize(route_line_delta(old_lines, new_lines))
     removed_ids = delta.filter(F.col("op") == "removed").select("id")
     lines1 = build0.lines.join(removed_ids, "id", "left_anti").unionByName(
         delta.filter(F.col("op") == "added").drop("op")
     )
-    regrouped_old = in_groups(routes0).select("osm_id")
-    membership1 = (
-        build0.way_line_ids.join(regrouped_old, "osm_id", "left_anti")
-        .join(regrouped.select("osm_id"), "osm_id", "left_anti")
-        .unionByName(new_membership)
-    )
+    membership1 = build0.way_line_ids.join(remerge_ids, "osm_id", "left_anti").unionByName(new_membership)
     pyramid1 = refresh_pyramid(build0.pyramid, delta)
     return RouteRefresh(members1, routes1, lines1, membership1, pyramid1, delta)
 

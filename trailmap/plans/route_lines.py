@@ -15,12 +15,13 @@ PYRAMID_COLUMNS = ["zoom", "id", "geometry", *ROUTE_ATTRIBUTES]
 PYRAMID_ZOOMS = list(range(4, 14))
 
 
-def merged_route_lines(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merged_route_lines(routes: DataFrame, degrees: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Stitch ``way_routes`` rows with equal route attributes into maximal lines.
 
-    Returns ``(lines, way_line_ids)``.
+    Returns ``(lines, way_line_ids)``. ``degrees`` carries whole-group end counts when
+    ``routes`` holds only part of some groups.
     """
-    lines, membership = merge_lines(routes, "osm_id", "geometry", ROUTE_ATTRIBUTES)
+    lines, membership = merge_lines(routes, "osm_id", "geometry", ROUTE_ATTRIBUTES, degrees)
     return lines.select(*LINE_COLUMNS), membership
 
 
