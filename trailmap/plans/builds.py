@@ -31,12 +31,9 @@ class RouteBuild:
 
     @cached_property
     def members(self) -> DataFrame:
-        """Route members with lines. Route ways are a small part of all ways, so only
-        the nodes they list go through the version rule."""
+        """Route members with the lines of their ways."""
         s = self.state
-        ways = rt.member_ways(s.relations, s.ways)
-        nodes = s.nodes_among(ways.select(F.explode("node_ids").alias("node_id")))
-        return rt.route_members(s.relations, ways, nodes)
+        return rt.route_members(s.relations, s.ways, s.nodes)
 
     @cached_property
     def eligible(self) -> DataFrame:
