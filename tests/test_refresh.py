@@ -72,3 +72,21 @@ def test_stream_equals_rebuild_and_survives_restart(spark, sf001, scratch):
     assert first == spark_rows(full.pyramid)
     again = spark_rows(maintain_layers_stream(spark, sf001, store))
     assert again == first
+
+
+def test_streamed_member_log_nets_to_the_batch_log(spark, sf001, scratch):
+    from trailmap import jobs
+    from trailmap.plans.maintenance import BOTH, apply_feed
+    from trailmap.plans.refresh import net_member_changes
+    from trailmap.plans.store import LayerStore
+
+    feed = _feed(spark, sf001)
+    lo, hi = feed.agg(F.min("batch"), F.max("batch")).first()
+    store = LayerStore(spark, os.path.join(scratch, "log"))
+    cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi]
+    start = None
+    for cut in cuts:
+        apply_feed(spark, sf001, store, feed_between(feed, start, cut), BOTH)
+        start = cut + 1
+    netted = spark_rows(net_member_changes(store.member_log()))
+    assert netted == spark_rows(jobs.route_member_changes(spark, sf001))

@@ -135,6 +135,29 @@ class LayerStore:
             df = df.select(F.col("zoom").cast("int"), *cols)
         return df
 
+    # ---- member change log
+
+    def member_log_path(self) -> str:
+        return posixpath.join(self.root, "member_log")
+
+    def append_member_log(self, label: int, changes: DataFrame) -> None:
+        """Keep the member changes of one refresh, replacing any earlier copy of it."""
+        (
+            changes.withColumn("label", F.lit(int(label)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("label")
+            .parquet(self.member_log_path())
+        )
+
+    def member_log(self, upto: int | None = None) -> DataFrame | None:
+        """Member changes of every published refresh (up to ``upto``), or None."""
+        if not self.files.exists(self.member_log_path()):
+            return None
+        df = self.spark.read.parquet(self.member_log_path())
+        labels = [x for x in self.labels() if x != BASE_LABEL and (upto is None or x <= upto)]
+        return df.filter(F.col("label").isin(labels))
+
     # ---- consumed feed
 
     def feed_path(self) -> str:
