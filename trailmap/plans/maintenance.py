@@ -114,9 +114,7 @@ def apply_feed(
     if ROUTES in layers:
         routes0 = stored_route_build(store, last, state0)
         refreshed = rf.refresh_routes(routes0, state1, new_feed)
-        store.append_member_log(
-            label, rf.route_member_changes(routes0.members, refreshed.members)
-        )
+        store.append_member_log(label, refreshed.member_changes)
         tables.update(
             {
                 "members": refreshed.members,

@@ -180,6 +180,7 @@ class RouteRefresh:
     way_line_ids: DataFrame
     pyramid: DataFrame
     delta: DataFrame
+    member_changes: DataFrame
 
 
 def _edited_relations(feed: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def _edited_relations(feed: DataFrame) -> DataFrame:
 def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) -> RouteRefresh:
     """Incrementally carry ``feed`` (already applied to get ``state1``) into the layer."""
     touched = materialize(touched_route_ways(build0.state, state1, feed))
-    edited = materialize(_edited_relations(feed))
+    edited = _edited_relations(feed)
     touched_way_rows = state1.ways.join(
         touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi"
     )
@@ -209,9 +210,13 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
             F.col("_edited").isNotNull() | ((F.col("type") == 1) & F.col("_touched").isNotNull()),
         )
 
-    new_part = reachable(recomputed).filter("_reach").select(*rt.ROUTE_MEMBER_COLUMNS)
-    kept_part = reachable(build0.members).filter(~F.col("_reach")).select(*rt.ROUTE_MEMBER_COLUMNS)
+    new_part = materialize(reachable(recomputed).filter("_reach").select(*rt.ROUTE_MEMBER_COLUMNS))
+    old_flagged = reachable(build0.members)
+    kept_part = old_flagged.filter(~F.col("_reach")).select(*rt.ROUTE_MEMBER_COLUMNS)
+    old_part = old_flagged.filter("_reach").select(*rt.ROUTE_MEMBER_COLUMNS)
     members1 = materialize(kept_part.unionByName(new_part))
+    # Only reachable member rows can differ, so the change log compares those alone.
+    member_changes = route_member_changes(old_part, new_part)
 
     members_t = members1.join(touched, "osm_id", "left_semi")
     routes_t = materialize(rt.way_routes(rt.best_network(rt.eligible_members(members_t))))
@@ -219,7 +224,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
     changed = materialize(removed_rows.unionByName(added_rows))
-    groups = materialize(changed.select(*ROUTE_ATTRIBUTES).distinct())
+    groups = changed.select(*ROUTE_ATTRIBUTES).distinct()
     routes1 = materialize(routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t))
 
     def in_groups(df: DataFrame) -> DataFrame:
@@ -235,7 +240,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
 
     # Points where a changed way ends, before or after, within its own group: only
     # there can a joint appear or disappear.
-    changed_points = materialize(ends_of(changed).select(*point_keys).distinct())
+    changed_points = ends_of(changed).select(*point_keys).distinct()
     changed_ids = changed.select("osm_id").distinct()
     # Old lines that hold a changed way or have a way ending on such a point.
     hit_ways = at_points(ends_of(in_groups(routes0)), changed_points).select(
@@ -264,7 +269,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     )
     membership1 = build0.way_line_ids.join(remerge_ids, "osm_id", "left_anti").unionByName(new_membership)
     pyramid1 = refresh_pyramid(build0.pyramid, delta)
-    return RouteRefresh(members1, routes1, lines1, membership1, pyramid1, delta)
+    return RouteRefresh(members1, routes1, lines1, membership1, pyramid1, delta, member_changes)
 
 
 def _touched_partial_build(build0: FacilityBuild, state1: ElementState, touched: DataFrame) -> FacilityBuild:
