@@ -29,11 +29,15 @@ from trailmap.sources.tables import table_path
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edit feed as a stream: a folder of feed files, or one feed file."""
+    """The edit feed as a stream: a folder of feed files, or one feed file.
+
+    A replication feed delivers one file per hourly batch; reading one file per
+    micro-batch then gives one publication per feed batch.
+    """
     path = table_path(data_dir, "element_changes")
     reader = spark.readStream.schema(ELEMENT_CHANGES)
     if LayerStore(spark, data_dir).files.is_dir(path):
-        return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", 1).parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
