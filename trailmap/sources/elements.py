@@ -194,3 +194,28 @@ FROM cw LEFT JOIN stats s ON cw.way_id = s.way_id
 BROKEN_WAYS_SQL = f"""
 SELECT way_id, reason, n_missing FROM ({WAY_HEALTH_SQL}) WHERE reason IS NOT NULL
 """
+
+# Lines of current ways whose listed nodes all have coordinates (vertices compare
+# with rounding: the JVM's tan and ln may differ from C libm in the last bit).
+WAY_GEOMETRY_SQL = f"""
+WITH cw AS ({CURRENT_WAYS_SQL}),
+cn AS ({CURRENT_NODES_SQL}),
+refs AS (
+  SELECT way_id, generate_subscripts(node_ids, 1) AS i, unnest(node_ids) AS node_id FROM cw
+),
+joined AS (
+  SELECT r.way_id, r.i, r.node_id, n.lon, n.lat,
+         lag(r.node_id) OVER (PARTITION BY r.way_id ORDER BY r.i) AS prev
+  FROM refs r LEFT JOIN cn n ON r.node_id = n.node_id
+),
+lines AS (
+  SELECT way_id,
+         list({{'x': 6378137 * lon * pi() / 180,
+                'y': 6378137 * ln(tan(pi() / 4 + lat * pi() / 360))}} ORDER BY i)
+           FILTER (WHERE prev IS NULL OR prev <> node_id) AS geometry,
+         count(*) FILTER (WHERE lon IS NULL OR lat IS NULL) AS n_bad
+  FROM joined GROUP BY way_id
+)
+SELECT way_id, geometry, CAST(len(geometry) AS INTEGER) AS n_vertices
+FROM lines WHERE n_bad = 0 AND len(geometry) >= 2
+"""
