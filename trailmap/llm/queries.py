@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm import mixing, packing
+from trailmap.llm import mixing, packing, simhash
 from trailmap.llm.tables import read_corpus, stored
 
 
@@ -27,3 +27,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), shingle=3, max_bits=3)
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
