@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm import mixing, packing, simhash
+from trailmap.llm import language_id, mixing, packing, simhash, toxicity
 from trailmap.llm.tables import read_corpus, stored
 
 
@@ -34,3 +34,25 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), shingle=3, max_bits=3)
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def _remainder(divisor: int) -> Column:
+    """The checksum of a document's id as text, by which rows are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder(4) == 2
+    net = language_id.fit_language_model(docs.where(~held_out))
+    found = language_id.predict_language(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = toxicity.fit_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
