@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm import language_id, mixing, packing, simhash, toxicity
+from trailmap.llm import language_id, mixing, packing, simhash, toxicity, vector_groups
 from trailmap.llm.tables import read_corpus, stored
 
 
@@ -56,3 +56,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(5) == 0
     model = toxicity.fit_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector among those with its label."""
+    return vector_groups.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
