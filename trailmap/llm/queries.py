@@ -7,9 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm import language_id, mixing, packing, simhash, toxicity, vector_groups
+from trailmap.llm import language_id, mixing, ngram_scores, packing, simhash, toxicity, url_filter, vector_groups
 from trailmap.llm.tables import read_corpus, stored
 
+#: Host and path rules for the crawl; anything else is judged by the learned models.
+URL_RULES = (
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+)
+
 
 def byte_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -61,3 +70,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector among those with its label."""
     return vector_groups.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by learned models."""
+    return url_filter.judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is for a word-pair model of the whole corpus."""
+    return ngram_scores.score_documents(read_corpus(spark, data_dir, "documents"))
