@@ -15,68 +15,44 @@ many tasks as the others.
 
 from __future__ import annotations
 
+import base64
 import bisect
-import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmap.llm.ordering import EARLIER
 from trailmap.llm.tables import stored
 
-END_OF_DOCUMENT = b"\0\0\0\0"
+END_OF_DOCUMENT = 0
+
+#: How the byte-level vocabulary splits texts before pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _RANGE_BITS = 12
-_REMEMBERED_WORDS = 400_000
 _ROWS = 256
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 _PLACE = "sequence_id long, offset long"
 
 
-class WordEncoder:
-    """Byte-level BPE ids of texts, remembering the ids of words.
-
-    Such vocabularies always split a text before a single space that follows and precedes
-    another character, so these parts can be encoded one by one.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.parts = re.compile(r"(?<=\S)(?= \S)")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        parts = self.parts.split(text)
-        new = [p for p in set(parts) if p not in self.known]
-        if new:
-            if len(self.known) > _REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(parts))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, parts))
-
-
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def byte_pair_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level encoding whose ranks ``path`` lists; it has no special tokens."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``.
 
-    ``tokenizer`` is a tokenizers file that every task can read. A document is its ids and
+    ``tokenizer`` is a file of byte-pair ranks (tiktoken) that every task can read. A document is its ids and
     a closing id 0; null and empty texts are that id alone. A document of more than
     ``capacity`` ids is cut into pieces of that length, of which the first may be shorter.
     ``tokens`` holds ids as little-endian unsigned 32-bit numbers. Repeated rows repeat
@@ -84,16 +60,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> D
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoding = byte_pair_encoding(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 batch, rows = whole.slice(at, _ROWS), []
                 for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                    ids = encoder.encode(text.as_py() or "") + END_OF_DOCUMENT
-                    total = len(ids) // 4
+                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                    total = len(ids)
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, i, a, b - a, ids[4 * a : 4 * b]))
+                        rows.append((doc_id, i, a, b - a, ids[a:b].tobytes()))
                 columns = zip(*rows, strict=True)
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.record_batch(

@@ -22,7 +22,7 @@ URL_RULES = (
 
 def byte_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
