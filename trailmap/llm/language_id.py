@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmap.llm.tables import hashed_sample, stored
+
 UNDETERMINED = "und"
 
 _SEGMENT = 128
@@ -155,13 +157,10 @@ def fit_language_model(labelled: DataFrame, sample: int = 6000, window: int = 64
     come first, so it does not depend on how the table is stored. None without such rows.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(1))) + 1
-    rows = (
-        labelled.where("lang is not null and text > ''")
-        .select("lang", F.substr("text", start, F.lit(window)).alias("part"), F.xxhash64("doc_id").alias("key"))
-        .orderBy("key", "lang", "part")
-        .limit(sample)
-        .collect()
+    rows = labelled.where("lang is not null and text > ''").select(
+        "doc_id", "lang", F.substr("text", start, F.lit(window)).alias("part")
     )
+    rows = stored(hashed_sample(rows, "doc_id", sample)).orderBy("doc_id", "lang", "part").collect()
     if not rows:
         return None
     return train([r["part"].encode()[:window] for r in rows], [r["lang"] for r in rows])

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailmap.llm.tables import stored
@@ -55,6 +55,21 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("times").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """Rows of the most frequent words, at most ``most``, ordered by word.
+
+    Words are counted by steps of frequency, 32 to each doubling, and whole steps are
+    taken from the top, so nothing has to be sorted and the driver gets no more rows.
+    """
+    step = F.floor(F.log2("count") * 32)
+    left, lowest = most, None
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        if row["n"] > left:
+            break
+        left, lowest = left - row["n"], row["step"]
+    return [] if lowest is None else counts.where(step >= lowest).orderBy("word").collect()
+
+
 def packed_pairs(docs: DataFrame, known: dict[str, int], bucket_bits: int) -> DataFrame:
     """The distinct word pairs of documents with their counts, packed by bucket.
 
@@ -98,7 +113,7 @@ def score_documents(docs: DataFrame, discount: float = 0.4, words_in_bucket: int
     counts = stored(word_counts(docs))
     total, kinds = counts.agg(F.sum("count"), F.count("*")).first()
     total = total or 0
-    top = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
+    top = frequent_words(counts, VOCABULARY)
     known = {r["word"]: i for i, r in enumerate(top)}
     singles = np.ones(START + 1)
     singles[: len(top)] = [r["count"] for r in top]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmap.session import checkpoint_dir
 
@@ -25,3 +26,15 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, column: str, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows of ``df``, those whose hashed ``column`` comes first.
+
+    Rows beyond about the needed share of hash values are dropped before the sort, so the
+    sorting task gets little more than the sample, however large the table is. The result
+    does not depend on how the table is stored, except for rows that repeat a value.
+    """
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 33)
+    share = min(1.0, (1.2 * size + 100) / max(1, df.count()))
+    return df.where(order < int(share * 2**31)).orderBy(order, column).limit(size)

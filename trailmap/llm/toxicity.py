@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmap.llm.tables import stored
+from trailmap.llm.tables import hashed_sample, stored
 
 #: Insults that count as toxic whether or not labelled rows hold them.
 INSULTS = ("idiot", "moron", "stupid", "pathetic", "worthless", "scum")
@@ -191,14 +191,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000)
     and the rest for the calibration. Texts are read in tasks; the driver gets counts of
     lexicon candidates beyond chance and feature rows. Without labels, every score is 0.
     """
-    drawn = (
-        labels.where("toxic is not null")
-        .select("doc_id", "toxic", F.xxhash64("doc_id").alias("key"))
-        .distinct()
-        .orderBy("key", "doc_id", "toxic")
-        .limit(sample)
-        .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(6)))
-    )
+    marked = labels.where("toxic is not null").select("doc_id", "toxic").distinct()
+    drawn = hashed_sample(marked, "doc_id", sample).withColumn("part", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(6)))
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(stored(drawn)), "doc_id").dropDuplicates(["text"]))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trailmap.llm.components import components
 from trailmap.llm.groups import bounded_groups, pairs, unite, whole_groups
-from trailmap.llm.tables import stored
+from trailmap.llm.tables import hashed_sample, stored
 
 _AT_ONCE = 1 << 16
 
@@ -42,7 +42,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def reference_points(entries: DataFrame, count: int) -> np.ndarray:
     """Unit vectors of at most ``count`` entries, those whose hashed ids come first."""
-    rows = entries.select("embedding", F.xxhash64("id").alias("key"), "id").orderBy("key", "id").limit(count).collect()
+    rows = stored(hashed_sample(entries.select("id", "embedding"), "id", count)).orderBy("id").collect()
     width = max((len(r["embedding"]) for r in rows), default=0)
     points = np.array([r["embedding"] for r in rows if len(r["embedding"]) == width], float).reshape(-1, width)
     return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
