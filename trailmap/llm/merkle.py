@@ -51,9 +51,10 @@ def _rooted(sections: Column) -> Column:
     return F.struct(root.alias("root"), sections.alias("sections"))
 
 
-def passages(tree: Column) -> Column:
-    """The passage hashes of a tree in text order."""
-    return F.flatten(F.flatten(F.transform(tree["sections"], lambda s: s["paragraphs"]["passages"])))
+def leaves(tree: Column) -> Column:
+    """``root`` and all ``passages`` of a tree: enough to compare it, and smaller to move."""
+    found = F.flatten(F.flatten(F.transform(tree["sections"], lambda s: s["paragraphs"]["passages"])))
+    return F.struct(tree["root"].alias("root"), F.array_distinct(found).alias("passages"))
 
 
 def as_text(tree: Column) -> Column:
@@ -68,9 +69,12 @@ def as_text(tree: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """1 for equal roots, else the share of distinct passages that two trees have in common."""
-    one, other = passages(a), passages(b)
-    common, total = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
+    """1 for equal roots, else the share of distinct passages that two trees have in common.
+
+    Both are given by their ``leaves``.
+    """
+    common = F.size(F.array_intersect(a["passages"], b["passages"]))
+    total = F.size(a["passages"]) + F.size(b["passages"]) - common
     share = F.when(total > 0, common / total).otherwise(0.0)
     return F.when(a["root"] == b["root"], F.lit(1.0)).otherwise(share)
 
