@@ -81,7 +81,9 @@ def document_frequencies(texts: DataFrame, vocabulary: frozenset[str]) -> tuple[
 class NoticeFinder:
     """Compares passages with the templates; terms outside them weigh like unseen ones."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]], total: int, counts: dict[str, int]):
+    def __init__(
+        self, templates: dict[str, tuple[str, ...]], total: int, counts: dict[str, int], least_cosine: float
+    ):
         self.weight = {
             term: math.log((total + 2) / (counts.get(term, 0) + 1))
             for notices in templates.values()
@@ -91,14 +93,20 @@ class NoticeFinder:
         self.other = math.log(total + 2)
         self.lists: dict[str, list[tuple[int, float]]] = {}
         self.names = []
+        cues: set[str] = set()
         for name, notices in templates.items():
             for notice in notices:
                 vector = self.vector(terms(notice))
                 for term, value in vector.items():
                     self.lists.setdefault(term, []).append((len(self.names), value))
                 self.names.append(name)
-        rare = sorted(t for t, w in self.weight.items() if w > 0.5 * self.other)
-        self.cue = re.compile("|".join(map(re.escape, rare or self.weight)), re.IGNORECASE)
+                left = 1.0
+                for term in sorted(vector, key=vector.__getitem__, reverse=True):
+                    if left < least_cosine**2 - 1e-9:
+                        break
+                    cues.add(term)
+                    left -= vector[term] ** 2
+        self.cues = sorted(cues)
 
     def vector(self, found: list[str]) -> dict[str, float]:
         raw = {t: n * self.weight.get(t, self.other) for t, n in Counter(found).items()}
@@ -114,11 +122,18 @@ class NoticeFinder:
         return sums[best], self.names[best]
 
     def best(self, text: str) -> tuple[float, str | None]:
-        """The closest template of any line, or run of notice-like lines, with its cosine."""
+        """The closest template of any line, or run of notice-like lines, with its cosine.
+
+        No passage reaches the least cosine without one of a template's heaviest terms, so
+        texts that hold none of them are done.
+        """
         best: tuple[float, str | None] = (0.0, None)
+        text = text.lower()
+        if not any(cue in text for cue in self.cues):
+            return best
         run: list[str] = []
         for line in [*text.splitlines(), ""]:
-            found = terms(line) if line and (run or self.cue.search(line)) else []
+            found = terms(line)
             if found and 2 * sum(t in self.weight for t in found) >= len(found):
                 best = max(best, self.compare(found), key=lambda x: x[0])
                 run += found
@@ -136,7 +151,7 @@ def own_licenses(
     Both are null where no notice reaches ``least_cosine``, as in null and empty texts.
     """
     vocabulary = frozenset(t for notices in templates.values() for notice in notices for t in terms(notice))
-    finder = NoticeFinder(templates, *document_frequencies(files, vocabulary))
+    finder = NoticeFinder(templates, *document_frequencies(files, vocabulary), least_cosine)
 
     @F.pandas_udf(_FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:

@@ -22,7 +22,6 @@ from trailmap.llm.tables import stored
 REJECTED_TERMS = ("adult", "bets", "casino", "porn", "spam", "viagra", "xxx")
 
 _START = "\x02"
-_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -134,15 +133,9 @@ def judge_urls(
         F.count_if(F.col("learn") & F.col("accepted")).alias("accepted"),
         F.count_if(F.col("learn") & ~F.col("accepted")).alias("rejected"),
     )
-    model = stored(
-        character_scores(stored(counts), order).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    )
-    scores = stored(
-        grams.select("page_id", "gram", F.pmod(F.hash("page_id"), F.lit(_SALTS)).alias("salt"))
-        .join(model, ["gram", "salt"])
-        .groupBy("page_id")
-        .agg(F.avg("score").alias("score"))
-    )
+    model = stored(character_scores(stored(counts), order))
+    scores = grams.select("page_id", "gram").join(model, "gram").groupBy("page_id").agg(F.avg("score").alias("score"))
+    scores = stored(scores)
     scored = placed.join(scores, "page_id", "left")
     cut = calibrated_cut(scored.where("not learn"))
     learned = F.when(F.col("score") < cut, "block").otherwise("allow")
