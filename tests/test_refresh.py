@@ -116,3 +116,47 @@ def test_folder_feed_publishes_one_version_per_file(spark, sf001, scratch):
     got = spark_rows(maintain_layers_stream(spark, data_dir, store_root))
     assert len(LayerStore(spark, store_root).labels()) == 4
     assert got == spark_rows(RouteBuild(read_edited_state(spark, sf001, feed)).pyramid)
+
+
+def test_files_that_share_batches_lose_no_edit(spark, sf001, scratch):
+    import glob
+    import shutil
+
+    from trailmap.plans.store import LayerStore
+
+    data_dir = os.path.join(scratch, "extract")
+    feed_dir = os.path.join(data_dir, "element_changes.parquet")
+    os.makedirs(feed_dir)
+    for t in ("nodes", "ways", "relations", "roads", "tile_requests"):
+        os.symlink(os.path.join(sf001, f"{t}.parquet"), os.path.join(data_dir, f"{t}.parquet"))
+    feed = _feed(spark, sf001)
+    store_root = os.path.join(scratch, "layers")
+    for i in (1, 0):  # a restart between the two deliveries
+        part = os.path.join(scratch, f"part{i}")
+        feed.filter(F.pmod("element_id", F.lit(2)) == i).coalesce(1).write.parquet(part)
+        shutil.copy(glob.glob(os.path.join(part, "*.parquet"))[0], os.path.join(feed_dir, f"part-{i}.parquet"))
+        got = spark_rows(maintain_layers_stream(spark, data_dir, store_root))
+    state = apply_changes(read_base_state(spark, sf001), feed)
+    assert got == spark_rows(RouteBuild(state).pyramid)
+    store = LayerStore(spark, store_root)
+    features = FacilityBuild(state, read_table(spark, sf001, "roads")).features
+    assert spark_rows(store.read(store.last_label(), "features")) == spark_rows(features)
+
+
+def test_equal_and_distinct_lines_of_the_edits(spark, sf001):
+    from trailmap import jobs
+
+    def segments(line):
+        return frozenset(frozenset(pair) for pair in zip(line, line[1:]))
+
+    lines = {r.id: [(p.x, p.y) for p in r.geometry] for r in jobs.merged_route_lines(spark, sf001).collect()}
+    impacted = {r.id for r in jobs.impacted_route_lines(spark, sf001).collect()}
+    assert impacted
+    gone = {segments(lines[i]) for i in impacted}
+    kept = {r.id for r in jobs.drop_equal_lines(spark, sf001).collect()}
+    assert kept == {i for i, line in lines.items() if segments(line) not in gone}
+    smallest = {}
+    for i in sorted(impacted, reverse=True):
+        smallest[tuple(lines[i])] = i
+    found = {tuple((p.x, p.y) for p in r.geometry): r.id for r in jobs.distinct_lines(spark, sf001).collect()}
+    assert found == smallest

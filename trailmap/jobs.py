@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import ORIGIN_M, tile_width
+from trailmap.operators import segments
 from trailmap.operators.simplify import step_tolerance
 from trailmap.plans import facilities as fac
 from trailmap.plans import layers as lay
@@ -411,14 +412,28 @@ def impacted_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.impacted_route_lines(b0.lines, changes)
 
 
-def members_on_lines(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+def _impacted_lines(spark: SparkSession, data_dir: str) -> tuple[RouteBuild, DataFrame]:
+    """The base build and those of its lines that the edits change."""
     state0, state1, _ = _edited(spark, data_dir)
     b0 = RouteBuild(state0)
-    if lines is None:
-        changes = rf.route_member_changes(b0.members, RouteBuild(state1).members)
-        impacted = rf.impacted_route_lines(b0.lines, changes)
-        lines = b0.lines.join(impacted, "id", "left_semi")
-    return rf.members_on_lines(b0.members, lines)
+    changes = rf.route_member_changes(b0.members, RouteBuild(state1).members)
+    return b0, b0.lines.join(rf.impacted_route_lines(b0.lines, changes), "id", "left_semi")
+
+
+def members_on_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    build, impacted = _impacted_lines(spark, data_dir)
+    return rf.members_on_lines(build.members, impacted)
+
+
+def drop_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged lines whose geometry equals that of no line changed by the edits."""
+    build, impacted = _impacted_lines(spark, data_dir)
+    return segments.drop_equal_lines(build.lines, impacted)
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each geometry among the lines changed by the edits once."""
+    return segments.distinct_lines(_impacted_lines(spark, data_dir)[1])
 
 
 def route_line_delta(spark: SparkSession, data_dir: str) -> DataFrame:

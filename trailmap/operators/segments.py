@@ -49,5 +49,5 @@ def drop_equal_lines(lines: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct geometry."""
-    return lines.dropDuplicates(["geometry"])
+    """``id`` and ``geometry`` of each distinct geometry, with the smallest id that has it."""
+    return lines.groupBy("geometry").agg(F.min("id").alias("id")).select("id", "geometry")

@@ -2,11 +2,13 @@
 
 ``publish_base`` builds the chosen layers from the base extract and publishes them as
 the first version of a ``LayerStore``. ``apply_feed`` carries feed rows into the
-stored layers: rows of batches already published are skipped, the new rows are kept
-in the store (replacing any earlier copy of their batches), the element state is the
-base extract plus every kept edit by the version rule, both layers are refreshed
-incrementally from the last version, and the result is published atomically under
-the highest batch number. Running it again with the same rows changes nothing.
+stored layers: rows that a published version has consumed are skipped, told by batch and
+delivery number, so deliveries may share batches and come in any order. The new rows are
+kept in the store, the element state is the base extract plus every kept edit by the
+version rule, both layers are refreshed incrementally from the last version, and the
+result is published atomically. Its label is the highest new batch number, or the next
+free number if later batches came before. Running it again with the same rows changes
+nothing.
 """
 
 from __future__ import annotations
@@ -101,15 +103,16 @@ def apply_feed(
 ) -> int | None:
     """Carry the edits in ``rows`` into the stored ``layers``; returns the new label."""
     last = publish_base(spark, data_dir, store, layers)
-    fresh = rows.filter(F.col("batch") > F.lit(last))
+    consumed = store.feed_upto(last)
+    fresh = rows.join(consumed.select("batch", "seq"), ["batch", "seq"], "left_anti")
     top = fresh.agg(F.max("batch").alias("b")).first()
     if top is None or top["b"] is None:
         return None
-    label = int(top["b"])
-    store.append_feed(fresh)
+    label = max(int(top["b"]), last + 1)
+    store.append_feed(label, fresh)
     state0 = stored_state(spark, data_dir, store, last)
-    new_feed = store.feed_upto(label).filter(F.col("batch") > F.lit(last))
-    state1 = stored_state(spark, data_dir, store, label)
+    new_feed = store.feed_of(label)
+    state1 = read_edited_state(spark, data_dir, consumed.unionByName(new_feed))
     tables: dict[str, DataFrame] = {}
     if ROUTES in layers:
         routes0 = stored_route_build(store, last, state0)

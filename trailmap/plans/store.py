@@ -18,6 +18,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trailmap.functions.geometry import ORIGIN_M, envelope, tile_width
 from trailmap.sources.schemas import ELEMENT_CHANGES
@@ -74,8 +75,6 @@ def with_cluster_key(df: DataFrame) -> DataFrame:
 class LayerStore:
     """Versioned layer tables under one root folder."""
 
-    TABLES = ("routes", "lines", "way_line_ids", "pyramid", "highways", "features")
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -163,22 +162,28 @@ class LayerStore:
     def feed_path(self) -> str:
         return posixpath.join(self.root, "feed")
 
-    def append_feed(self, rows: DataFrame) -> None:
-        """Keep feed rows, replacing the partitions of their batches."""
+    def append_feed(self, label: int, rows: DataFrame) -> None:
+        """Keep the feed rows that version ``label`` consumes, replacing an earlier attempt."""
         (
             rows.select(*[f.name for f in ELEMENT_CHANGES.fields])
+            .withColumn("label", F.lit(int(label)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("label")
             .parquet(self.feed_path())
         )
 
+    def _kept_feed(self, labels: list[int]) -> DataFrame:
+        if not labels or not self.files.exists(self.feed_path()):
+            return self.spark.createDataFrame([], ELEMENT_CHANGES)
+        schema = StructType([*ELEMENT_CHANGES.fields, StructField("label", LongType())])
+        df = self.spark.read.schema(schema).parquet(self.feed_path())
+        return df.filter(F.col("label").isin(labels)).drop("label")
+
+    def feed_of(self, label: int) -> DataFrame:
+        """The feed rows that version ``label`` consumed, published yet or not."""
+        return self._kept_feed([int(label)])
+
     def feed_upto(self, label: int | None) -> DataFrame:
-        """Kept feed rows of batches up to ``label`` (none for the base)."""
-        empty = self.spark.createDataFrame([], ELEMENT_CHANGES)
-        if label is None or label == BASE_LABEL or not self.files.exists(self.feed_path()):
-            return empty
-        df = self.spark.read.schema(ELEMENT_CHANGES).parquet(self.feed_path())
-        return df.filter(F.col("batch") <= F.lit(int(label))).select(
-            *[f.name for f in ELEMENT_CHANGES.fields]
-        )
+        """Feed rows of all published versions up to ``label`` (none for the base)."""
+        return self._kept_feed([x for x in self.labels() if label is not None and BASE_LABEL < x <= label])

@@ -3,16 +3,16 @@
 The feed is read with Structured Streaming and each micro-batch is handed to
 ``trailmap.plans.maintenance.apply_feed`` in ``foreachBatch``:
 
-1. feed batches already published are skipped (a replay after a restart);
-2. the new edits are kept in the store, partitioned by feed batch;
+1. edits that a published version has consumed are skipped (a replay after a restart);
+2. the new edits are kept in the store, beside those of earlier versions;
 3. the element state is the base extract plus every kept edit, by the version rule,
    whatever order or lateness the rows had;
 4. both layers are refreshed incrementally from the last publication and published
-   as a new version labelled with the highest feed batch, marker written last.
+   as a new version, marker written last.
 
 Stream progress lives in the store's checkpoint folder, so a restart resumes after
-the last committed micro-batch, and a micro-batch that had published before a crash is
-recognised by its label and skipped.
+the last committed micro-batch, and the edits of a micro-batch that had published before
+a crash are recognised and skipped.
 """
 
 from __future__ import annotations
