@@ -138,7 +138,8 @@ def test_toxicity_learns_marked_words(spark):
     assert sum(r.predicted == r.toxic for r in found) >= 0.97 * len(found)
 
 
-def test_language_model_scores_equal_a_plain_count(docs):
+@pytest.mark.parametrize("spread", [{}, {"words_in_bucket": 500, "most_numbered": 150, "frequent_share": 1000}])
+def test_language_model_scores_equal_a_plain_count(docs, spread):
     from collections import Counter
 
     table = docs.where("doc_id < 40").dropDuplicates(["doc_id"])
@@ -146,7 +147,9 @@ def test_language_model_scores_equal_a_plain_count(docs):
     pairs = {i: Counter(zip(["<s>", *w], w)) for i, w in texts.items()}
     all_pairs, single = sum(pairs.values(), Counter()), Counter(w for ws in texts.values() for w in ws)
     total, single["<s>"] = sum(single.values()), len(texts)
-    found = {r.doc_id: r.log_score for r in ngram_scores.score_documents(table, words_in_bucket=500).collect()}
+    scored = ngram_scores.score_documents(table, **spread).collect()
+    assert {r.doc_id: r.n_words for r in scored} == {i: len(w) for i, w in texts.items()}
+    found = {r.doc_id: r.log_score for r in scored}
     for i, own in pairs.items():
         score = 0.0
         for (a, b), n in own.items():

@@ -2,14 +2,17 @@
 
 A word after a seen pair scores the pair's relative frequency; otherwise its own relative
 frequency, discounted. Pairs are counted over the whole corpus, less the document's own,
-so no text vouches for itself. Words outside the most frequent ones form one class whose
-probability they share.
-
-Each document is exploded into its distinct pairs with their counts. Pairs go to buckets
-by hash, packed into one row for each bucket and stretch of documents, so a pair costs a
-few bytes to move. A bucket holds the counts of its pairs and joins them to the pairs that
-documents brought; sums by document follow. Buckets hold a bounded number of words
-however large the corpus is, and a common pair comes at most once from each document.
+so no text vouches for itself.
+
+Each document is exploded into its distinct pairs with their counts, and these meet the
+corpus counts of the pairs in one of three ways. Their sums by document are the scores.
+
+* Pairs with more than a millionth of all words are at most a million, so their counts go
+  to every task. They never move, and no pair can gather half the corpus in one place.
+* Other pairs go to buckets by hash, packed into one row for each bucket and stretch of
+  documents. A bucket gets a bounded number of words however large the corpus is.
+* Frequent words are numbered to keep pairs small. Pairs with a word that has no number
+  are counted and joined as text.
 """
 
 from __future__ import annotations
@@ -25,31 +28,41 @@ from pyspark.sql import functions as F
 
 from trailmap.llm.tables import stored
 
-VOCABULARY = 65_534
-UNKNOWN, START = 65_534, 65_535
+MOST_NUMBERED = 65_534
+UNNUMBERED, START = 65_534, 65_535
+
+#: A pair is frequent with more than one in this many words of the corpus.
+FREQUENT_SHARE = 1 << 20
 
 _DOCUMENTS_AT_ONCE = 1000
-_PACKED = pa.schema(
-    [("bucket", pa.int32()), ("docs", pa.list_(pa.int64()))]
-    + [(name, pa.list_(pa.int32())) for name in ("doc", "pair", "times")]
+_SCORE = "doc_id long, n_words long, log_score double"
+_PACKED = (
+    "bucket int, doc array<long>, pair array<int>, times array<int>, "
+    "whole_doc array<long>, n_words array<long>, log_score array<double>"
 )
+_TEXT_PAIR = "doc_id long, first string, second string, times long, first_count long, second_count long"
 
 
 def words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, _DOCUMENTS_AT_ONCE):
+            yield whole.slice(at, _DOCUMENTS_AT_ONCE)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, _DOCUMENTS_AT_ONCE):
-                seen: Counter[str] = Counter()
-                for text in whole[0].slice(at, _DOCUMENTS_AT_ONCE):
-                    seen.update(words(text.as_py()))
-                columns = [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())]
-                yield pa.record_batch(columns, ["word", "times"])
+        for batch in _slices(batches):
+            seen: Counter[str] = Counter()
+            for text in batch[0]:
+                seen.update(words(text.as_py()))
+            columns = [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())]
+            yield pa.record_batch(columns, ["word", "times"])
 
     rows = docs.select("text").mapInArrow(run, "word string, times long")
     return rows.groupBy("word").agg(F.sum("times").alias("count"))
@@ -70,81 +83,152 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
     return [] if lowest is None else counts.where(step >= lowest).orderBy("word").collect()
 
 
-def packed_pairs(docs: DataFrame, known: dict[str, int], bucket_bits: int) -> DataFrame:
-    """The distinct word pairs of documents with their counts, packed by bucket.
+def numbered_pairs(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of numbered words in each text: place of the text, pair, and times.
 
-    ``docs`` lists document ids, and ``doc``, ``pair`` and ``times`` go together: a place
-    in that list, the two word numbers, and how often they follow each other.
+    A pair is the number of its first word times 65,536 plus that of its second. The last
+    array has the number of words of each text.
     """
+    found, sizes = [], []
+    for text in texts:
+        ids = np.array([START, *(numbers.get(w, UNNUMBERED) for w in words(text.as_py()))], np.uint32)
+        first, second = ids[:-1], ids[1:]
+        kept = (first != UNNUMBERED) & (second != UNNUMBERED)
+        found.append(np.unique(first[kept] << 16 | second[kept], return_counts=True))
+        sizes.append(len(second))
+    place = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
+    return place, *(np.concatenate(c) for c in zip(*found, strict=True)), np.array(sizes)
+
+
+def frequent_pairs(docs: DataFrame, numbers: dict[str, int], more_than: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of numbered words that occur ``more_than`` so many times, and their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            _, pair, times, _ = numbered_pairs(batch[0], numbers)
+            pairs, place = np.unique(pair, return_inverse=True)
+            sums = np.bincount(place, times, len(pairs)).astype(np.int64)
+            yield pa.record_batch([pa.array(pairs.view(np.int32)), pa.array(sums)], ["pair", "times"])
+
+    counts = docs.select("text").mapInArrow(run, "pair int, times long").groupBy("pair").agg(F.sum("times").alias("n"))
+    rows = counts.where(F.col("n") > more_than).toPandas()
+    pair, n = rows["pair"].to_numpy(np.int32).view(np.uint32), rows["n"].to_numpy(np.int64)
+    order = np.argsort(pair)
+    return pair[order], n[order]
+
+
+def text_pair_scores(
+    docs: DataFrame, counts: DataFrame, numbered: dict[str, int], total: int, texts: int, discount: float
+) -> DataFrame:
+    """Scores of the pairs in which a word is not in ``numbered``, which has counts by word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, _DOCUMENTS_AT_ONCE):
-                batch = whole.slice(at, _DOCUMENTS_AT_ONCE)
-                found = []
-                for text in batch[1]:
-                    ids = np.array([START, *(known.get(w, UNKNOWN) for w in words(text.as_py()))], np.uint32)
-                    found.append(np.unique(ids[:-1] << 16 | ids[1:], return_counts=True))
-                pair = np.concatenate([p for p, _ in found])
-                times = np.concatenate([n for _, n in found]).astype(np.int32)
-                doc = np.repeat(np.arange(len(found), dtype=np.int32), [len(p) for p, _ in found])
-                bucket = (pair * np.uint32(2654435769)).astype(np.uint64) >> np.uint64(32 - bucket_bits)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(1 << bucket_bits), side="right")
-                for b, (low, high) in enumerate(zip([0, *ends], ends)):
-                    if high > low or b == 0:
-                        rows = order[low:high]
-                        lists = [batch[0].to_pylist(), doc[rows], pair[rows].view(np.int32), times[rows]]
-                        columns = [pa.array([b], pa.int32())]
-                        columns += [pa.array([v], f.type) for v, f in zip(lists, list(_PACKED)[1:], strict=True)]
-                        yield pa.record_batch(columns, schema=_PACKED)
-
-    kinds = "bucket int, docs array<long>, doc array<int>, pair array<int>, times array<int>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kinds)
-
-
-def score_documents(docs: DataFrame, discount: float = 0.4, words_in_bucket: int = 2_000_000) -> DataFrame:
+        for batch in _slices(batches):
+            rows = []
+            for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
+                found = ["", *words(text.as_py())]
+                rare = [i for i, w in enumerate(found) if i and w not in numbered]
+                places = {*rare, *(i + 1 for i in rare if i + 1 < len(found))}
+                for (a, b), n in Counter((found[i - 1], found[i]) for i in places).items():
+                    rows.append((doc_id, a, b, n, numbered.get(a) if a else texts, numbered.get(b)))
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            names = ["doc_id", "first", "second", "times", "first_count", "second_count"]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    pairs = stored(docs.mapInArrow(run, _TEXT_PAIR))
+    totals = pairs.groupBy("first", "second").agg(F.sum("times").alias("everywhere"))
+    others = F.col("everywhere") - F.col("times")
+    pairs = stored(
+        pairs.join(totals, ["first", "second"]).select(
+            "doc_id",
+            "times",
+            others.alias("others"),
+            F.when(others > 0, F.col("first")).otherwise(F.col("second")).alias("word"),
+            F.when(others > 0, F.col("first_count")).otherwise(F.col("second_count")).alias("count"),
+        )
+    )
+    looked_up = pairs.where("count is null").drop("count").join(counts, "word")
+    seen = F.log(F.col("others") / F.col("count"))
+    score = F.when(F.col("others") > 0, seen).otherwise(F.log(discount * F.col("count") / total))
+    return (
+        pairs.where("count is not null")
+        .unionByName(looked_up)
+        .select("doc_id", F.lit(0).cast("long").alias("n_words"), (F.col("times") * score).alias("log_score"))
+    )
+
+
+def score_documents(
+    docs: DataFrame,
+    discount: float = 0.4,
+    words_in_bucket: int = 2_000_000,
+    most_numbered: int = MOST_NUMBERED,
+    frequent_share: int = FREQUENT_SHARE,
+) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural) and its mean for each word.
 
     Texts are lower-cased and split at white space. Documents without words, null texts
-    included, have ``log_score`` 0 and a null mean. Rows that repeat a ``doc_id`` are
-    scored as one document. An empty table gives an empty result.
+    included, have ``log_score`` 0 and a null mean. Rows that repeat a ``doc_id``, or have
+    none, are scored apart and added up. An empty table gives an empty result. The last
+    three arguments set how the work is spread, not the result.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = stored(word_counts(docs))
-    total, kinds = counts.agg(F.sum("count"), F.count("*")).first()
-    total = total or 0
-    top = frequent_words(counts, VOCABULARY)
-    known = {r["word"]: i for i, r in enumerate(top)}
+    total = max(1, counts.agg(F.sum("count")).first()[0] or 0)
+    texts = max(1, docs.count())
+    top = frequent_words(counts, min(most_numbered, MOST_NUMBERED))
+    numbers = {r["word"]: i for i, r in enumerate(top)}
     singles = np.ones(START + 1)
     singles[: len(top)] = [r["count"] for r in top]
-    singles[UNKNOWN] = max(1, total - sum(r["count"] for r in top))
-    singles[START] = max(1, docs.count())
-    bucket_bits = min(24, max(0, math.ceil(math.log2(max(1, total / words_in_bucket)))))
-    share = np.zeros(START + 1)
-    share[UNKNOWN] = -math.log(max(1, kinds - len(top)))
-    alone = np.log(discount * singles / max(1, total)) + share
-
-    def score(table: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) for x in table["pair"]])
-        flat = {c: table[c].combine_chunks().flatten().to_numpy() for c in ("doc", "pair", "times")}
-        pairs, place = np.unique(flat["pair"].view(np.uint32), return_inverse=True)
-        others = np.bincount(place, flat["times"], len(pairs))[place] - flat["times"]
-        first, second = pairs[place] >> 16, pairs[place] & 0xFFFF
-        seen = np.log(np.maximum(others, 1) / singles[first]) + share[second]
-        value = np.where(others > 0, seen, alone[second]) * flat["times"]
-        ids, n_words, sums = [], [], []
-        every = table["bucket"][0].as_py() == 0
-        for docs_, end, size in zip(table["docs"], np.cumsum(sizes), sizes, strict=True):
-            rows = slice(end - size, end)
-            n = np.bincount(flat["doc"][rows], flat["times"][rows], len(docs_)).astype(np.int64)
-            kept = np.flatnonzero((n > 0) | every)
-            ids.append(docs_.values.take(pa.array(kept)))
-            n_words.append(n[kept])
-            sums.append(np.bincount(flat["doc"][rows], value[rows], len(docs_))[kept])
-        columns = [pa.chunked_array(ids, pa.int64()), np.concatenate(n_words), np.concatenate(sums)]
-        return pa.table(columns, ["doc_id", "n_words", "log_score"])
-
-    parts = packed_pairs(docs, known, bucket_bits).groupBy("bucket")
-    parts = parts.applyInArrow(score, "doc_id long, n_words long, log_score double")
+    singles[START] = texts
+    frequent, frequent_counts = frequent_pairs(docs, numbers, total / frequent_share)
+    bucket_bits = min(24, max(0, math.ceil(math.log2(total / words_in_bucket))))
+
+    def score(pair: np.ndarray, times: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+        others = everywhere - times
+        seen = np.maximum(others, 1) / singles[pair >> 16]
+        return times * np.log(np.where(others > 0, seen, discount * singles[pair & 0xFFFF] / total))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            place, pair, times, sizes = numbered_pairs(batch[1], numbers)
+            at = np.searchsorted(frequent, pair)
+            known = np.append(frequent, 0)[at] == pair
+            known &= at < len(frequent)
+            scores = score(pair[known], times[known], frequent_counts[at[known]])
+            scores = np.bincount(place[known], scores, len(sizes)).astype(float)
+
+            place, pair, times = place[~known], pair[~known], times[~known]
+            bucket = (pair * np.uint32(2654435769)).astype(np.uint64) >> np.uint64(32 - bucket_bits)
+            order = np.argsort(bucket, kind="stable")
+            filled, starts = np.unique(bucket[order], return_index=True)
+            # One more row has what is known of whole documents; any bucket can pass it on.
+            buckets = np.append(filled, hash(batch[0][0].as_py()) % (1 << bucket_bits)).astype(np.int32)
+            ends = np.append(starts, [len(order)] * 2).astype(np.int32)
+            last = np.array([0] * len(buckets) + [len(sizes)], np.int32)
+            lists = [(ends, batch[0].take(pa.array(place[order])))]
+            lists += [(ends, pair[order].view(np.int32)), (ends, times[order].astype(np.int32))]
+            lists += [(last, batch[0]), (last, sizes.astype(np.int64)), (last, scores)]
+            columns = [pa.ListArray.from_arrays(pa.array(o), v if isinstance(v, pa.Array) else pa.array(v)) for o, v in lists]
+            names = ["bucket", "doc", "pair", "times", "whole_doc", "n_words", "log_score"]
+            yield pa.record_batch([pa.array(buckets), *columns], names)
+
+    def count_and_score(table: pa.Table) -> pa.Table:
+        flat = {c: table[c].combine_chunks().flatten() for c in table.column_names if c != "bucket"}
+        pairs, place = np.unique(flat["pair"].to_numpy().view(np.uint32), return_inverse=True)
+        times = flat["times"].to_numpy()
+        scores = score(pairs[place], times, np.bincount(place, times, len(pairs))[place])
+        found = flat["doc"].dictionary_encode(null_encoding="encode")
+        sums = np.bincount(found.indices.to_numpy(), scores, len(found.dictionary)).astype(float)
+        columns = [
+            [found.dictionary, flat["whole_doc"]],
+            [pa.array(np.zeros(len(sums), np.int64)), flat["n_words"]],
+            [pa.array(sums, pa.float64()), flat["log_score"]],
+        ]
+        return pa.table([pa.chunked_array(c) for c in columns], ["doc_id", "n_words", "log_score"])
+
+    parts = docs.mapInArrow(explode, _PACKED).groupBy("bucket").applyInArrow(count_and_score, _SCORE)
+    named = {r["word"]: r["count"] for r in top}
+    parts = parts.unionByName(text_pair_scores(docs, counts, named, total, texts, discount))
     scored = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
