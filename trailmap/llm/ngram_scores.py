@@ -11,8 +11,10 @@ corpus counts of the pairs in one of three ways. Their sums by document are the
   to every task. They never move, and no pair can gather half the corpus in one place.
 * Other pairs go to buckets by hash, packed into one row for each bucket and stretch of
   documents. A bucket gets a bounded number of words however large the corpus is.
-* Frequent words are numbered to keep pairs small. Pairs with a word that has no number
-  are counted and joined as text.
+* Frequent words are numbered to keep pairs small; other words go by a 64-bit hash. A pair
+  with such a word goes to the word's bucket, where all its occurrences meet, so that the
+  bucket also knows how often the word occurs. A pair of two such words goes to both: the
+  bucket of its first word scores it if the pair was seen, that of its second if not.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -37,10 +40,18 @@ FREQUENT_SHARE = 1 << 20
 _DOCUMENTS_AT_ONCE = 1000
 _SCORE = "doc_id long, n_words long, log_score double"
 _PACKED = (
-    "bucket int, doc array<long>, pair array<int>, times array<int>, "
+    "bucket int, doc array<long>, key array<long>, other array<int>, times array<int>, "
     "whole_doc array<long>, n_words array<long>, log_score array<double>"
 )
-_TEXT_PAIR = "doc_id long, first string, second string, times long, first_count long, second_count long"
+_HASHED = np.uint64(1 << 63)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class WordNumbers(dict):
+    """Numbers of the frequent words; any other word gets a hash with the highest bit set."""
+
+    def __missing__(self, word: str) -> int:
+        return xxhash.xxh3_64_intdigest(word) | 1 << 63
 
 
 def words(text: str | None) -> list[str]:
@@ -83,29 +94,39 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
     return [] if lowest is None else counts.where(step >= lowest).orderBy("word").collect()
 
 
-def numbered_pairs(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of numbered words in each text: place of the text, pair, and times.
+def word_ids(text: str | None, numbers: WordNumbers) -> np.ndarray:
+    return np.array([START, *map(numbers.__getitem__, words(text))], np.uint64)
+
+
+def numbered_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of numbered words with their counts: first number times 65,536 plus second."""
+    kept = (ids[:-1] < _HASHED) & (ids[1:] < _HASHED)
+    return np.unique((ids[:-1][kept] << 16 | ids[1:][kept]).astype(np.uint32), return_counts=True)
+
+
+def hashed_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs with a hashed word: that word, the other one, and times.
 
-    A pair is the number of its first word times 65,536 plus that of its second. The last
-    array has the number of words of each text.
+    The other word is its number, or 31 bits from 65,536 on of its hash. Times are negative
+    where the hashed word comes first. Pairs of two hashed words are given both ways.
     """
-    found, sizes = [], []
-    for text in texts:
-        ids = np.array([START, *(numbers.get(w, UNNUMBERED) for w in words(text.as_py()))], np.uint32)
-        first, second = ids[:-1], ids[1:]
-        kept = (first != UNNUMBERED) & (second != UNNUMBERED)
-        found.append(np.unique(first[kept] << 16 | second[kept], return_counts=True))
-        sizes.append(len(second))
-    place = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
-    return place, *(np.concatenate(c) for c in zip(*found, strict=True)), np.array(sizes)
-
-
-def frequent_pairs(docs: DataFrame, numbers: dict[str, int], more_than: float) -> tuple[np.ndarray, np.ndarray]:
+    kept = (ids[:-1] | ids[1:]) >= _HASHED
+    first, second = ids[:-1][kept], ids[1:][kept]
+    _, at, times = np.unique(first * _MIX + second, return_index=True, return_counts=True)
+    first, second = first[at], second[at]
+    ways = [(second, first, times), (first, second, -times)]
+    ways = [[c[word >= _HASHED] for c in (word, other, n)] for word, other, n in ways]
+    word, other, times = (np.concatenate(c) for c in zip(*ways, strict=True))
+    short = np.where(other < _HASHED, other, other % np.uint64((1 << 31) - (1 << 16)) + np.uint64(1 << 16))
+    return word, short.astype(np.int32), times
+
+
+def frequent_pairs(docs: DataFrame, numbers: WordNumbers, more_than: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of numbered words that occur ``more_than`` so many times, and their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            _, pair, times, _ = numbered_pairs(batch[0], numbers)
+            pair, times = map(np.concatenate, zip(*(numbered_pairs(word_ids(t.as_py(), numbers)) for t in batch[0])))
             pairs, place = np.unique(pair, return_inverse=True)
             sums = np.bincount(place, times, len(pairs)).astype(np.int64)
             yield pa.record_batch([pa.array(pairs.view(np.int32)), pa.array(sums)], ["pair", "times"])
@@ -117,47 +138,6 @@ def frequent_pairs(docs: DataFrame, numbers: dict[str, int], more_than: float) -
     return pair[order], n[order]
 
 
-def text_pair_scores(
-    docs: DataFrame, counts: DataFrame, numbered: dict[str, int], total: int, texts: int, discount: float
-) -> DataFrame:
-    """Scores of the pairs in which a word is not in ``numbered``, which has counts by word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            rows = []
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                found = ["", *words(text.as_py())]
-                rare = [i for i, w in enumerate(found) if i and w not in numbered]
-                places = {*rare, *(i + 1 for i in rare if i + 1 < len(found))}
-                for (a, b), n in Counter((found[i - 1], found[i]) for i in places).items():
-                    rows.append((doc_id, a, b, n, numbered.get(a) if a else texts, numbered.get(b)))
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-            names = ["doc_id", "first", "second", "times", "first_count", "second_count"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    pairs = stored(docs.mapInArrow(run, _TEXT_PAIR))
-    totals = pairs.groupBy("first", "second").agg(F.sum("times").alias("everywhere"))
-    others = F.col("everywhere") - F.col("times")
-    pairs = stored(
-        pairs.join(totals, ["first", "second"]).select(
-            "doc_id",
-            "times",
-            others.alias("others"),
-            F.when(others > 0, F.col("first")).otherwise(F.col("second")).alias("word"),
-            F.when(others > 0, F.col("first_count")).otherwise(F.col("second_count")).alias("count"),
-        )
-    )
-    looked_up = pairs.where("count is null").drop("count").join(counts, "word")
-    seen = F.log(F.col("others") / F.col("count"))
-    score = F.when(F.col("others") > 0, seen).otherwise(F.log(discount * F.col("count") / total))
-    return (
-        pairs.where("count is not null")
-        .unionByName(looked_up)
-        .select("doc_id", F.lit(0).cast("long").alias("n_words"), (F.col("times") * score).alias("log_score"))
-    )
-
-
 def score_documents(
     docs: DataFrame,
     discount: float = 0.4,
@@ -177,58 +157,75 @@ def score_documents(
     total = max(1, counts.agg(F.sum("count")).first()[0] or 0)
     texts = max(1, docs.count())
     top = frequent_words(counts, min(most_numbered, MOST_NUMBERED))
-    numbers = {r["word"]: i for i, r in enumerate(top)}
-    singles = np.ones(START + 1)
+    numbers = WordNumbers({r["word"]: i for i, r in enumerate(top)})
+    singles = np.full(START + 1, np.nan)
     singles[: len(top)] = [r["count"] for r in top]
     singles[START] = texts
-    frequent, frequent_counts = frequent_pairs(docs, numbers, total / frequent_share)
+    # Only words that are frequent enough themselves can stand in a frequent pair.
+    likely = WordNumbers({w: i for w, i in numbers.items() if singles[i] > total / frequent_share})
+    frequent, frequent_counts = frequent_pairs(docs, likely, total / frequent_share)
     bucket_bits = min(24, max(0, math.ceil(math.log2(total / words_in_bucket))))
 
-    def score(pair: np.ndarray, times: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+    def score(times: np.ndarray, everywhere: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Scores from the counts of pairs and of their words; 0 where the count needed is not known."""
         others = everywhere - times
-        seen = np.maximum(others, 1) / singles[pair >> 16]
-        return times * np.log(np.where(others > 0, seen, discount * singles[pair & 0xFFFF] / total))
+        share = np.where(others > 0, np.maximum(others, 1) / first, discount * second / total)
+        return times * np.log(np.nan_to_num(share, nan=1.0))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            place, pair, times, sizes = numbered_pairs(batch[1], numbers)
-            at = np.searchsorted(frequent, pair)
-            known = np.append(frequent, 0)[at] == pair
-            known &= at < len(frequent)
-            scores = score(pair[known], times[known], frequent_counts[at[known]])
-            scores = np.bincount(place[known], scores, len(sizes)).astype(float)
-
-            place, pair, times = place[~known], pair[~known], times[~known]
-            bucket = (pair * np.uint32(2654435769)).astype(np.uint64) >> np.uint64(32 - bucket_bits)
+            parts, sizes, scores = [], [], []
+            for i, text in enumerate(batch[1]):
+                ids = word_ids(text.as_py(), numbers)
+                pair, times = numbered_pairs(ids)
+                at = np.searchsorted(frequent, pair)
+                known = np.append(frequent, 0)[at] == pair
+                known &= at < len(frequent)
+                p, rest = pair[known], pair[~known].astype(np.uint64)
+                found = score(times[known], frequent_counts[at[known]], singles[p >> 16], singles[p & 0xFFFF])
+                scores.append(float(found.sum()))
+                sizes.append(len(ids) - 1)
+                word, other, n = hashed_pairs(ids)
+                key = np.concatenate([rest, word])
+                other = np.concatenate([np.zeros(len(rest), np.int32), other])
+                parts.append((np.full(len(key), i), key, other, np.concatenate([times[~known], n])))
+            place, key, other, times = (np.concatenate(c) for c in zip(*parts, strict=True))
+            bucket = (key * _MIX >> np.uint64(32)) >> np.uint64(32 - bucket_bits)
             order = np.argsort(bucket, kind="stable")
             filled, starts = np.unique(bucket[order], return_index=True)
             # One more row has what is known of whole documents; any bucket can pass it on.
-            buckets = np.append(filled, hash(batch[0][0].as_py()) % (1 << bucket_bits)).astype(np.int32)
+            buckets = np.append(filled.astype(np.int32), np.int32(hash(batch[0][0].as_py()) % (1 << bucket_bits)))
             ends = np.append(starts, [len(order)] * 2).astype(np.int32)
             last = np.array([0] * len(buckets) + [len(sizes)], np.int32)
-            lists = [(ends, batch[0].take(pa.array(place[order])))]
-            lists += [(ends, pair[order].view(np.int32)), (ends, times[order].astype(np.int32))]
-            lists += [(last, batch[0]), (last, sizes.astype(np.int64)), (last, scores)]
-            columns = [pa.ListArray.from_arrays(pa.array(o), v if isinstance(v, pa.Array) else pa.array(v)) for o, v in lists]
-            names = ["bucket", "doc", "pair", "times", "whole_doc", "n_words", "log_score"]
+            lists = [(ends, batch[0].take(pa.array(place[order]))), (ends, pa.array(key[order].view(np.int64)))]
+            lists += [(ends, pa.array(other[order])), (ends, pa.array(times[order].astype(np.int32)))]
+            lists += [(last, batch[0]), (last, pa.array(sizes, pa.int64())), (last, pa.array(scores, pa.float64()))]
+            columns = [pa.ListArray.from_arrays(pa.array(offsets), values) for offsets, values in lists]
+            names = ["bucket", "doc", "key", "other", "times", "whole_doc", "n_words", "log_score"]
             yield pa.record_batch([pa.array(buckets), *columns], names)
 
     def count_and_score(table: pa.Table) -> pa.Table:
         flat = {c: table[c].combine_chunks().flatten() for c in table.column_names if c != "bucket"}
-        pairs, place = np.unique(flat["pair"].to_numpy().view(np.uint32), return_inverse=True)
-        times = flat["times"].to_numpy()
-        scores = score(pairs[place], times, np.bincount(place, times, len(pairs))[place])
+        key, other, times = (flat[c].to_numpy() for c in ("key", "other", "times"))
+        key, leads, times = key.view(np.uint64), times < 0, np.abs(times)
+        pairs, place = np.unique((key * _MIX + other.astype(np.uint64)) * np.uint64(2) + leads, return_inverse=True)
+        everywhere = np.bincount(place, times, len(pairs))[place]
+        keys, place = np.unique(key, return_inverse=True)
+        own = np.bincount(place, times * ~leads, len(keys))[place]
+        neighbour = singles[np.where(other <= START, other, UNNUMBERED)]
+        hashed, pair = key >= _HASHED, (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.where(hashed, np.where(leads, own, neighbour), singles[pair >> 16])
+        second = np.where(hashed, np.where(leads, neighbour, own), singles[pair & 0xFFFF])
+        scores = score(times, everywhere, first, second)
         found = flat["doc"].dictionary_encode(null_encoding="encode")
         sums = np.bincount(found.indices.to_numpy(), scores, len(found.dictionary)).astype(float)
         columns = [
             [found.dictionary, flat["whole_doc"]],
             [pa.array(np.zeros(len(sums), np.int64)), flat["n_words"]],
-            [pa.array(sums, pa.float64()), flat["log_score"]],
+            [pa.array(sums), flat["log_score"]],
         ]
         return pa.table([pa.chunked_array(c) for c in columns], ["doc_id", "n_words", "log_score"])
 
     parts = docs.mapInArrow(explode, _PACKED).groupBy("bucket").applyInArrow(count_and_score, _SCORE)
-    named = {r["word"]: r["count"] for r in top}
-    parts = parts.unionByName(text_pair_scores(docs, counts, named, total, texts, discount))
     scored = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
