@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import brute
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from trailmap.operators.linemerge import merge_lines
+from trailmap.operators.linemerge import _double, merge_lines
 from trailmap.sources.schemas import LINE
 
 SCHEMA = T.StructType(
@@ -82,6 +83,29 @@ def test_closed_way_with_tail_gives_two_lines(spark):
     assert len(got) == 2
 
 
+def test_loop_that_closes_on_a_junction_keeps_its_start(spark):
+    loop = pts((10, 0), (0, 5), (5, 10), (10, 0))
+    got, _ = run(spark, [(1, loop, "a", 1), (2, pts((20, 0), (10, 0)), "a", 1)])
+    assert got == {1: (loop, ("a", 1)), 2: (pts((10, 0), (20, 0)), ("a", 1))}
+
+
+def test_finished_states_do_not_gather_in_one_task(spark):
+    finished = spark.range(4000).selectExpr(
+        "id as d", "if(id = 1, 0L, null) as nxt", "id = 0 as has_pred", "1L as hops",
+        "if(id = 1, null, id) as tail", "id as m", "0L as f", "cast(null as long) as s",
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in _double(finished).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_zero_length_way_at_joint_is_ignored(spark):
     ways = [(1, pts((0, 0), (10, 0)), "a", 1), (2, pts((10, 0), (10, 0)), "a", 1),
             (3, pts((10, 0), (20, 0)), "a", 1)]

@@ -50,6 +50,11 @@ def test_many_box_joins_are_equi_joins(spark, sf001):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_detailed_box_needs_no_generalisation(spark, sf001):
+    assert "MapInArrow" not in plan_of(jobs.route_layer_box(spark, sf001, zoom=14))
+    assert "MapInArrow" in plan_of(jobs.route_layer_box(spark, sf001, zoom=12))
+
+
 def test_classification_needs_no_shuffle(spark, sf001):
     highways = jobs._facility_build(spark, sf001).highways
     for df in (fac.way_facilities(highways), fac.side_candidates(highways), fac.resolved_sides(highways)):

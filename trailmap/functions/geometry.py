@@ -95,11 +95,6 @@ def box_overlaps(
     return (xmin <= bxmax) & (xmax >= bxmin) & (ymin <= bymax) & (ymax >= bymin)
 
 
-def zoom_resolution(zoom: int) -> float:
-    """Metres per pixel of a 256-pixel tile at ``zoom``."""
-    return WORLD_WIDTH_M / (TILE_PIXELS * 2.0**zoom)
-
-
 def zoom_resolution_col(zoom: Column) -> Column:
     return F.lit(WORLD_WIDTH_M) / (F.lit(float(TILE_PIXELS)) * F.pow(F.lit(2.0), zoom))
 

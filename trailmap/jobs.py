@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import ORIGIN_M, tile_width
 from trailmap.operators import segments
-from trailmap.operators.simplify import step_tolerance
+from trailmap.operators.simplify import full_detail, step_tolerance
 from trailmap.plans import facilities as fac
 from trailmap.plans import layers as lay
 from trailmap.plans import refresh as rf
@@ -32,7 +32,7 @@ from trailmap.plans.state import (
 )
 from trailmap.session import scratch_path
 from trailmap.sources import elements
-from trailmap.sources.schemas import NODES, RELATIONS, WAYS
+from trailmap.sources.schemas import NODES, RELATIONS, ROUTE_ATTRIBUTES, WAYS
 from trailmap.sources.tables import read_table, write_table
 
 # Zooms of the tile jobs when none are given.
@@ -234,7 +234,9 @@ def route_layer_box(
 ) -> DataFrame:
     z = DEFAULT_BOX_ZOOM if zoom is None else zoom
     box = bbox or busiest_tile_box(spark, data_dir, "routes", z)
-    return lay.route_layer_box(route_pyramid(spark, data_dir), *box, z)
+    build = _route_build(spark, data_dir)
+    detailed = z >= lay.ROUTE_FULL_DETAIL_ZOOM
+    return lay.route_layer_box(full_detail(build.lines, ROUTE_ATTRIBUTES) if detailed else build.pyramid, *box, z)
 
 
 def viewport_route_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,6 @@ def way_ends(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
     ).select(*group_cols, "p", (F.col("wid") * 2 + F.col("end")).alias("e"))
 
 
-
-
 def _links(prepared: DataFrame, group_cols: list[str], degrees: DataFrame | None = None) -> DataFrame:
     """Directed links ``u -> v`` between end states that meet at a joint.
 
@@ -136,7 +134,8 @@ def _double(cur: DataFrame) -> DataFrame:
         F.col("s").alias("b_s"),
     )
     active = F.col("nxt").isNotNull() & F.col("s").isNull()
-    j = a.join(b, F.when(active, F.col("nxt")) == F.col("b_d"), "left")
+    # A finished state meets itself and ignores it: a null key would send them all to one task.
+    j = a.join(b, F.when(active, F.col("nxt")).otherwise(F.col("d")) == F.col("b_d"), "left")
     upd = active
     m_new = F.least(F.col("m"), F.col("b_m"))
     shifted_f = F.col("hops") + F.col("b_f")

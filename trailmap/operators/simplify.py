@@ -48,16 +48,6 @@ def step_tolerance(zoom: int) -> float:
     return WORLD_WIDTH_M / (256 * 2 ** (zoom + 2))
 
 
-def path_length(x: np.ndarray, y: np.ndarray) -> float:
-    """Planar length, summed segment by segment from the start."""
-    if len(x) < 2:
-        return 0.0
-    dx = np.diff(x)
-    dy = np.diff(y)
-    seg = np.sqrt(dx * dx + dy * dy)
-    return float(np.cumsum(seg)[-1])
-
-
 def line_lengths(x: np.ndarray, y: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Planar length of every line of a batch (``offsets`` delimit the lines)."""
     n_lines = len(offsets) - 1
@@ -269,6 +259,11 @@ def simplify_lines(lines: DataFrame, tolerance: float) -> DataFrame:
     return _spread(lines.select("id", "geometry")).mapInArrow(_simplify_batches(float(tolerance)), schema)
 
 
+def full_detail(lines: DataFrame, attribute_cols: list[str]) -> DataFrame:
+    """The pyramid's zoom 13, which holds every line unchanged."""
+    return lines.select(F.lit(FULL_DETAIL_ZOOM).alias("zoom"), "id", "geometry", *attribute_cols)
+
+
 def build_pyramid(lines: DataFrame, attribute_cols: list[str]) -> DataFrame:
     """The zoom 4-13 pyramid of ``lines`` (``id, geometry`` and the attributes).
 
@@ -283,5 +278,4 @@ def build_pyramid(lines: DataFrame, attribute_cols: list[str]) -> DataFrame:
         + [fields[c] for c in attribute_cols]
     )
     generalised = _spread(src).mapInArrow(_cascade_batches(steps, list(attribute_cols)), schema)
-    full = src.select(F.lit(FULL_DETAIL_ZOOM).alias("zoom"), "id", "geometry", *attribute_cols)
-    return full.unionByName(generalised)
+    return full_detail(src, attribute_cols).unionByName(generalised)

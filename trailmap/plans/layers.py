@@ -10,7 +10,8 @@ duplicates without a distinct.
 
 Many requests share one popular tile. Requests are first reduced to distinct boxes,
 and the fan-out back to request ids splits hot boxes by salting, sized from the
-measured request count of each box.
+measured request count of each box. The few hot boxes are known to every task, so their
+requests are salted before they move.
 """
 
 from __future__ import annotations
@@ -78,8 +79,11 @@ def facility_layer_box(
 # ---------------------------------------------------------------- requests
 
 
-def request_zooms(requests: DataFrame) -> DataFrame:
-    """Zoom, resolution and box validity of every distinct request."""
+REQUEST_BOX = ["xmin", "ymin", "xmax", "ymax"]
+
+
+def _zoomed_requests(requests: DataFrame) -> DataFrame:
+    """Every distinct request with its box, zoom and whether the box is valid."""
     zoom = zoom_from_scale("scale_denominator")
     valid = (
         F.col("xmin").isNotNull()
@@ -89,19 +93,21 @@ def request_zooms(requests: DataFrame) -> DataFrame:
         & (F.col("xmin") <= F.col("xmax"))
         & (F.col("ymin") <= F.col("ymax"))
     )
-    return (
-        requests.dropDuplicates(["request_id"])
-        .select("request_id", "layer", zoom.alias("zoom"), F.coalesce(valid, F.lit(False)).alias("valid_box"))
-        .select("request_id", "layer", "zoom", zoom_resolution_col(F.col("zoom")).alias("resolution_m"), "valid_box")
+    return requests.dropDuplicates(["request_id"]).select(
+        "request_id", "layer", zoom.alias("zoom"), F.coalesce(valid, F.lit(False)).alias("valid_box"), *REQUEST_BOX
     )
 
 
-def _valid_requests(requests: DataFrame, layer: str) -> DataFrame:
-    zooms = request_zooms(requests).filter(
-        (F.col("layer") == layer) & F.col("valid_box") & F.col("zoom").isNotNull()
+def request_zooms(requests: DataFrame) -> DataFrame:
+    """Zoom, resolution and box validity of every distinct request."""
+    return _zoomed_requests(requests).select(
+        "request_id", "layer", "zoom", zoom_resolution_col(F.col("zoom")).alias("resolution_m"), "valid_box"
     )
-    boxes = requests.dropDuplicates(["request_id"]).select("request_id", "xmin", "ymin", "xmax", "ymax")
-    return zooms.select("request_id", "zoom").join(boxes, "request_id")
+
+
+def _valid_requests(requests: DataFrame, layer: str) -> DataFrame:
+    usable = (F.col("layer") == layer) & F.col("valid_box") & F.col("zoom").isNotNull()
+    return _zoomed_requests(requests).filter(usable).select("request_id", "zoom", *REQUEST_BOX)
 
 
 def _cells(level: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -190,17 +196,20 @@ def fan_out_to_requests(keyed: DataFrame, hits: DataFrame, box_cols: list[str])
     (a small aggregate) and a box with more than ``REQUESTS_PER_SPLIT`` requests is
     split: its requests are spread over that many salt values by request id, and its
     hits are copied once per salt value, so no task holds the whole hot box.
+
+    The split boxes are broadcast. There is at most one for every ``REQUESTS_PER_SPLIT``
+    requests, so ten billion requests give 50,000 rows, about 3 MB.
     """
-    counts = keyed.groupBy(*box_cols).agg(F.count("*").alias("_n"))
-    splits = counts.select(
-        *box_cols,
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(REQUESTS_PER_SPLIT))).cast("int").alias("_splits"),
+    counts = keyed.groupBy(*box_cols).agg(F.count("*").alias("_n")).filter(F.col("_n") > REQUESTS_PER_SPLIT)
+    hot = F.broadcast(
+        counts.select(*box_cols, F.ceil(F.col("_n") / F.lit(REQUESTS_PER_SPLIT)).cast("int").alias("_splits"))
     )
-    salted_hits = hits.join(splits, box_cols).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_salt")
+    splits = F.coalesce("_splits", F.lit(1))
+    salted_hits = hits.join(hot, box_cols, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
     ).drop("_splits")
-    salted_reqs = keyed.join(splits, box_cols).withColumn(
-        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_splits").cast("long")).cast("int")
+    salted_reqs = keyed.join(hot, box_cols, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), splits.cast("long")).cast("int")
     ).drop("_splits")
     return salted_reqs.join(salted_hits, [*box_cols, "_salt"]).drop("_salt")
 
@@ -254,16 +263,15 @@ def tile_features(features: DataFrame, buffer_px: float) -> DataFrame:
     """Assign each feature row to every tile of its ``zoom`` whose buffered box it touches.
 
     The candidate tile range comes from the envelope with one tile of slack, and the
-    exact overlap test decides.
+    exact overlap test decides. Rows are written out where they are, with no shuffle: most
+    lines touch one or two tiles, and the tiles of a long one stream through its task.
     """
     rows = features if "env_xmin" in features.columns else with_envelope(features)
     z = F.col("zoom")
     x0, x1 = tile_range(F.col("env_xmin"), F.col("env_xmax"), z, buffer_px, "x")
     y0, y1 = tile_range(F.col("env_ymin"), F.col("env_ymax"), z, buffer_px, "y")
     tiles = rows.select("*", F.explode(F.sequence(x0, F.greatest(x1, x0 - 1))).alias("tile_x"))
-    # A long line covers many tiles: spread its tile columns over tasks before the
-    # second explode multiplies them by the tile rows.
-    tiles = tiles.filter(F.col("tile_x") <= x1).repartition("zoom", "tile_x")
+    tiles = tiles.filter(F.col("tile_x") <= x1)
     tiles = tiles.select("*", F.explode(F.sequence(y0, F.greatest(y1, y0 - 1))).alias("tile_y"))
     tiles = tiles.filter(F.col("tile_y") <= y1)
     bx0, by0, bx1, by1 = tile_box(F.col("tile_x"), F.col("tile_y"), z, buffer_px)
@@ -309,9 +317,7 @@ def tile_feature_counts(tile_rows: DataFrame) -> DataFrame:
 
 def popular_tiles(requests: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most requested tiles per layer, by the tile holding each box centre."""
-    zooms = request_zooms(requests).filter(F.col("valid_box") & F.col("zoom").isNotNull())
-    boxes = requests.dropDuplicates(["request_id"]).select("request_id", "xmin", "ymin", "xmax", "ymax")
-    reqs = zooms.join(boxes, "request_id")
+    reqs = _zoomed_requests(requests).filter(F.col("valid_box") & F.col("zoom").isNotNull())
     w = tile_width_col(F.col("zoom"))
     cx = (F.col("xmin") + F.col("xmax")) / 2
     cy = (F.col("ymin") + F.col("ymax")) / 2

@@ -20,7 +20,7 @@ The facility refresh drops the features of touched ways and classifies them agai
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -224,12 +224,8 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     old_t = routes0.join(touched, "osm_id", "left_semi")
     removed_rows, added_rows = difference(old_t, routes_t)
     changed = materialize(removed_rows.unionByName(added_rows))
-    groups = changed.select(*ROUTE_ATTRIBUTES).distinct()
     routes1 = materialize(routes0.join(touched, "osm_id", "left_anti").unionByName(routes_t))
 
-    def in_groups(df: DataFrame) -> DataFrame:
-        return _semi_null_safe(df, groups, ROUTE_ATTRIBUTES)
-
     def ends_of(df: DataFrame) -> DataFrame:
         return way_ends(prepare_ways(df, "osm_id", "geometry", ROUTE_ATTRIBUTES), ROUTE_ATTRIBUTES)
 
@@ -243,7 +239,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     changed_points = ends_of(changed).select(*point_keys).distinct()
     changed_ids = changed.select("osm_id").distinct()
     # Old lines that hold a changed way or have a way ending on such a point.
-    hit_ways = at_points(ends_of(in_groups(routes0)), changed_points).select(
+    hit_ways = at_points(ends_of(routes0), changed_points).select(
         F.shiftright(F.col("e"), 1).alias("osm_id")
     )
     affected = materialize(
@@ -256,9 +252,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
     remerge = materialize(routes1.join(remerge_ids, "osm_id", "left_semi"))
     # End counts over whole groups of the new state, at the points of re-merged ways.
     remerge_points = ends_of(remerge).select(*point_keys).distinct()
-    degrees = at_points(ends_of(in_groups(routes1)), remerge_points).groupBy(*point_keys).agg(
-        F.count("*").alias("deg")
-    )
+    degrees = at_points(ends_of(routes1), remerge_points).groupBy(*point_keys).agg(F.count("*").alias("deg"))
     new_lines, new_membership = rl.merged_route_lines(remerge, degrees)
     new_lines = materialize(new_lines)
     old_lines = build0.lines.join(affected.select(F.col("line_id").alias("id")), "id", "left_semi")
@@ -274,7 +268,7 @@ def refresh_routes(build0: RouteBuild, state1: ElementState, feed: DataFrame) ->
 
 def _touched_partial_build(build0: FacilityBuild, state1: ElementState, touched: DataFrame) -> FacilityBuild:
     touched_rows = state1.ways.join(touched.select(F.col("osm_id").alias("way_id")), "way_id", "left_semi")
-    return FacilityBuild(ElementState(state1.nodes, touched_rows, state1.relations), build0.roads, narrow_nodes=True)
+    return FacilityBuild(replace(state1, ways=touched_rows), build0.roads, narrow_nodes=True)
 
 
 def refresh_facility_tables(
@@ -311,12 +305,6 @@ def expired_tiles(pyramid_delta_removed: DataFrame, pyramid_delta_added: DataFra
     return net.filter(F.col("_net") != 0).select("zoom", "tile_x", "tile_y").distinct()
 
 
-def pyramid_difference(pyramid0: DataFrame, pyramid1: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pyramid rows only in the old and only in the new pyramid."""
-    return difference(pyramid0.select(*rl.PYRAMID_COLUMNS), pyramid1.select(*rl.PYRAMID_COLUMNS))
-
-
-
 MEMBER_KEY = ["relation_id", "osm_id", "role"]
 MEMBER_IMAGE = ["geometry", "route", "network", "name", "ref"]
 
