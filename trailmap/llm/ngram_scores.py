@@ -37,6 +37,11 @@ UNNUMBERED, START = 65_534, 65_535
 #: A pair is frequent with more than one in this many words of the corpus.
 FREQUENT_SHARE = 1 << 20
 
+#: Buckets are at least 2 to this power. Most pairs of a document then have a bucket of their
+#: own, so the partial scores of a document do not multiply as the corpus and its buckets grow.
+_LEAST_BUCKET_BITS = 10
+_MOST_BUCKET_BITS = 24
+
 _DOCUMENTS_AT_ONCE = 1000
 _SCORE = "doc_id long, n_words long, log_score double"
 _PACKED = (
@@ -164,7 +169,7 @@ def score_documents(
     # Only words that are frequent enough themselves can stand in a frequent pair.
     likely = WordNumbers({w: i for w, i in numbers.items() if singles[i] > total / frequent_share})
     frequent, frequent_counts = frequent_pairs(docs, likely, total / frequent_share)
-    bucket_bits = min(24, max(0, math.ceil(math.log2(total / words_in_bucket))))
+    bucket_bits = min(_MOST_BUCKET_BITS, max(_LEAST_BUCKET_BITS, math.ceil(math.log2(total / words_in_bucket))))
 
     def score(times: np.ndarray, everywhere: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Scores from the counts of pairs and of their words; 0 where the count needed is not known."""
