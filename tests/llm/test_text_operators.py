@@ -170,6 +170,33 @@ def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
     assert found["a/e.py"] == ("CC-BY-4.0", None) and found["LICENSE"] == ("MIT", None)
 
 
+def test_notices_are_told_from_their_neighbours():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, 10_000, {"the": 9000, "of": 8000, "under": 300, "license": 250}, 0.7)
+    for name, notices in licenses.TEMPLATES.items():
+        assert [finder.best(f"some text\n\n{n}.\n\nmore")[1] for n in notices] == [name] * len(notices)
+    header = "it under the terms of the GNU Lesser\nGeneral Public License as published by the Free Software\n"
+    conditions = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    bsd = f"Copyright 2020 A. All rights reserved.\n\n{conditions} the following conditions\nare met:\n"
+    for text, name in {
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: (gpl-2.0-or-later OR MIT) */": "(GPL-2.0 OR MIT)",
+        "Copyright 2020 Somebody. All rights reserved.": "All-Rights-Reserved",
+        f"you can redistribute it and/or modify\n{header}Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nGNU Lesser General Public License version 3": "GPL-2.0",
+        "Licensed under the Apache License, Version 7": "Apache",
+        "Licensed under the Walnut License": None,
+        bsd: "BSD-2-Clause",
+        f"{bsd}\nNeither the name of A may be used to endorse products": "BSD-3-Clause",
+    }.items():
+        assert finder.best(text)[1] == name, text
+
+
+def test_reserved_files_inherit_no_license(spark):
+    rows = [("LICENSE", "Released under the MIT License"), ("a.txt", "words\nAll rights reserved.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {"LICENSE": "MIT", "a.txt": "All-Rights-Reserved"}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = stored(docs.where("doc_id < 0"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -1,7 +1,8 @@
 """Licences of files, from notices in their text or from the nearest licence file above.
 
-Every line of a text, and every run of lines that read like a notice, is compared with
-licence templates by the cosine of sparse TF-IDF vectors. Term weights come from all texts.
+Passages of lines that read like a notice are compared with licence templates by the cosine
+of sparse TF-IDF vectors. Term weights come from all texts. Names and versions decide between
+templates with like wording. SPDX tags and reserved rights are read as they stand.
 A file without a notice of its own takes the licence of the licence file in the nearest
 directory above it, found by joining directories with their ancestors.
 """
@@ -20,46 +21,122 @@ from pyspark.sql import functions as F
 
 from trailmap.llm.tables import stored
 
-#: Short statements and file headers by which works name their licence.
+_GNU = {
+    "GPL": ("General Public License", ("1.0", "2.0", "3.0")),
+    "LGPL": ("Lesser General Public License", ("2.0", "2.1", "3.0")),
+    "AGPL": ("Affero General Public License", ("3.0",)),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices(short: str, title: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under the GNU {title}, version {version}",
+        f"GNU {title} version {version}",
+        f"Licensed under the {short} {version}",
+        f"Licensed under the {short}v{version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+        f"as published by the Free Software Foundation, either version {version} of the License",
+    )
+
+
+def _creative_commons_notices(short: str, title: str, version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} {version}",
+        f"This work is licensed under a Creative Commons {title} {version} International License",
+    )
+
+
+#: Short statements, titles and file headers by which works name their licence. A name without
+#: a version stands for notices that state none, or one that is not listed.
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    "Apache-1.1": ("Licensed under the Apache License, Version 1.1", "Apache Software License Version 1.1"),
+    "Apache": ("Licensed under the Apache License",),
     "MIT": (
         "Released under the MIT License",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License",
+    "ISC": (
+        "Released under the ISC License",
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
+    ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",),
+    "BSD": ("Licensed under the BSD License",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "Mozilla Public License Version 1.1",
     ),
+    "EPL-2.0": ("Licensed under the Eclipse Public License 2.0", "Eclipse Public License v 2.0"),
+    "EPL-1.0": ("Licensed under the Eclipse Public License 1.0", "Eclipse Public License v 1.0"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0", "Boost Software License Version 1.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "CC0-1.0": ("Licensed under CC0 1.0", "Creative Commons CC0 1.0 Universal"),
+    **{
+        f"{short}-{version}": _gnu_notices(short, title, version)
+        for short, (title, versions) in _GNU.items()
+        for version in versions
+    },
+    **{
+        short: (f"This work is licensed under the GNU {title}", f"Licensed under the {short}")
+        for short, (title, _) in _GNU.items()
+    },
+    **{
+        f"CC-{short}-{version}": _creative_commons_notices(short, title, version)
+        for short, title in _CREATIVE_COMMONS.items()
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    },
 }
 
+#: Terms that tell licences with like notices apart, beside all numbers. A passage matches a
+#: template only if it holds all such terms of the template.
+DECIDING = frozenset(
+    "affero agpl agplv apache boost bsd cc commons eclipse gnu gpl gplv hereby isc lesser lgpl lgplv mit mozilla nc nd "
+    "noncommercial noderivatives redistribution sa sharealike unencumbered".split()
+)
+
+#: The name for works that grant no licence; any licence in the same text goes before it.
+RESERVED = "All-Rights-Reserved"
+
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying)(?:\.[a-z]+)?$"
 
-_TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_TERM = re.compile(r"(?<!\.)\d+(?:\.[1-9]\d*)?|[^\W\d_]+")
+_TAG = re.compile(r"spdx-license-identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
+_RESERVED = re.compile(
+    r"all\s+rights\s+(?:are\s+)?reserved|tous\s+droits\s+réservés|alle\s+rechte\s+vorbehalten"
+    r"|(?:todos|reservados\s+todos)\s+los\s+derechos(?:\s+reservados)?\b"
+)
+_LINES_AT_ONCE = 6
 _FOUND = "license string, similarity double"
 
 
 def terms(text: str) -> list[str]:
+    """Words and numbers, without a final ``.0``, so that versions 3 and 3.0 are equal."""
     return _TERM.findall(text.lower())
 
 
@@ -78,6 +155,18 @@ def document_frequencies(texts: DataFrame, vocabulary: frozenset[str]) -> tuple[
     return counts.pop("", 0), counts
 
 
+def tagged_license(text: str, names: dict[str, str]) -> str | None:
+    """The licence expression of the first SPDX tag, with ``names`` (by lower case) as written there."""
+    found = _TAG.search(text)
+    if not found:
+        return None
+    parts = re.findall(r"[()]|[^\s()]+", found[1])
+    plain = [re.sub(r"(?i)(?<=\d)(?:-only|-or-later|\+)$", "", part) for part in parts]
+    parts = [names.get(part.lower(), part) for part in plain]
+    expression = " ".join(parts).replace("( ", "(").replace(" )", ")")
+    return None if expression.upper() in ("", "NONE", "NOASSERTION") else expression
+
+
 class NoticeFinder:
     """Compares passages with the templates; terms outside them weigh like unseen ones."""
 
@@ -91,8 +180,13 @@ class NoticeFinder:
             for term in terms(notice)
         }
         self.other = math.log(total + 2)
+        self.least = least_cosine
+        self.deciding = {t for t in self.weight if t in DECIDING or t[0].isdigit()}
         self.lists: dict[str, list[tuple[int, float]]] = {}
-        self.names = []
+        self.names: list[str] = []
+        self.needed: list[set[str]] = []
+        self.tags = {name.lower(): name for name in templates}
+        self.vague = {name for name in templates if any(other.startswith(f"{name}-") for other in templates)}
         cues: set[str] = set()
         for name, notices in templates.items():
             for notice in notices:
@@ -100,55 +194,87 @@ class NoticeFinder:
                 for term, value in vector.items():
                     self.lists.setdefault(term, []).append((len(self.names), value))
                 self.names.append(name)
+                self.needed.append(self.deciding & vector.keys())
+                named = [t for t in self.needed[-1] if t in DECIDING]
+                if named:
+                    cues.add(max(named, key=lambda t: (len(t), t)))
+                    continue
                 left = 1.0
                 for term in sorted(vector, key=vector.__getitem__, reverse=True):
                     if left < least_cosine**2 - 1e-9:
                         break
                     cues.add(term)
                     left -= vector[term] ** 2
-        self.cues = sorted(cues)
+        self.cues = re.compile("|".join(map(re.escape, sorted(cues))))
 
     def vector(self, found: list[str]) -> dict[str, float]:
         raw = {t: n * self.weight.get(t, self.other) for t, n in Counter(found).items()}
         length = math.sqrt(sum(v * v for v in raw.values())) or 1.0
         return {t: v / length for t, v in raw.items()}
 
-    def compare(self, found: list[str]) -> tuple[float, str | None]:
-        sums = [0.0] * len(self.names)
-        for term, value in self.vector(found).items():
+    def matches(self, found: list[str]) -> Iterator[tuple[float, int]]:
+        """Cosine and number of the templates that a passage reaches and whose deciding terms it has."""
+        if self.deciding.isdisjoint(found) and all(self.needed):
+            return
+        sums: dict[int, float] = {}
+        vector = self.vector(found)
+        for term, value in vector.items():
             for i, other in self.lists.get(term, ()):
-                sums[i] += value * other
-        best = max(range(len(sums)), key=sums.__getitem__)
-        return sums[best], self.names[best]
+                sums[i] = sums.get(i, 0.0) + value * other
+        for i, cosine in sums.items():
+            if cosine >= self.least and self.needed[i] <= vector.keys():
+                yield cosine, i
+
+    def closest(self, lines: list[list[str]]) -> tuple[float, str | None]:
+        """The template that leaves the fewest deciding terms of ``lines`` open, then the closest."""
+        told = self.deciding.intersection(t for line in lines for t in line)
+        best: tuple[tuple[int, float], str | None] = ((-len(told) - 1, 0.0), None)
+        for first in range(len(lines)):
+            passage: list[str] = []
+            for line in lines[first : first + _LINES_AT_ONCE]:
+                passage += line
+                for cosine, i in self.matches(passage):
+                    best = max(best, ((-len(told - self.needed[i]), cosine), self.names[i]), key=lambda x: x[0])
+        return best[0][1], best[1]
 
     def best(self, text: str) -> tuple[float, str | None]:
-        """The closest template of any line, or run of notice-like lines, with its cosine.
+        """The licence that a text names, with the cosine of its notice; 1 for tags and reserved rights.
 
-        No passage reaches the least cosine without one of a template's heaviest terms, so
-        texts that hold none of them are done.
+        An SPDX tag decides. Otherwise the first run of notice-like lines with a licence does,
+        for later ones may quote others; runs that leave the version open come after those
+        that tell it. Texts without a cue hold no deciding term of any template.
         """
-        best: tuple[float, str | None] = (0.0, None)
+        tag = tagged_license(text, self.tags)
+        if tag:
+            return 1.0, tag
         text = text.lower()
-        if not any(cue in text for cue in self.cues):
-            return best
-        run: list[str] = []
-        for line in [*text.splitlines(), ""]:
-            found = terms(line)
-            if found and 2 * sum(t in self.weight for t in found) >= len(found):
-                best = max(best, self.compare(found), key=lambda x: x[0])
-                run += found
-            elif run:
-                best = max(best, self.compare(run), key=lambda x: x[0])
-                run = []
-        return best
+        vague: tuple[float, str | None] = (0.0, None)
+        if self.cues.search(text):
+            run: list[list[str]] = []
+            for line in [*text.splitlines(), ""]:
+                found = terms(line)
+                if found and 2 * sum(t in self.weight for t in found) >= len(found):
+                    run.append(found)
+                elif run:
+                    cosine, name = self.closest(run)
+                    if name == "BSD-2-Clause" and "endorse" in text:
+                        name = "BSD-4-Clause" if "advertising" in text else "BSD-3-Clause"
+                    if name and name not in self.vague:
+                        return cosine, name
+                    vague = vague if vague[1] else (cosine, name)
+                    run = []
+        if not vague[1] and _RESERVED.search(text):
+            return 1.0, RESERVED
+        return vague
 
 
 def own_licenses(
     files: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, least_cosine: float = 0.7
 ) -> DataFrame:
-    """``files`` with ``license`` and ``similarity`` of the closest notice in each text.
+    """``files`` with ``license`` and ``similarity`` of the notice in each text.
 
     Both are null where no notice reaches ``least_cosine``, as in null and empty texts.
+    Reserved rights count as a notice, so such files inherit no licence.
     """
     vocabulary = frozenset(t for notices in templates.values() for notice in notices for t in terms(notice))
     finder = NoticeFinder(templates, *document_frequencies(files, vocabulary), least_cosine)
@@ -156,7 +282,7 @@ def own_licenses(
     @F.pandas_udf(_FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:
         found = [finder.best(t or "") for t in texts]
-        found = [(name, score) if score >= least_cosine else (None, None) for score, name in found]
+        found = [(name, score) if name else (None, None) for score, name in found]
         return pd.DataFrame(found, columns=["license", "similarity"]).astype({"similarity": float})
 
     files = files.drop("license", "similarity")
