@@ -76,6 +76,14 @@ def test_simhash_groups_equal_brute_force(docs):
     assert simhash.one_of_each(docs).count() == len(set(group.values()))
 
 
+def test_null_and_shared_ids_lose_no_distinct_text(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(60)) for _ in range(4))
+    rows = [(None, a), (None, b), (1, c), (1, d), (2, d), (0, c), (None, c), (1, d)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, None), (b, None), (c, 0), (d, 1)])
+
+
 def test_grid_finds_all_links_between_close_fingerprints(spark):
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(40)]

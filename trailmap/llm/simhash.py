@@ -127,7 +127,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: the smallest ``doc_id`` of each group.
 
-    Rows that repeat a ``doc_id`` are near-duplicates too if their texts are; one is kept.
+    Rows are told apart by a key of their own, so different texts stay even if they share a
+    ``doc_id`` or have none. A null ``doc_id`` comes after all others.
     """
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+        .select("first._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
