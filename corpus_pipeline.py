@@ -14,8 +14,9 @@ from trailmap.llm import language_id, mixing, packing, simhash, toxicity
 from trailmap.llm.queries import byte_tokenizer
 from trailmap.llm.tables import read_corpus, stored
 
-#: Language scores below this mean that no language prevails in a text.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Language scores below this mean that no learned language prevails in a text. All else counts
+#: for "undetermined", so the cut holds for any number of languages, also for a single one.
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in which the language model recognises a language."""
-    found = language_id.predict_language(docs, language_id.fit_language_model(docs))
+    found = language_id.predict_language(docs, language_id.fit_language_model(docs, know_others=True))
     recognised = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(recognised).select(*docs.columns)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trailmap.llm import language_id, licenses, merkle, mixing, ngram_scores, packing, simhash, toxicity, url_filter
 from trailmap.llm.tables import stored
 
@@ -135,6 +136,19 @@ def test_language_network_learns_held_out_texts(spark):
     assert language_id.fit_language_model(table.where("doc_id < 0")) is None
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"]])
+def test_texts_without_a_learned_language_go(spark, learned):
+    """Languages of made-up syllables; ``cc`` is never labelled, and ``zz`` is random letters."""
+    draw = random.Random(4)
+    syllables = {"aa": ["tak", "mor", "lin", "esa"], "bb": ["scho", "wux", "fee", "irg"], "cc": ["pyv", "oud", "qib", "jaz"]}
+    texts = [(k, " ".join("".join(draw.choices(syllables[k], k=2)) for _ in range(60))) for k in [*learned, "cc"] * 40]
+    texts += [("zz", "".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=400))) for _ in range(40)]
+    rows = [(i, text, k if k in learned else None, k) for i, (k, text) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, kind string")
+    kept = corpus_pipeline.drop_without_language(spark, table, "").groupBy("kind").count().collect()
+    assert {r["kind"]: r["count"] for r in kept} == dict.fromkeys(learned, 40)
+
+
 def test_toxicity_learns_marked_words(spark):
     """The insult below is invented; every third text holds it."""
     draw = random.Random(2)

@@ -150,11 +150,23 @@ def document_probabilities(net: ByteNetwork, texts: pa.Array) -> np.ndarray:
     return (total / np.maximum(sizes, 1)).T
 
 
-def fit_language_model(labelled: DataFrame, sample: int = 6000, window: int = 64) -> ByteNetwork | None:
+def unlike_language(windows: list[bytes], seed: int = 1) -> list[bytes]:
+    """The windows with their bytes shuffled, and a third as many of random letters."""
+    random = np.random.default_rng(seed)
+    shuffled = [random.permutation(np.frombuffer(w, np.uint8)).tobytes() for w in windows]
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz     ", np.uint8)
+    return shuffled + [random.choice(letters, len(w)).tobytes() for w in windows[::3]]
+
+
+def fit_language_model(
+    labelled: DataFrame, sample: int = 6000, window: int = 64, know_others: bool = False
+) -> ByteNetwork | None:
     """Train on one window from each of at most ``sample`` rows of ``doc_id, text, lang``.
 
     Rows without language or text are left out. The sample is the rows whose hashed ids
     come first, so it does not depend on how the table is stored. None without such rows.
+    With ``know_others`` the network also learns ``und``, from text that is no language, and
+    gives it to most texts in languages that it has not learned.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(1))) + 1
     rows = labelled.where("lang is not null and text > ''").select(
@@ -163,7 +175,9 @@ def fit_language_model(labelled: DataFrame, sample: int = 6000, window: int = 64
     rows = stored(hashed_sample(rows, "doc_id", sample)).orderBy("doc_id", "lang", "part").collect()
     if not rows:
         return None
-    return train([r["part"].encode()[:window] for r in rows], [r["lang"] for r in rows])
+    windows, languages = [r["part"].encode()[:window] for r in rows], [r["lang"] for r in rows]
+    others = unlike_language(windows) if know_others else []
+    return train(windows + others, languages + [UNDETERMINED] * len(others))
 
 
 def predict_language(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
