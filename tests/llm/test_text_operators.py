@@ -149,6 +149,12 @@ def test_texts_without_a_learned_language_go(spark, learned):
     assert {r["kind"]: r["count"] for r in kept} == dict.fromkeys(learned, 40)
 
 
+def test_capitals_count_alike_in_short_and_long_texts():
+    place = toxicity.FEATURES.index("capitals")
+    short, long = (toxicity.features("mIxEd words " * n, frozenset())[place] for n in (10, 100))
+    assert short == long == 0.2
+
+
 def test_toxicity_learns_marked_words(spark):
     """The insult below is invented; every third text holds it."""
     draw = random.Random(2)

@@ -78,7 +78,7 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
         near = int((np.minimum(at - you[gap], you[gap + 1] - at) <= _NEAR).sum())
     n, size = len(words), len(text)
     letters = sum(map(len, words))
-    capitals = sum(1 for c in text if c.isupper()) if shouted or size < 500 else sum(w[0].isupper() for w in words)
+    capitals = sum(map(str.isupper, text))
     return [
         float(np.log1p(n)), float(len(hits)), len(hits) / n, float(len({w for _, w in hits})), float(near),
         len(persons) / n, capitals / letters, shouted / n, text.count("!") / size,
