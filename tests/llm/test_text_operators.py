@@ -179,13 +179,22 @@ def test_language_model_scores_equal_a_plain_count(docs, spread):
     assert {r.doc_id: r.n_words for r in scored} == {i: len(w) for i, w in texts.items()}
     found = {r.doc_id: r.log_score for r in scored}
     for i, own in pairs.items():
-        score = 0.0
+        score, held = 0.0, Counter(["<s>", *texts[i]])
         for (a, b), n in own.items():
             others = all_pairs[a, b] - n
-            score += n * np.log(others / single[a] if others else 0.4 * single[b] / total)
+            first, second = (max(1, single[w] - held[w]) for w in (a, b))
+            score += n * np.log(others / first if others else 0.4 * second / total)
         assert abs(found[i] - score) < 1e-6 * max(1, abs(score))
 
 
+@pytest.mark.parametrize("most_numbered", [0, 100])
+def test_private_words_gain_nothing_from_repetition(spark, most_numbered):
+    rows = [(0, "zug " * 10_000), (1, "nib"), (2, "some other words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.mean_log_score for r in ngram_scores.score_documents(table, most_numbered=most_numbered).collect()}
+    assert abs(found[0] - found[1]) < 1e-9
+
+
 def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
     rows = [
         ("LICENSE", "Released under the MIT License"),

@@ -1,8 +1,8 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
 A word after a seen pair scores the pair's relative frequency; otherwise its own relative
-frequency, discounted. Pairs are counted over the whole corpus, less the document's own,
-so no text vouches for itself.
+frequency, discounted. Pairs and words are counted over the whole corpus, less the document's
+own, so no text vouches for itself. A word found nowhere else counts as seen once.
 
 Each document is exploded into its distinct pairs with their counts, and these meet the
 corpus counts of the pairs in one of three ways. Their sums by document are the scores.
@@ -46,6 +46,7 @@ _DOCUMENTS_AT_ONCE = 1000
 _SCORE = "doc_id long, n_words long, log_score double"
 _PACKED = (
     "bucket int, doc array<long>, key array<long>, other array<int>, times array<int>, "
+    "own_first array<int>, own_second array<int>, "
     "whole_doc array<long>, n_words array<long>, log_score array<double>"
 )
 _HASHED = np.uint64(1 << 63)
@@ -109,8 +110,8 @@ def numbered_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique((ids[:-1][kept] << 16 | ids[1:][kept]).astype(np.uint32), return_counts=True)
 
 
-def hashed_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs with a hashed word: that word, the other one, and times.
+def hashed_pairs(ids: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs with a hashed word: that word, the other one, times, and ``own`` of both places.
 
     The other word is its number, or 31 bits from 65,536 on of its hash. Times are negative
     where the hashed word comes first. Pairs of two hashed words are given both ways.
@@ -119,11 +120,12 @@ def hashed_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, second = ids[:-1][kept], ids[1:][kept]
     _, at, times = np.unique(first * _MIX + second, return_index=True, return_counts=True)
     first, second = first[at], second[at]
-    ways = [(second, first, times), (first, second, -times)]
-    ways = [[c[word >= _HASHED] for c in (word, other, n)] for word, other, n in ways]
-    word, other, times = (np.concatenate(c) for c in zip(*ways, strict=True))
+    own_first, own_second = own[:-1][kept][at], own[1:][kept][at]
+    ways = [(second, first, times, own_first, own_second), (first, second, -times, own_first, own_second)]
+    ways = [[c[way[0] >= _HASHED] for c in way] for way in ways]
+    word, other, times, own_first, own_second = (np.concatenate(c) for c in zip(*ways, strict=True))
     short = np.where(other < _HASHED, other, other % np.uint64((1 << 31) - (1 << 16)) + np.uint64(1 << 16))
-    return word, short.astype(np.int32), times
+    return word, short.astype(np.int32), times, own_first, own_second
 
 
 def frequent_pairs(docs: DataFrame, numbers: WordNumbers, more_than: float) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +174,8 @@ def score_documents(
     bucket_bits = min(_MOST_BUCKET_BITS, max(_LEAST_BUCKET_BITS, math.ceil(math.log2(total / words_in_bucket))))
 
     def score(times: np.ndarray, everywhere: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Scores from the counts of pairs and of their words; 0 where the count needed is not known."""
-        others = everywhere - times
+        """Scores from the counts of pairs and of their words elsewhere; 0 where the count needed is not known."""
+        others, first, second = everywhere - times, np.maximum(first, 1), np.maximum(second, 1)
         share = np.where(others > 0, np.maximum(others, 1) / first, discount * second / total)
         return times * np.log(np.nan_to_num(share, nan=1.0))
 
@@ -182,19 +184,24 @@ def score_documents(
             parts, sizes, scores = [], [], []
             for i, text in enumerate(batch[1]):
                 ids = word_ids(text.as_py(), numbers)
+                distinct, place, held = np.unique(ids, return_inverse=True, return_counts=True)
                 pair, times = numbered_pairs(ids)
+                own_first = held[np.searchsorted(distinct, (pair >> 16).astype(np.uint64))]
+                own_second = held[np.searchsorted(distinct, (pair & 0xFFFF).astype(np.uint64))]
                 at = np.searchsorted(frequent, pair)
                 known = np.append(frequent, 0)[at] == pair
                 known &= at < len(frequent)
                 p, rest = pair[known], pair[~known].astype(np.uint64)
-                found = score(times[known], frequent_counts[at[known]], singles[p >> 16], singles[p & 0xFFFF])
+                first, second = singles[p >> 16] - own_first[known], singles[p & 0xFFFF] - own_second[known]
+                found = score(times[known], frequent_counts[at[known]], first, second)
                 scores.append(float(found.sum()))
                 sizes.append(len(ids) - 1)
-                word, other, n = hashed_pairs(ids)
+                word, other, n, *own = hashed_pairs(ids, held[place])
                 key = np.concatenate([rest, word])
                 other = np.concatenate([np.zeros(len(rest), np.int32), other])
-                parts.append((np.full(len(key), i), key, other, np.concatenate([times[~known], n])))
-            place, key, other, times = (np.concatenate(c) for c in zip(*parts, strict=True))
+                own = [np.concatenate(c) for c in zip((own_first[~known], own_second[~known]), own, strict=True)]
+                parts.append((np.full(len(key), i), key, other, np.concatenate([times[~known], n]), *own))
+            place, key, other, times, own_first, own_second = (np.concatenate(c) for c in zip(*parts, strict=True))
             bucket = (key * _MIX >> np.uint64(32)) >> np.uint64(32 - bucket_bits)
             order = np.argsort(bucket, kind="stable")
             filled, starts = np.unique(bucket[order], return_index=True)
@@ -204,9 +211,11 @@ def score_documents(
             last = np.array([0] * len(buckets) + [len(sizes)], np.int32)
             lists = [(ends, batch[0].take(pa.array(place[order]))), (ends, pa.array(key[order].view(np.int64)))]
             lists += [(ends, pa.array(other[order])), (ends, pa.array(times[order].astype(np.int32)))]
+            lists += [(ends, pa.array(own[order].astype(np.int32))) for own in (own_first, own_second)]
             lists += [(last, batch[0]), (last, pa.array(sizes, pa.int64())), (last, pa.array(scores, pa.float64()))]
             columns = [pa.ListArray.from_arrays(pa.array(offsets), values) for offsets, values in lists]
-            names = ["bucket", "doc", "key", "other", "times", "whole_doc", "n_words", "log_score"]
+            names = ["bucket", "doc", "key", "other", "times", "own_first", "own_second"]
+            names += ["whole_doc", "n_words", "log_score"]
             yield pa.record_batch([pa.array(buckets), *columns], names)
 
     def count_and_score(table: pa.Table) -> pa.Table:
@@ -221,7 +230,8 @@ def score_documents(
         hashed, pair = key >= _HASHED, (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.where(hashed, np.where(leads, own, neighbour), singles[pair >> 16])
         second = np.where(hashed, np.where(leads, neighbour, own), singles[pair & 0xFFFF])
-        scores = score(times, everywhere, first, second)
+        own_first, own_second = flat["own_first"].to_numpy(), flat["own_second"].to_numpy()
+        scores = score(times, everywhere, first - own_first, second - own_second)
         found = flat["doc"].dictionary_encode(null_encoding="encode")
         sums = np.bincount(found.indices.to_numpy(), scores, len(found.dictionary)).astype(float)
         columns = [
