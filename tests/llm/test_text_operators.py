@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trailmap.llm import language_id, licenses, merkle, mixing, ngram_scores, packing, simhash, toxicity, url_filter
@@ -28,12 +29,9 @@ def docs(spark):
 
 
 def test_packing_places_every_token_once(docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed = packing.pack_pieces(stored(packing.tokenized_pieces(docs, path, 256)), 256).collect()
-    encoding = packing.byte_pair_encoding(path)
-    from tokenizers import Tokenizer
-
-    reference = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    reference = Tokenizer.from_file(path)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces, sequences = {}, {}
     for r in packed:
@@ -42,7 +40,7 @@ def test_packing_places_every_token_once(docs):
     for doc_id, text in texts.items():
         ids = b"".join(bytes(pieces[doc_id][i].tokens) for i in range(len(pieces[doc_id])))
         assert np.frombuffer(ids, "<u4")[:-1].tolist() == reference.encode(text, add_special_tokens=False).ids
-        assert encoding.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == text
+        assert reference.decode(np.frombuffer(ids, "<u4")[:-1].tolist(), skip_special_tokens=False) == text
     for places in sequences.values():
         end = 0
         for offset, length in sorted(places):
@@ -52,6 +50,22 @@ def test_packing_places_every_token_once(docs):
     assert len(sequences) <= 1.05 * sum(r.length for r in packed) / 256 + 1
 
 
+def test_packing_takes_long_white_space_and_special_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + " b", "one <|endoftext|> two<|endoftext|>", " \n x"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reference = Tokenizer.from_file(path)
+    for row in packing.tokenized_pieces(table, path, 1 << 30).collect():
+        ids = np.frombuffer(bytes(row.tokens), "<u4").tolist()
+        assert ids == [*reference.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+
+
+def test_sources_without_words_get_nothing(spark):
+    rows = [(1, "two words", "a"), (2, "", "b"), (3, None, "b"), (4, " ", None)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.taken for r in found} == {1: 2, 2: 0, 3: 0, 4: 0}
+
+
 def test_mixing_meets_every_target_exactly(docs):
     rows = mixing.mix_sources(docs).collect()
     taken, size, target = {}, {}, {}
@@ -236,7 +250,7 @@ def test_reserved_files_inherit_no_license(spark):
 
 def test_empty_tables_give_empty_results(docs):
     none = stored(docs.where("doc_id < 0"))
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packing.pack_pieces(stored(packing.tokenized_pieces(none, path))).count() == 0
     assert mixing.mix_sources(none).count() == simhash.near_duplicates(none).count() == 0
     assert ngram_scores.score_documents(none).count() == 0

@@ -7,6 +7,13 @@ import numpy as np
 from trailmap.llm.vector_groups import near_duplicate_vectors
 
 
+def test_tables_without_usable_vectors_have_no_links(spark):
+    schema = "vec_id long, embedding array<float>, label int"
+    assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+    found = near_duplicate_vectors(spark.createDataFrame([(1, None, 1), (2, [0.0, 0.0], 1)], schema)).collect()
+    assert sorted((r.vec_id, r.n_links, r.kept) for r in found) == [(1, 0, True), (2, 0, True)]
+
+
 def test_links_and_groups_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centres = random.normal(size=(60, 16))

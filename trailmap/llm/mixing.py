@@ -81,7 +81,7 @@ def mix_sources(
     )
     inside = Window.partitionBy("_name", "_range").orderBy("_key", "doc_id", "size").rowsBetween(*EARLIER)
     budget = F.round("target").cast("long")
-    epochs = F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(budget, "source_size")), F.lit(0))
     rest = budget - epochs * F.col("source_size") - F.col("_start") - F.col("_inside")
     return (
         keyed.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))

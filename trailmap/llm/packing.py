@@ -15,7 +15,6 @@ many tasks as the others.
 
 from __future__ import annotations
 
-import base64
 import bisect
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,18 +22,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmap.llm.ordering import EARLIER
 from trailmap.llm.tables import stored
+from trailmap.llm.tokens import ByteTokenizer, Stretches, take_lists
 
 END_OF_DOCUMENT = 0
 
-#: How the byte-level vocabulary splits texts before pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _RANGE_BITS = 12
 _ROWS = 256
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
@@ -42,17 +38,15 @@ _PLACE = "sequence_id long, offset long"
 
 
 @lru_cache(maxsize=1)
-def byte_pair_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level encoding whose ranks ``path`` lists; it has no special tokens."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _stretches(path: str) -> Stretches:
+    return Stretches(ByteTokenizer(path, plain=False).encode)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``.
 
-    ``tokenizer`` is a file of byte-pair ranks (tiktoken) that every task can read. A document is its ids and
+    ``tokenizer`` is a byte-level vocabulary file that every task can read; its special
+    tokens keep their ids where a text holds them. A document is its ids and
     a closing id 0; null and empty texts are that id alone. A document of more than
     ``capacity`` ids is cut into pieces of that length, of which the first may be shorter.
     ``tokens`` holds ids as little-endian unsigned 32-bit numbers. Repeated rows repeat
@@ -60,12 +54,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> D
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(tokenizer)
+        stretches = _stretches(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 batch, rows = whole.slice(at, _ROWS), []
-                for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                numbers, counts, _ = stretches.number(text or "" for text in batch[1].to_pylist())
+                every, lengths = take_lists(stretches.offsets[0], stretches.ids[0], numbers)
+                sizes = np.bincount(np.repeat(np.arange(len(counts)), counts), lengths, len(counts)).astype(np.int64)
+                for doc_id, own in zip(batch[0].to_pylist(), np.split(every, np.cumsum(sizes)[:-1]), strict=True):
+                    ids = np.append(own, END_OF_DOCUMENT).astype("<u4")
                     total = len(ids)
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):

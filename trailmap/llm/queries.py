@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmap.llm import language_id, mixing, ngram_scores, packing, simhash, toxicity, url_filter, vector_groups
+from trailmap.llm import (
+    alignment,
+    importance,
+    language_id,
+    mixing,
+    ngram_scores,
+    packing,
+    personal_data,
+    simhash,
+    toxicity,
+    url_filter,
+    vector_groups,
+)
 from trailmap.llm.tables import read_corpus, stored
 
 #: Host and path rules for the crawl; anything else is judged by the learned models.
@@ -22,7 +34,7 @@ URL_RULES = (
 
 def byte_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +92,34 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is for a word-pair model of the whole corpus."""
     return ngram_scores.score_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with a digest of the kinds with a fixed pattern."""
+    found = personal_data.find_personal_data(read_corpus(spark, data_dir, "documents"))
+    fixed = personal_data.KINDS[:4]
+
+    def printed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*fixed))
+    digest = F.sha2(printed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, fixed), digest, printed(F.col("spans")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return importance.resample(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the word-piece vocabulary line up in every document."""
+    files = byte_tokenizer(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read_corpus(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = alignment.link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return rated.select("doc_id", *columns)

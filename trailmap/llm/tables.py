@@ -7,7 +7,11 @@ Spark the true size of a table when it picks a join.
 
 from __future__ import annotations
 
+import io
 import uuid
+from functools import lru_cache
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +19,31 @@ from pyspark.sql import functions as F
 from trailmap.session import checkpoint_dir
 
 
+@lru_cache(maxsize=1)
+def _shipped(application: str) -> str:
+    """Send the library to the Python workers of a running application, as an archive in the checkpoint folder."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
+    with ZipFile(archive, "w") as file:
+        for module in sorted(package.rglob("*.py")):
+            file.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{checkpoint_dir(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(archive.getvalue()))
+    out.close()
+    spark.sparkContext.addPyFile(path)
+    return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make sure that Python workers can import this library, which they need for most operators."""
+    _shipped(spark.sparkContext.applicationId)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -43,7 +43,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def reference_points(entries: DataFrame, count: int) -> np.ndarray:
     """Unit vectors of at most ``count`` entries, those whose hashed ids come first."""
     rows = stored(hashed_sample(entries.select("id", "embedding"), "id", count)).orderBy("id").collect()
-    width = max((len(r["embedding"]) for r in rows), default=0)
+    if not rows:
+        return np.zeros((0, 0), np.float32)
+    width = max(len(r["embedding"]) for r in rows)
     points = np.array([r["embedding"] for r in rows if len(r["embedding"]) == width], float).reshape(-1, width)
     return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
 
