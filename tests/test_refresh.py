@@ -74,50 +74,6 @@ def test_stream_equals_rebuild_and_survives_restart(spark, sf001, scratch):
     assert again == first
 
 
-def test_streamed_member_log_nets_to_the_batch_log(spark, sf001, scratch):
-    from trailmap import jobs
-    from trailmap.plans.maintenance import BOTH, apply_feed
-    from trailmap.plans.refresh import net_member_changes
-    from trailmap.plans.store import LayerStore
-
-    feed = _feed(spark, sf001)
-    lo, hi = feed.agg(F.min("batch"), F.max("batch")).first()
-    store = LayerStore(spark, os.path.join(scratch, "log"))
-    cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi]
-    start = None
-    for cut in cuts:
-        apply_feed(spark, sf001, store, feed_between(feed, start, cut), BOTH)
-        start = cut + 1
-    netted = spark_rows(net_member_changes(store.member_log()))
-    assert netted == spark_rows(jobs.route_member_changes(spark, sf001))
-
-
-def test_folder_feed_publishes_one_version_per_file(spark, sf001, scratch):
-    import glob
-    import shutil
-
-    from trailmap.plans.store import LayerStore
-    from trailmap.plans.state import read_edited_state
-
-    data_dir = os.path.join(scratch, "extract")
-    os.makedirs(os.path.join(data_dir, "element_changes.parquet"))
-    for t in ("nodes", "ways", "relations", "roads", "tile_requests"):
-        os.symlink(os.path.join(sf001, f"{t}.parquet"), os.path.join(data_dir, f"{t}.parquet"))
-    feed = _feed(spark, sf001)
-    lo, hi = feed.agg(F.min("batch"), F.max("batch")).first()
-    bounds = [lo, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi]
-    for i in range(3):
-        part = feed_between(feed, bounds[i] + (1 if i else 0), bounds[i + 1])
-        out = os.path.join(scratch, f"part{i}")
-        part.coalesce(1).write.parquet(out)
-        shutil.copy(glob.glob(os.path.join(out, "*.parquet"))[0],
-                    os.path.join(data_dir, "element_changes.parquet", f"part-{i}.parquet"))
-    store_root = os.path.join(scratch, "layers")
-    got = spark_rows(maintain_layers_stream(spark, data_dir, store_root))
-    assert len(LayerStore(spark, store_root).labels()) == 4
-    assert got == spark_rows(RouteBuild(read_edited_state(spark, sf001, feed)).pyramid)
-
-
 def test_files_that_share_batches_lose_no_edit(spark, sf001, scratch):
     import glob
     import shutil

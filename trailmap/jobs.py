@@ -8,6 +8,8 @@ the most requested tile for a box query) or the documented layer settings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ from trailmap.plans import facilities as fac
 from trailmap.plans import layers as lay
 from trailmap.plans import refresh as rf
 from trailmap.plans import route_lines as rl
+from trailmap.plans import route_checks
 from trailmap.plans import routes as rt
 from trailmap.plans.builds import FacilityBuild, RouteBuild
-from trailmap.plans.maintenance import FACILITIES, ROUTES, apply_feed, publish_base
-from trailmap.plans.store import BASE_LABEL, LayerStore
+from trailmap.plans.effects import FeedEffects
+from trailmap.plans.maintenance import FACILITIES, ROUTES, apply_feed, layer_store, publish_base
+from trailmap.plans.store import BASE_LABEL
 from trailmap.plans.state import (
     ElementState,
     compacted_changes as compact_feed,
     feed_between,
     read_base_state,
     read_edited_state,
+    read_joint_state,
     state_elements,
 )
 from trailmap.session import scratch_path
@@ -61,6 +66,10 @@ def _edited(spark: SparkSession, data_dir: str, first=None, last=None) -> tuple[
     return base, read_edited_state(spark, data_dir, feed), feed
 
 
+def _effects(spark: SparkSession, data_dir: str) -> FeedEffects:
+    return FeedEffects(_base(spark, data_dir), _feed(spark, data_dir))
+
+
 def _route_build(spark: SparkSession, data_dir: str) -> RouteBuild:
     return RouteBuild(_base(spark, data_dir))
 
@@ -69,15 +78,14 @@ def _facility_build(spark: SparkSession, data_dir: str) -> FacilityBuild:
     return FacilityBuild(_base(spark, data_dir), read_table(spark, data_dir, "roads"))
 
 
-def _store(spark: SparkSession, out_dir: str | None, label: str) -> LayerStore:
-    """The layer store in ``out_dir``, or a fresh one under the checkpoint folder."""
-    return LayerStore(spark, out_dir or scratch_path(spark, label))
-
-
-def _written(spark: SparkSession, out_dir: str | None, label: str, tables: dict[str, DataFrame], result: str) -> DataFrame:
-    """Publish ``tables`` as one version and read ``result`` back from it."""
-    store = _store(spark, out_dir, label)
-    store.publish(BASE_LABEL, tables)
+def _written(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, build: Callable[[], dict[str, DataFrame]], result: str
+) -> DataFrame:
+    """Publish the tables of ``build``, unless they are there already for these input files; returns one of them."""
+    store = layer_store(spark, data_dir, name, out_dir)
+    published = store.last_label() is not None and store.manifest(BASE_LABEL).get("input")
+    if published != store.input:
+        store.publish(BASE_LABEL, build())
     return store.read(BASE_LABEL, result)
 
 
@@ -132,8 +140,12 @@ def way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current ways that cannot get a line, written to a quarantine table."""
-    broken = elements.broken_ways(current_ways(spark, data_dir), current_nodes(spark, data_dir))
-    return _written(spark, out_dir, "quarantine", {"quarantine": broken}, "quarantine")
+
+
+    def build() -> dict[str, DataFrame]:
+        return {"quarantine": elements.broken_ways(current_ways(spark, data_dir), current_nodes(spark, data_dir))}
+
+    return _written(spark, data_dir, out_dir, "quarantine", build, "quarantine")
 
 
 # ---------------------------------------------------------------- routes
@@ -149,8 +161,9 @@ def network_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route members with their way lines, written to the route members table."""
-    members = _route_build(spark, data_dir).members
-    return _written(spark, out_dir, "route-members", {"members": members}, "members")
+    return _written(
+        spark, data_dir, out_dir, "route-members", lambda: {"members": _route_build(spark, data_dir).members}, "members"
+    )
 
 
 def orphan_route_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +192,21 @@ def route_relation_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.route_relation_lengths(b.state.relations, b.members)
 
 
+def _joint_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route members of the street network and the trail extract taken together."""
+    return RouteBuild(read_joint_state(spark, data_dir)).members
+
+
+def route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected parts of every route relation, to show which routes are broken."""
+    return route_checks.route_parts(_joint_members(spark, data_dir))
+
+
+def route_gaps(spark: SparkSession, data_dir: str, metres: float = 5.0) -> DataFrame:
+    """Ways of one route whose ends lie a few metres apart but are not joined."""
+    return route_checks.route_gaps(_joint_members(spark, data_dir), metres)
+
+
 def merged_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _route_build(spark, data_dir).lines
 
@@ -210,10 +238,10 @@ def route_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_route_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full route build, stored: members, way routes, merged lines with way-to-line
-    ids, and the zoom pyramid. A rerun replaces the stored version as a whole."""
-    store = _store(spark, out_dir, "route-layer")
-    label = publish_base(spark, data_dir, store, (ROUTES,), rebuild=True)
-    return store.read(label, "pyramid")
+    ids, and the zoom pyramid. A rerun on the same input keeps the stored version; other
+    input replaces it as a whole."""
+    store = layer_store(spark, data_dir, "route-layer", out_dir)
+    return store.read(publish_base(spark, data_dir, store, (ROUTES,)), "pyramid")
 
 
 def pyramid_zoom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +297,13 @@ def cyclable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_highways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cyclable ways with lines, written to the highways table; ways without a line go
     to the quarantine table beside it."""
-    b = _facility_build(spark, data_dir)
-    return _written(spark, out_dir, "highways", {"highways": b.highways, "quarantine": b.quarantine}, "highways")
+
+
+    def build() -> dict[str, DataFrame]:
+        b = _facility_build(spark, data_dir)
+        return {"highways": b.highways, "quarantine": b.quarantine}
+
+    return _written(spark, data_dir, out_dir, "highways", build, "highways")
 
 
 def _highways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,10 +364,9 @@ def facility_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_facility_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full facility build, stored: highways, quarantine and facility features. A
-    rerun replaces the stored version as a whole."""
-    store = _store(spark, out_dir, "facility-layer")
-    label = publish_base(spark, data_dir, store, (FACILITIES,), rebuild=True)
-    return store.read(label, "features")
+    rerun on the same input keeps the stored version; other input replaces it as a whole."""
+    store = layer_store(spark, data_dir, "facility-layer", out_dir)
+    return store.read(publish_base(spark, data_dir, store, (FACILITIES,)), "features")
 
 
 def facility_layer_box(
@@ -392,33 +424,25 @@ def snapshot_at_batch(spark: SparkSession, data_dir: str, b: int | None = None)
 
 
 def route_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    state0, state1, _ = _edited(spark, data_dir)
-    return rf.route_member_changes(RouteBuild(state0).members, RouteBuild(state1).members)
+    return _effects(spark, data_dir).member_changes()
 
 
 def noop_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    state0, state1, feed = _edited(spark, data_dir)
-    return rf.noop_route_changes(RouteBuild(state0).members, RouteBuild(state1).members, state0, state1, feed)
+    return _effects(spark, data_dir).unchanged_members()
 
 
 def highway_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    state0, state1, _ = _edited(spark, data_dir)
-    roads = read_table(spark, data_dir, "roads")
-    return rf.highway_change_log(FacilityBuild(state0, roads).highways, FacilityBuild(state1, roads).highways)
+    return _effects(spark, data_dir).highway_changes()
 
 
 def impacted_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    state0, state1, _ = _edited(spark, data_dir)
-    b0 = RouteBuild(state0)
-    changes = rf.route_member_changes(b0.members, RouteBuild(state1).members)
-    return rf.impacted_route_lines(b0.lines, changes)
+    return rf.impacted_route_lines(_route_build(spark, data_dir).lines, route_member_changes(spark, data_dir))
 
 
 def _impacted_lines(spark: SparkSession, data_dir: str) -> tuple[RouteBuild, DataFrame]:
     """The base build and those of its lines that the edits change."""
-    state0, state1, _ = _edited(spark, data_dir)
-    b0 = RouteBuild(state0)
-    changes = rf.route_member_changes(b0.members, RouteBuild(state1).members)
+    b0 = _route_build(spark, data_dir)
+    changes = route_member_changes(spark, data_dir)
     return b0, b0.lines.join(rf.impacted_route_lines(b0.lines, changes), "id", "left_semi")
 
 
@@ -454,8 +478,8 @@ def _refreshed(
 ) -> DataFrame:
     """Build ``layer`` from the base state into a store, carry the feed's batches into
     it, and read ``result`` from the last published version."""
-    store = _store(spark, out_dir, f"{layer}-refresh")
-    publish_base(spark, data_dir, store, (layer,))
+    name = "-".join(["refreshed", layer, *(str(b) for b in (first_batch, last_batch) if b is not None)])
+    store = layer_store(spark, data_dir, name, out_dir)
     feed = feed_between(_feed(spark, data_dir), first_batch, last_batch)
     apply_feed(spark, data_dir, store, feed, (layer,))
     return store.read(store.last_label(), result)

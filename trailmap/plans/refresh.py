@@ -303,32 +303,3 @@ def expired_tiles(pyramid_delta_removed: DataFrame, pyramid_delta_added: DataFra
     new = route_tile_features(pyramid_delta_added, zooms).select(*cols).withColumn("_w", F.lit(1))
     net = old.unionByName(new).groupBy(*cols).agg(F.sum("_w").alias("_net"))
     return net.filter(F.col("_net") != 0).select("zoom", "tile_x", "tile_y").distinct()
-
-
-MEMBER_KEY = ["relation_id", "osm_id", "role"]
-MEMBER_IMAGE = ["geometry", "route", "network", "name", "ref"]
-
-
-def net_member_changes(log: DataFrame) -> DataFrame:
-    """Net change log of way members from a log of several refreshes.
-
-    ``log`` holds the member change rows of each refresh with its ``label`` (batch).
-    Per member key the first entry, if it removes a row, gives the old image, and the
-    last entry, if it adds a row, gives the new image; a key whose old and new images
-    are equal changed and changed back, and is dropped. Labels order the entries, and
-    within one label the removal comes before the addition.
-    """
-    order = F.struct(F.col("label"), (~F.col("is_old")).alias("_adds"))
-    image = F.struct(F.col("is_old"), *[F.col(c) for c in MEMBER_IMAGE])
-    per_key = log.groupBy(*MEMBER_KEY).agg(
-        F.min_by(image, order).alias("_first"), F.max_by(image, order).alias("_last")
-    )
-    old = F.when(F.col("_first.is_old"), F.col("_first"))
-    new = F.when(~F.col("_last.is_old"), F.col("_last"))
-    both = per_key.select(*MEMBER_KEY, old.alias("_old"), new.alias("_new"))
-    same = F.col("_old").dropFields("is_old").eqNullSafe(F.col("_new").dropFields("is_old"))
-    changed = both.filter(~same)
-    rows = F.filter(
-        F.array(F.col("_old"), F.col("_new")), lambda e: e.isNotNull()
-    )
-    return changed.select(*MEMBER_KEY, F.inline(rows)).select(*MEMBER_CHANGE_COLUMNS)

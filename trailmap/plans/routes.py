@@ -70,7 +70,8 @@ def network_levels(relations_current: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_members(relations_current: DataFrame) -> DataFrame:
+def distinct_members(relations_current: DataFrame) -> DataFrame:
+    """Distinct members of every route relation, with the relation's attributes."""
     rels = _route_relation_rows(relations_current)
     return (
         rels.select("relation_id", "route", "network", "name", "ref", F.inline("members"))
@@ -110,7 +111,7 @@ def route_members(
     relations_current: DataFrame, ways_current: DataFrame, nodes_current: DataFrame
 ) -> DataFrame:
     """One row per distinct member of a route relation, with the way's line if any."""
-    members = _distinct_members(relations_current)
+    members = distinct_members(relations_current)
     lines = member_way_lines(relations_current, ways_current, nodes_current).filter(
         F.col("reason").isNull()
     )

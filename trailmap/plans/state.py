@@ -63,6 +63,21 @@ def read_base_state(spark: SparkSession, data_dir: str) -> ElementState:
     )
 
 
+def read_joint_state(spark: SparkSession, data_dir: str) -> ElementState:
+    """Current versions of the base extract and the trail extract taken together.
+
+    For an id in both, the higher version holds, and the base extract's on a tie.
+    """
+
+    def joint(name: str, key: str) -> DataFrame:
+        both = [read_table(spark, data_dir, t).withColumn("_extract", F.lit(i)) for i, t in enumerate((name, f"trail_{name}"))]
+        order = Window.partitionBy(key).orderBy(F.col("version").desc(), "_extract")
+        rows = both[0].unionByName(both[1]).withColumn("_rank", F.row_number().over(order))
+        return rows.where("_rank = 1").drop("_rank", "_extract")
+
+    return ElementState(joint("nodes", "node_id"), joint("ways", "way_id"), joint("relations", "relation_id"))
+
+
 def _feed_rows(feed: DataFrame, element_type: str) -> DataFrame:
     """Feed rows of one element type in that type's table schema, plus the action."""
     key, schema = ELEMENT_TYPES[element_type]

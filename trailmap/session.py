@@ -69,6 +69,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables that outlive a session: the one ``spark.checkpoint.dir`` names.
+
+    Checkpoints of a session lie in a folder of their own inside it.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (named or checkpoint_dir(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint folder for job outputs."""
     base = checkpoint_dir(spark)

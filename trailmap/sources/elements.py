@@ -48,7 +48,7 @@ def projected_nodes(nodes_current: DataFrame) -> DataFrame:
     )
 
 
-def _node_refs(ways_current: DataFrame) -> DataFrame:
+def node_refs(ways_current: DataFrame) -> DataFrame:
     """One row per position of ``node_ids``; ``keep`` is false on back-to-back repeats.
 
     Ways with an empty node list keep one row with NULL position so they can still be
@@ -76,14 +76,23 @@ def assemble_ways(ways_current: DataFrame, nodes_current: DataFrame) -> DataFram
     vertices after collapsing back-to-back repeats). ``n_missing`` counts positions of
     ``node_ids`` whose node is absent.
     """
-    nodes = nodes_current.select(
+    return lines_from_refs(node_refs(ways_current).join(located_nodes(nodes_current), "node_id", "left"))
+
+
+def located_nodes(nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nodes with their projected position, null without coordinates, and the columns to ``keep``."""
+    located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    return nodes.select(
         "node_id",
         F.lit(True).alias("_known"),
-        F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), mercator_x("lon")).alias("x"),
-        F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), mercator_y("lat")).alias("y"),
+        F.when(located, mercator_x("lon")).alias("x"),
+        F.when(located, mercator_y("lat")).alias("y"),
+        *keep,
     )
-    refs = _node_refs(ways_current)
-    joined = refs.join(nodes, "node_id", "left")
+
+
+def lines_from_refs(joined: DataFrame) -> DataFrame:
+    """Line and health of each ``way_id`` from its ``node_refs``, joined to ``located_nodes``."""
     kept_point = F.when(
         F.col("keep") & F.col("x").isNotNull(),
         F.struct(F.col("pos"), F.col("x"), F.col("y")),

@@ -96,6 +96,9 @@ TABLES = {
     "roads": ROADS,
     "element_changes": ELEMENT_CHANGES,
     "tile_requests": TILE_REQUESTS,
+    "trail_nodes": NODES,
+    "trail_ways": WAYS,
+    "trail_relations": RELATIONS,
 }
 
 # The six route attributes that identify a merge group, bicycle first.
