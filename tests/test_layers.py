@@ -149,3 +149,28 @@ def test_hot_boxes_split_without_changing_result(spark, sf01, monkeypatch):
     monkeypatch.setattr(layers, "REQUESTS_PER_SPLIT", 3)
     split = sorted(map(repr, layers.viewport_route_features(requests, pyramid).collect()))
     assert whole == split
+
+
+def test_boxes_of_any_size_match_plain_loops(spark):
+    draw = random.Random(12)
+    features = [("one", draw.uniform(-2e7, 2e7), draw.uniform(-2e7, 5e7), 10 ** draw.uniform(0, 7.4)) for _ in range(150)]
+    features += [("two", -ORIGIN_M + WORLD_WIDTH_M / 2**9 * draw.randint(1, 9), 0.0, 10.0) for _ in range(20)]
+    line = [
+        (i, level, [(x, y), (x + size, y + size / 3)]) for i, (level, x, y, size) in enumerate(features)
+    ]
+    boxes = [("one", x - s, y - s, x + s / 2, y) for _, x, y, s in features[::3]]
+    boxes += [(level, -2.1e7, -2.1e7, 2.1e7, 2.1e7) for level in ("one", "two")] + [("one", -1e300, -1e300, 1e300, 1e300)]
+    boxes += [("two", -2e7, -5.0, line[-1][2][0][0], 0.0)]
+    found = layers.boxes_join_features(
+        spark.createDataFrame(boxes, "level string, bxmin double, bymin double, bxmax double, bymax double"),
+        layers.with_envelope(
+            spark.createDataFrame(line, "id long, level string, geometry array<struct<x: double, y: double>>")
+        ),
+        F.lit(layers.MAX_GRID_ZOOM),
+    )
+    expected = [
+        (i, *box) for i, level, ((x0, y0), (x1, y1)) in line for box in boxes
+        if level == box[0] and x0 <= box[3] and x1 >= box[1] and y0 <= box[4] and y1 >= box[2]
+    ]
+    assert sorted((r.id, r.level, r.bxmin, r.bymin, r.bxmax, r.bymax) for r in found.collect()) == sorted(expected)
+    assert len(expected) > 300

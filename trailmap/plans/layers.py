@@ -3,8 +3,8 @@
 A box query is a filter on the stored layer's envelope columns, which reach the
 Parquet scan as pushed filters. Answering many boxes at once is a spatial join; Spark
 would plan a pure range join as a nested loop, so boxes and features meet on grid
-cells instead: both sides are exploded to the cells they cover, equi-joined on
-(level, cell), tested exactly, and each pair is kept only in the one cell that holds
+cells instead: features are exploded to the cells they cover, boxes to those of them that
+they overlap; both are equi-joined on (level, cell), tested exactly, and each pair is kept only in the one cell that holds
 the upper-left corner of the two boxes' overlap, which makes the result free of
 duplicates without a distinct.
 
@@ -39,6 +39,10 @@ ROUTE_BUFFER_PX = 4.0
 FACILITY_BUFFER_PX = 16.0
 # Finest grid zoom of the many-box join.
 MAX_GRID_ZOOM = 13
+# Up to this grid zoom, the occupied cells of a level are few enough for every task.
+COARSE_GRID_ZOOM = 6
+# The projection puts the last latitude before the pole about six world widths away.
+MOST_WORLDS = 8.0
 
 
 def with_envelope(features: DataFrame) -> DataFrame:
@@ -113,10 +117,10 @@ def _valid_requests(requests: DataFrame, layer: str) -> DataFrame:
 def _cells(level: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """Grid cells (tiles of zoom ``level``) that a box covers, as an array of structs."""
     w = tile_width_col(level)
-    cx0 = F.floor((xmin + F.lit(ORIGIN_M)) / w)
-    cx1 = F.floor((xmax + F.lit(ORIGIN_M)) / w)
-    cy0 = F.floor((F.lit(ORIGIN_M) - ymax) / w)
-    cy1 = F.floor((F.lit(ORIGIN_M) - ymin) / w)
+    # No projected point is more than MOST_WORLDS world widths away, however large the box.
+    most = F.lit(MOST_WORLDS) * F.pow(F.lit(2.0), level)
+    x0, x1, y0, y1 = xmin + F.lit(ORIGIN_M), xmax + F.lit(ORIGIN_M), F.lit(ORIGIN_M) - ymax, F.lit(ORIGIN_M) - ymin
+    cx0, cx1, cy0, cy1 = (F.floor(F.greatest(-most, F.least(most, c / w))) for c in (x0, x1, y0, y1))
     return F.flatten(
         F.transform(
             F.sequence(cx0, cx1),
@@ -141,16 +145,44 @@ def _fit_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column
     return F.greatest(F.lit(0), F.least(fit, F.lit(MAX_GRID_ZOOM)))
 
 
+def _occupied_visits(boxes: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Each box with every occupied cell (``level``, ``cell``) that it overlaps."""
+    above = F.expr("struct(_a as g, shiftright(cell.cx, cell.g - _a) as cx, shiftright(cell.cy, cell.g - _a) as cy)")
+    listed = occupied.select("level", "cell", F.explode(F.sequence(F.lit(0), F.col("cell.g"))).alias("_a"))
+    listed = listed.select("level", "cell", above.alias("_above"), (F.col("_a") == F.col("cell.g")).alias("_own"))
+    corners = [F.col(c) for c in ("bxmin", "bymin", "bxmax", "bymax")]
+    probes = boxes.withColumn("_fit", _fit_level(*corners)).select("*", F.explode(F.sequence(F.lit(0), F.col("_fit"))).alias("_b"))
+    probes = probes.select("*", F.explode(_cells(F.col("_b"), *corners)).alias("_above"))
+    # Only the cells of the box's own size lead to finer ones.
+    finer = F.when(F.col("_b") == F.col("_fit"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    probes = probes.withColumn("_own", F.explode(finer)).drop("_b", "_fit")
+    # Cells of the coarsest zooms are at most a few thousand for each level, so every task knows which are occupied
+    # and boxes leave the empty ones, in which they would all meet, before they move.
+    coarse = listed.where("_own").where(F.col("cell.g") <= COARSE_GRID_ZOOM).select("level", "_above").distinct()
+    coarse = F.broadcast(coarse.withColumn("_filled", F.lit(True)))
+    probes = probes.join(coarse, ["level", "_above"], "left").where(
+        ~F.col("_own") | (F.col("_above.g") > COARSE_GRID_ZOOM) | F.col("_filled")
+    )
+    found = probes.drop("_filled").join(listed, ["level", "_above", "_own"])
+    w = tile_width_col(F.col("cell.g"))
+    inside = (
+        F.col("cell.cx").between(F.floor((corners[0] + F.lit(ORIGIN_M)) / w), F.floor((corners[2] + F.lit(ORIGIN_M)) / w))
+        & F.col("cell.cy").between(F.floor((F.lit(ORIGIN_M) - corners[3]) / w), F.floor((F.lit(ORIGIN_M) - corners[1]) / w))
+    )
+    return found.where(inside).drop("_above", "_own")
+
+
 def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column) -> DataFrame:
     """Pairs of (box, feature) whose boxes overlap or touch, each pair once.
 
     ``boxes`` has ``level, bxmin, bymin, bxmax, bymax``; ``features`` has ``level``
-    and envelope columns. A multi-level grid bounds the fan-out on both sides: each
-    feature goes to the cells of the one grid zoom whose cells are at least its size
-    (at most ``max_level``), so it touches at most 2 x 2 cells; each box goes to its
-    cells at every grid zoom up to that bound, where it is small against the cells.
-    A pair is kept only in the cell, at the feature's grid zoom, that holds the
-    upper-left corner of the two boxes' overlap.
+    and envelope columns. Each feature goes to the cells of the one grid zoom whose cells
+    are at least its size (at most ``max_level``), so it touches at most 2 x 2 cells. Boxes
+    visit only cells that hold features: the occupied cells are listed under all cells
+    above them, and a box looks up the at most 2 x 2 cells of its own size, which lead to
+    all finer ones, and those above it. A box may therefore be as large as the world.
+    A pair is kept only in the cell that holds the upper-left corner of the two boxes'
+    overlap.
     """
     feats = features.withColumn(
         "_g",
@@ -165,14 +197,7 @@ def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column
             _cells(F.col("_g"), F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"))
         ).alias("cell"),
     )
-    levels = F.sequence(F.lit(0), max_level)
-    b = boxes.select("*", F.explode(levels).alias("_bg")).select(
-        "*",
-        F.explode(
-            _cells(F.col("_bg"), F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"))
-        ).alias("cell"),
-    ).drop("_bg")
-    joined = b.join(f, ["level", "cell"])
+    joined = _occupied_visits(boxes, f.select("level", "cell").distinct()).join(f, ["level", "cell"])
     overlap = box_overlaps(
         F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"),
         F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"),
