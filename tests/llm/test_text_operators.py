@@ -214,7 +214,7 @@ def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
         ("LICENSE", "Released under the MIT License"),
         ("a/COPYING", "Licensed under the Apache License, Version 2.0"),
         ("a/b/c.py", "code without a notice"), ("d.py", None), ("a/e.py", "# text\nLicensed under CC BY 4.0\nmore"),
-    ]
+    ]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
     found = {r.path: (r.license, r.inherited_from) for r in found}
     assert found["a/b/c.py"] == ("Apache-2.0", "a") and found["d.py"] == ("MIT", "")

@@ -37,7 +37,7 @@ LOOKALIKES = str.maketrans("01345789@$!", "oieastbgasi")
 FEATURES = (
     "words", "hits", "hit_density", "distinct_hits", "hits_near_person", "person_density",
     "capitals", "shouted_words", "exclamations", "punctuation", "obfuscated_words", "obfuscated_hits",
-)
+)
 
 _SHORTEST, _LONGEST = 4, 7
 _NEAR = 5
@@ -83,7 +83,7 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
         float(np.log1p(n)), float(len(hits)), len(hits) / n, float(len({w for _, w in hits})), float(near),
         len(persons) / n, capitals / letters, shouted / n, text.count("!") / size,
         len(_PUNCTUATION.findall(text)) / size, masked / n, float(masked_hits),
-    ]
+    ]
 
 
 def learn_lexicon(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> frozenset[str]:
