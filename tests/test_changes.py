@@ -129,3 +129,20 @@ def test_expired_tiles_equal_full_multiset_difference(spark, states):
     tiles = {r[:3] for r in (c0 - c1) + (c1 - c0)}
     got = {(r.zoom, r.tile_x, r.tile_y) for r in jobs.expired_tiles(spark, data_dir, zooms).collect()}
     assert got == tiles
+
+
+def test_rerender_plan_covers_both_layers(spark, states):
+    """Facility tiles equal the multiset difference of both builds; each tile has its number of requests."""
+    data_dir, _, _, roads, s0, s1 = states
+    from collections import Counter
+
+    tiles = [
+        Counter(spark_rows(layers.facility_tile_features(FacilityBuild(s, roads).features, [11, 14]), 9)) for s in (s0, s1)
+    ]
+    expected = {r[:3] for r in (tiles[0] - tiles[1]) + (tiles[1] - tiles[0])}
+    requests = read_table(spark, data_dir, "tile_requests")
+    asked = {tuple(r)[:4]: r.n_requests for r in layers.requested_tiles(requests).collect()}
+    plan = jobs.rerender_plan(spark, data_dir).collect()
+    assert {(r.zoom, r.tile_x, r.tile_y) for r in plan if r.layer == "facilities" and r.zoom in (11, 14)} == expected
+    assert {r.layer for r in plan} == {"routes", "facilities"}
+    assert all(r.n_requests == asked.get(tuple(r)[:4], 0) for r in plan)

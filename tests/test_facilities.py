@@ -125,3 +125,20 @@ def test_exhaustive_cross_product(spark):
         for side, value in brute.resolve(c).items():
             expected[(h["osm_id"], side)] = value
     assert got == expected
+
+
+def test_side_tags_that_contradict_the_generic_tag(spark):
+    cases = [
+        ({"cycleway_right": "no", "cycleway": "lane"}, [("right", "no", "lane", "none", "lane")]),
+        ({"cycleway_right": "track", "cycleway_both": "lane", "cycleway": "no"}, [("right", "track", "lane", "track", "lane")]),
+        ({"cycleway_left": "lane", "cycleway_right": "lane", "cycleway": "none"},
+         [("left", "lane", "none", "lane", "none"), ("right", "lane", "none", "lane", "none")]),
+        ({"cycleway_right": "lane", "cycleway": "lane"}, []),
+        ({"cycleway_right": "sidepath?", "cycleway": "lane"}, []),
+        ({"cycleway_right": "lane"}, []),
+        ({"cycleway_left": "track", "cycleway": "lane", "oneway": "yes"}, []),
+        ({"cycleway_right": "no", "cycleway": "lane", "highway": "cycleway"}, []),
+    ]
+    df = spark.createDataFrame([highway(i, **tags) for i, (tags, _) in enumerate(cases)], HIGHWAY_SCHEMA)
+    expected = sorted((i, *row) for i, (_, rows) in enumerate(cases) for row in rows)
+    assert sorted(map(tuple, fac.facility_conflicts(df).collect())) == expected

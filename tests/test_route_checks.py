@@ -10,7 +10,7 @@ import pytest
 from compare import spark_rows
 
 from trailmap import jobs
-from trailmap.plans.route_checks import route_gaps, route_parts
+from trailmap.plans.route_checks import duplicate_routes, route_gaps, route_parts
 
 SCHEMA = "relation_id long, osm_id long, role string, type int, geometry array<struct<x: double, y: double>>"
 
@@ -81,3 +81,51 @@ def test_extracts_equal_plain_loops(spark, sf001):
     assert [r[:3] for r in found] == [r[:3] for r in plain]
     assert [r[3] for r in found] == pytest.approx([r[3] for r in plain])
     assert spark_rows(jobs.route_gaps(spark, sf001)) == plain_gaps(rows, 5.0)
+
+
+def plain_duplicates(rows, min_share):
+    kind, out = {r[0]: r[5] for r in rows}, []
+    lengths = {r: {w: sum(math.dist(*s) for s in zip(g, g[1:])) for w, g in ws.items()} for r, ws in ways_of(rows).items()}
+    for a, b in combinations(sorted(lengths), 2):
+        joint = lengths[a] | lengths[b]
+        shared = sum(m for w, m in lengths[a].items() if w in lengths[b])
+        if kind[a] == kind[b] and shared > 0 and shared / sum(joint.values()) >= min_share:
+            out.append((a, b, kind[a], round(shared, 6), round(shared / sum(joint.values()), 6)))
+    return out
+
+
+@pytest.mark.parametrize("min_share", [0.8, 0.5, 0.1])
+def test_duplicate_routes_equal_plain_comparison(spark, min_share):
+    """Made-up routes: variants of a few originals, all of them over one common street."""
+    draw, rows = random.Random(4), []
+    lines = {w: [(0.0, 0.0), (draw.choice([0.0, 10.0, 25.5, 300.1]), 0.0)] for w in range(400)}
+    for relation in range(60):
+        own = range(relation % 12 * 30, relation % 12 * 30 + draw.choice([1, 5, 30]))
+        listed = [w for w in own if draw.random() < 0.95] + [399] * 2
+        rows += [(relation, w, "", 1, lines[w], "hiking" if relation % 5 == 0 else "bicycle") for w in listed]
+    expected = plain_duplicates(rows, min_share)
+    found = duplicate_routes(spark.createDataFrame(rows, SCHEMA + ", route string"), min_share)
+    assert len(expected) > 5 and spark_rows(found) == sorted(expected, key=repr)
+
+
+def test_same_ways_share_everything(spark, sf01):
+    shares = [r.share for r in jobs.duplicate_routes(spark, sf01).collect()]
+    assert shares and max(shares) == 1.0
+
+
+def test_facility_coverage_equals_plain_sums(spark, sf001):
+    members = jobs.route_members(spark, sf001).where("route = 'bicycle'").collect()
+    rows = [(r.relation_id, r.osm_id, r.role, r.type, r.geometry) for r in members]
+    features = {}
+    for f in jobs.facility_features(spark, sf001).collect():
+        features.setdefault(f.osm_id, set()).add(f.facility)
+    ways, expected = ways_of(rows), []
+    for r in jobs.route_relations(spark, sf001).where("route = 'bicycle'").collect():
+        sizes = {w: sum(math.dist(*s) for s in zip(g, g[1:])) for w, g in ways.get(r.relation_id, {}).items()}
+        length = sum(sizes.values())
+        facility = sum(m for w, m in sizes.items() if w in features)
+        cycleway = sum(m for w, m in sizes.items() if "cycleway" in features.get(w, ()))
+        share = round(facility / length, 6) if length else None
+        expected.append((r.relation_id, r.network, r.name, round(length, 6), round(facility, 6), round(cycleway, 6), share))
+    found = spark_rows(jobs.route_facility_coverage(spark, sf001))
+    assert any(r[5] for r in found) and found == sorted(expected, key=repr)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from trailmap.functions.geometry import ORIGIN_M, tile_width
 from trailmap.operators import segments
 from trailmap.operators.simplify import full_detail, step_tolerance
+from trailmap.plans import cycling_graph as graph
 from trailmap.plans import facilities as fac
 from trailmap.plans import layers as lay
 from trailmap.plans import refresh as rf
 from trailmap.plans import route_lines as rl
 from trailmap.plans import route_checks
 from trailmap.plans import routes as rt
+from trailmap.plans import superroutes
 from trailmap.plans.builds import FacilityBuild, RouteBuild
 from trailmap.plans.effects import FeedEffects
 from trailmap.plans.maintenance import FACILITIES, ROUTES, apply_feed, layer_store, publish_base
@@ -207,6 +209,23 @@ def route_gaps(spark: SparkSession, data_dir: str, metres: float = 5.0) -> DataF
     return route_checks.route_gaps(_joint_members(spark, data_dir), metres)
 
 
+def superroute_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of long-distance routes that are made of other routes, which the route layer leaves out."""
+    return superroutes.superroute_ways(current_relations(spark, data_dir))
+
+
+def duplicate_routes(spark: SparkSession, data_dir: str, min_share: float = 0.8) -> DataFrame:
+    """Pairs of route relations that run over nearly the same ways, for mapper review."""
+    return route_checks.duplicate_routes(_route_build(spark, data_dir).members, min_share)
+
+
+def route_facility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each bicycle route has a cycling facility."""
+    routes = _route_build(spark, data_dir)
+    features = facility_features(spark, data_dir)
+    return route_checks.route_facility_coverage(rt.route_relations(routes.state.relations), routes.members, features)
+
+
 def merged_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _route_build(spark, data_dir).lines
 
@@ -389,6 +408,22 @@ def facility_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_length_by_class(facility_features(spark, data_dir))
 
 
+def facility_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highways whose tags for one side contradict the generic cycleway tag, for mapper review."""
+    return fac.facility_conflicts(_highways(spark, data_dir))
+
+
+def cycling_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cyclable ways as a directed graph between junctions, for route planning."""
+    build = _facility_build(spark, data_dir)
+    return graph.cycling_graph(build.highways, build.state.ways)
+
+
+def one_way_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-way street pieces that a cyclist can ride but never get back from, for mapper review."""
+    return graph.one_way_traps(cycling_graph(spark, data_dir))
+
+
 def unknown_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.unknown_tag_values(cyclable_ways(spark, data_dir))
 
@@ -515,6 +550,14 @@ def expired_tiles(spark: SparkSession, data_dir: str, zooms: list[int] | None =
     return rf.expired_tiles(old_rows, new_rows, zooms or EXPIRY_ZOOMS)
 
 
+def rerender_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map tiles of both layers that the edits change, with how often clients request each."""
+    delta = facility_delta(spark, data_dir)
+    tiles = [lay.facility_tile_features(delta.filter(F.col("op") == op), EXPIRY_ZOOMS) for op in ("removed", "added")]
+    requests = read_table(spark, data_dir, "tile_requests")
+    return lay.rerender_plan(expired_tiles(spark, data_dir), lay.changed_tiles(*tiles), requests)
+
+
 def highway_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclable ways the facility import cannot give a line, with the reason."""
     return _facility_build(spark, data_dir).quarantine

@@ -396,6 +396,30 @@ def facility_length_by_class(features: DataFrame) -> DataFrame:
     )
 
 
+def facility_conflicts(highways: DataFrame) -> DataFrame:
+    """Sides whose own tag names another facility than the generic cycleway tag does.
+
+    ``no`` and ``none`` say that there is none. Values without a meaning conflict with nothing.
+    """
+    classified = with_side_candidates(highways.filter(F.col("highway") != "cycleway"))
+    generic = effective_cycleway_col()
+
+    def meaning(value: Column, candidate: str) -> Column:
+        return F.when(value.isin("no", "none"), F.lit("none")).otherwise(F.col(candidate)["facility"])
+
+    sides = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.col(f"cycleway_{side}").alias("side_value"),
+            generic.alias("generic_value"),
+            meaning(F.col(f"cycleway_{side}"), f"_c_{side}_0").alias("side_facility"),
+            meaning(generic, f"_c_{side}_3").alias("generic_facility"),
+        )
+        for side in ("left", "right")
+    ]
+    return classified.select("osm_id", F.inline(F.array(*sides))).filter("side_facility != generic_facility")
+
+
 def unknown_tag_values(cyclable: DataFrame) -> DataFrame:
     """Cycleway tag values no facility rule recognises, with the number of ways."""
     known = KNOWN_CYCLEWAY_VALUES + [""]

@@ -340,28 +340,46 @@ def tile_feature_counts(tile_rows: DataFrame) -> DataFrame:
     )
 
 
-def popular_tiles(requests: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most requested tiles per layer, by the tile holding each box centre."""
+def requested_tiles(requests: DataFrame) -> DataFrame:
+    """How many requests of each layer have the centre of their box in each tile."""
     reqs = _zoomed_requests(requests).filter(F.col("valid_box") & F.col("zoom").isNotNull())
     w = tile_width_col(F.col("zoom"))
     cx = (F.col("xmin") + F.col("xmax")) / 2
     cy = (F.col("ymin") + F.col("ymax")) / 2
-    counted = reqs.select(
+    return reqs.select(
         "layer",
         "zoom",
         F.floor((cx + F.lit(ORIGIN_M)) / w).cast("long").alias("tile_x"),
         F.floor((F.lit(ORIGIN_M) - cy) / w).cast("long").alias("tile_y"),
     ).groupBy("layer", "zoom", "tile_x", "tile_y").agg(F.count("*").alias("n_requests"))
+
+
+def popular_tiles(requests: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most requested tiles per layer, by the tile holding each box centre."""
     rank_w = Window.partitionBy("layer").orderBy(
         F.col("n_requests").desc(), "zoom", "tile_x", "tile_y"
     )
     return (
-        counted.withColumn("rank", F.row_number().over(rank_w))
+        requested_tiles(requests).withColumn("rank", F.row_number().over(rank_w))
         .filter(F.col("rank") <= k)
         .select("layer", F.col("rank").cast("int"), "zoom", "tile_x", "tile_y", "n_requests")
     )
 
 
+def changed_tiles(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Tiles whose multiset of tile feature rows differs between the two tables."""
+    rows = old_rows.withColumn("_w", F.lit(-1)).unionByName(new_rows.withColumn("_w", F.lit(1)))
+    net = rows.groupBy(*old_rows.columns).agg(F.sum("_w").alias("_net"))
+    return net.filter(F.col("_net") != 0).select("zoom", "tile_x", "tile_y").distinct()
+
+
+def rerender_plan(routes: DataFrame, facilities: DataFrame, requests: DataFrame) -> DataFrame:
+    """Expired tiles of both layers with the number of requests for each, 0 for those nobody asked for."""
+    expired = routes.withColumn("layer", F.lit("routes")).unionByName(facilities.withColumn("layer", F.lit("facilities")))
+    counted = expired.join(requested_tiles(requests), ["layer", "zoom", "tile_x", "tile_y"], "left")
+    return counted.select("layer", "zoom", "tile_x", "tile_y", F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
+
+
 # ---------------------------------------------------------------- DuckDB oracles
 # Reference SQL for DuckDB over the input tables registered as views under their
 # names. Tests compare the Spark jobs with these statements.

@@ -30,7 +30,7 @@ from trailmap.operators.segments import parts_in_lines
 from trailmap.plans import route_lines as rl
 from trailmap.plans import routes as rt
 from trailmap.plans.builds import FacilityBuild, RouteBuild
-from trailmap.plans.layers import route_tile_features
+from trailmap.plans.layers import changed_tiles, route_tile_features
 from trailmap.plans.state import ElementState
 from trailmap.session import materialize
 from trailmap.sources.schemas import FACILITY_COLUMNS, ROUTE_ATTRIBUTES
@@ -298,8 +298,4 @@ def refresh_highways(build0: FacilityBuild, state1: ElementState, feed: DataFram
 
 def expired_tiles(pyramid_delta_removed: DataFrame, pyramid_delta_added: DataFrame, zooms: list[int]) -> DataFrame:
     """Tiles whose multiset of route tile rows differs between the two pyramids."""
-    cols = ["zoom", "tile_x", "tile_y", "geometry", *ROUTE_ATTRIBUTES]
-    old = route_tile_features(pyramid_delta_removed, zooms).select(*cols).withColumn("_w", F.lit(-1))
-    new = route_tile_features(pyramid_delta_added, zooms).select(*cols).withColumn("_w", F.lit(1))
-    net = old.unionByName(new).groupBy(*cols).agg(F.sum("_w").alias("_net"))
-    return net.filter(F.col("_net") != 0).select("zoom", "tile_x", "tile_y").distinct()
+    return changed_tiles(route_tile_features(pyramid_delta_removed, zooms), route_tile_features(pyramid_delta_added, zooms))

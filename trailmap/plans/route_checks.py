@@ -1,4 +1,4 @@
-"""Checks of route relations for mappers: the parts a route falls into, and the gaps between them.
+"""Checks of route relations for mappers: parts, gaps, duplicates, and the share with a cycling facility.
 
 A route relation can hold a large share of all ways, so nothing is grouped by relation
 alone. Ways meet on the points or grid cells that they share within a relation.
@@ -6,7 +6,7 @@ alone. Ways meet on the points or grid cells that they share within a relation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmap.functions.geometry import is_closed, line_length
@@ -14,9 +14,9 @@ from trailmap.operators.components import connected_components
 from trailmap.session import materialize
 
 
-def relation_ways(members: DataFrame) -> DataFrame:
+def relation_ways(members: DataFrame, *keep: str) -> DataFrame:
     """Each way with a line once for every relation that lists it, whatever its role."""
-    ways = members.where("type = 1 and geometry is not null").select("relation_id", "osm_id", "geometry")
+    ways = members.where("type = 1 and geometry is not null").select("relation_id", "osm_id", "geometry", *keep)
     return ways.dropDuplicates(["relation_id", "osm_id"])
 
 
@@ -64,3 +64,60 @@ def route_gaps(members: DataFrame, metres: float = 5.0) -> DataFrame:
     return pairs.groupBy(
         "relation_id", F.least("osm_id", "_way").alias("osm_id_a"), F.greatest("osm_id", "_way").alias("osm_id_b")
     ).agg(F.min("gap_m").alias("gap_m"))
+
+
+def route_facility_coverage(relations: DataFrame, members: DataFrame, features: DataFrame) -> DataFrame:
+    """How much of each bicycle route runs on ways with a cycling facility, and on cycleways.
+
+    ``relations`` are rows of ``route_relations``, ``features`` those of the facility layer.
+    """
+    ways = relation_ways(members.where("route = 'bicycle'")).select("relation_id", "osm_id", line_length("geometry").alias("m"))
+    # Null: no facility. Roads with two classes have two features.
+    found = features.groupBy("osm_id").agg(F.max(F.coalesce(F.col("facility") == "cycleway", F.lit(False))).alias("cycleway"))
+    sums = ways.join(found, "osm_id", "left").groupBy("relation_id").agg(
+        F.sum("m").alias("length_m"),
+        F.sum(F.when(F.col("cycleway").isNotNull(), F.col("m")).otherwise(0.0)).alias("facility_m"),
+        F.sum(F.when(F.col("cycleway"), F.col("m")).otherwise(0.0)).alias("cycleway_m"),
+    )
+    routes = relations.where("route = 'bicycle'").select("relation_id", "network", "name")
+    covered = routes.join(sums, "relation_id", "left").na.fill(0.0, ["length_m", "facility_m", "cycleway_m"])
+    return covered.withColumn("share", F.try_divide("facility_m", "length_m"))
+
+
+def duplicate_routes(members: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """Pairs of routes of one kind that have at least ``min_share`` of their joint length in common.
+
+    The common ways of such a pair weigh at least ``min_share`` of either route. They do not
+    fit into that part of a route's commonest ways that weighs less, so both routes have one of
+    them among their other, rarer ways. Only these are joined, and a street that most routes use
+    brings no pairs together. Ways are ordered by classes of rarity, and in these by hash, so
+    that nothing has to sort the ways of a long route.
+    """
+    # Decimal sums do not depend on their order, so routes over the same ways have a share of exactly 1.
+    length = line_length("geometry").cast("decimal(22,9)").alias("m")
+    ways = materialize(relation_ways(members, "route").select("relation_id", "route", "osm_id", length).where("m > 0"))
+    totals = materialize(ways.groupBy("relation_id").agg(F.sum("m").alias("total")))
+    rarity = ways.groupBy("route", "osm_id").agg(F.floor(F.log2(F.count("*"))).alias("rarity")).where("rarity > 0")
+    classes = F.struct("rarity", F.pmod(F.xxhash64("osm_id"), F.lit(64)).alias("part"))
+    ranked = ways.join(rarity, ["route", "osm_id"]).withColumn("class", classes).drop("rarity")
+    # Ways of a single route were left out above: they are the rarest and bring no pairs.
+    from_here = Window.partitionBy("relation_id").orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = ranked.groupBy("relation_id", "class").agg(F.sum("m").alias("m")).withColumn("rest", F.sum("m").over(from_here))
+    wanted = wanted.join(totals, "relation_id").where(F.col("rest") >= F.col("total") * (min_share * (1 - 1e-9)))
+    probes = materialize(ranked.join(wanted.select("relation_id", "class", "total"), ["relation_id", "class"]))
+    a, b = (
+        probes.select("route", "osm_id", F.col("relation_id").alias(f"relation_id_{s}"), F.col("total").alias(f"total_{s}"))
+        for s in "ab"
+    )
+    pairs = a.join(b, ["route", "osm_id"]).where("relation_id_a < relation_id_b")
+    alike = F.least("total_a", "total_b") >= F.greatest("total_a", "total_b") * (min_share * (1 - 1e-9))
+    pairs = pairs.where(alike).drop("osm_id").distinct()
+    of_a = ways.select(F.col("relation_id").alias("relation_id_a"), "osm_id", "m")
+    of_b = ways.select(F.col("relation_id").alias("relation_id_b"), "osm_id")
+    shared = pairs.join(of_a, "relation_id_a").join(of_b, ["relation_id_b", "osm_id"])
+    shared = shared.groupBy("relation_id_a", "relation_id_b", "route", "total_a", "total_b").agg(F.sum("m").alias("m"))
+    together = F.col("total_a") + F.col("total_b") - F.col("m")
+    shared_m = F.col("m").cast("double")
+    return shared.select(
+        "relation_id_a", "relation_id_b", "route", shared_m.alias("shared_m"), (shared_m / together.cast("double")).alias("share")
+    ).where(F.col("share") >= min_share)
