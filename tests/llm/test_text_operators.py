@@ -128,6 +128,18 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     assert [tuple(c) for c in found[1].changed] == [(1, 1)]
 
 
+def test_one_more_word_changes_few_passages(spark):
+    """Made-up paragraphs of every length from short to long, with a word put in at each of several places."""
+    draw, rows = random.Random(8), []
+    for size in [*range(60, 76), 400, 3000]:
+        words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(size)]
+        for at in (0, size // 2, size):
+            rows.append((" ".join(words), " ".join([*words[:at], "more", *words[at:]])))
+    leaves = [merkle.leaves(merkle.merkle_tree(F.col(c))) for c in "ab"]
+    near = [r.near for r in spark.createDataFrame(rows, "a string, b string").select(merkle.likeness(*leaves).alias("near")).collect()]
+    assert len(near) == len(rows) and 0.9 < min(near) and max(near) < 1
+
+
 def test_url_rules_take_the_longest_fit(spark):
     rules = (url_filter.Rule("allow", "org/"), url_filter.Rule("block", "a.org/x"))
     urls = ["http://A.org/x1?q", "http://b.org/", "http://borg/", "http://m.a.org/X", None, "no scheme", "http://a.org"]

@@ -4,8 +4,10 @@ A text is cut at blank lines into sections and at line ends into paragraphs; the
 keep their line ends, so together they are the text. Each paragraph has a hash, each
 section the hash of its paragraphs' hashes, and the root the hash of the sections'. Equal
 roots mean equal texts. Where roots differ, the branches show which sections and which
-paragraphs do. Below a paragraph stand the hashes of its passages of a few words, so
-that texts in one long paragraph can be compared in part too.
+paragraphs do. Below a paragraph stand the hashes of its passages, so that texts in one long
+paragraph can be compared in part too. Passages end after words chosen by their own hash, two
+words long on average. An edit therefore changes the passages that it touches and no others,
+wherever it stands and however long the paragraph is.
 
 Everything is a Column function of Spark's own operations.
 """
@@ -18,10 +20,23 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n\n)(?=[^\n])"
 PARAGRAPH_END = r"(?<=\n)"
 
-#: Words in a passage: few in short paragraphs, so that these too have several.
-PASSAGE = r"\s*+(?:\S++\s*+){1,8}"
-SHORT_PASSAGE = r"\s*+\S++\s*+"
-SHORT_PARAGRAPH = 240
+WORD_START = r"(?<=\s)(?=\S)"
+
+#: One in this many different words ends a passage.
+WORDS_IN_PASSAGE = 2
+_CUT = "\x00"
+
+
+def _passages(paragraph: Column) -> Column:
+    """Hashes of a paragraph's passages; white space around words does not count."""
+
+    def marked(word: Column) -> Column:
+        ends = F.pmod(F.hash(word), F.lit(WORDS_IN_PASSAGE)) == 0
+        return F.when(ends, F.concat(word, F.lit(_CUT))).otherwise(word)
+
+    words = F.transform(F.split(F.trim(paragraph), WORD_START), lambda w: marked(F.regexp_replace(w, r"\s+$", "")))
+    parts = F.split(F.array_join(words, " "), f"{_CUT} ?")
+    return F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.hash(p))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -32,9 +47,7 @@ def merkle_tree(text: Column) -> Column:
     """
 
     def paragraph(part: Column) -> Column:
-        pattern = F.when(F.length(part) < SHORT_PARAGRAPH, F.lit(SHORT_PASSAGE)).otherwise(F.lit(PASSAGE))
-        passages = F.transform(F.regexp_extract_all(part, pattern, F.lit(0)), lambda p: F.hash(F.trim(p)))
-        return F.struct(F.xxhash64(part).alias("hash"), passages.alias("passages"))
+        return F.struct(F.xxhash64(part).alias("hash"), _passages(part).alias("passages"))
 
     def section(part: Column) -> Column:
         return F.transform(F.split(part, PARAGRAPH_END), paragraph)
