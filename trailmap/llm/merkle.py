@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 SECTION_END = r"(?<=\n\n)(?=[^\n])"
 PARAGRAPH_END = r"(?<=\n)"
 
-WORD_START = r"(?<=\s)(?=\S)"
-
 #: One in this many different words ends a passage.
 WORDS_IN_PASSAGE = 2
 _CUT = "\x00"
@@ -34,7 +32,7 @@ def _passages(paragraph: Column) -> Column:
         ends = F.pmod(F.hash(word), F.lit(WORDS_IN_PASSAGE)) == 0
         return F.when(ends, F.concat(word, F.lit(_CUT))).otherwise(word)
 
-    words = F.transform(F.split(F.trim(paragraph), WORD_START), lambda w: marked(F.regexp_replace(w, r"\s+$", "")))
+    words = F.transform(F.array_remove(F.split(paragraph, r"\s+"), ""), marked)
     parts = F.split(F.array_join(words, " "), f"{_CUT} ?")
     return F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.hash(p))
 
