@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -192,33 +193,37 @@ def test_toxicity_learns_marked_words(spark):
     assert sum(r.predicted == r.toxic for r in found) >= 0.97 * len(found)
 
 
-@pytest.mark.parametrize("spread", [{}, {"words_in_bucket": 500, "most_numbered": 150, "frequent_share": 1000}])
-def test_language_model_scores_equal_a_plain_count(docs, spread):
-    from collections import Counter
-
-    table = docs.where("doc_id < 40").dropDuplicates(["doc_id"])
-    texts = {r.doc_id: ngram_scores.words(r.text) for r in table.collect()}
-    pairs = {i: Counter(zip(["<s>", *w], w)) for i, w in texts.items()}
-    all_pairs, single = sum(pairs.values(), Counter()), Counter(w for ws in texts.values() for w in ws)
-    total, single["<s>"] = sum(single.values()), len(texts)
-    scored = ngram_scores.score_documents(table, **spread).collect()
-    assert {r.doc_id: r.n_words for r in scored} == {i: len(w) for i, w in texts.items()}
-    found = {r.doc_id: r.log_score for r in scored}
-    for i, own in pairs.items():
-        score, held = 0.0, Counter(["<s>", *texts[i]])
-        for (a, b), n in own.items():
-            others = all_pairs[a, b] - n
-            first, second = (max(1, single[w] - held[w]) for w in (a, b))
-            score += n * np.log(others / first if others else 0.4 * second / total)
-        assert abs(found[i] - score) < 1e-6 * max(1, abs(score))
-
-
-@pytest.mark.parametrize("most_numbered", [0, 100])
-def test_private_words_gain_nothing_from_repetition(spark, most_numbered):
-    rows = [(0, "zug " * 10_000), (1, "nib"), (2, "some other words")]
+@pytest.mark.parametrize("order, spread", [(1, {}), (2, {}), (3, {"words_in_group": 900, "grams_in_bucket": 700}), (4, {})])
+def test_language_model_scores_equal_a_plain_count(docs, order, spread):
+    rows = {(r.doc_id, r.text): ["<s>", *ngram_scores.words(r.text)] for r in docs.collect()}
+    table = docs.dropDuplicates(["doc_id"])
+
+    def grams(words: list[str]) -> Counter:
+        return Counter(tuple(words[i : i + n]) for n in range(1, order + 1) for i in range(len(words) - n + 1))
+
+    everywhere = sum(map(grams, rows.values()), Counter())
+    total = sum(len(words) - 1 for words in rows.values())
+    found = {r.doc_id: r for r in ngram_scores.score_documents(table, order, **spread).collect()}
+    assert len(found) == len(rows)
+    for (doc_id, _), words in rows.items():
+        own, score = grams(words), 0.0
+        for i in range(1, len(words)):
+            gram, share = tuple(words[max(0, i + 1 - order) : i + 1]), 1.0
+            while len(gram) > 1 and everywhere[gram] == own[gram]:
+                gram, share = gram[1:], share * 0.4
+            others = max(1, everywhere[gram] - own[gram])
+            score += np.log(share * others / (everywhere[gram[:-1]] - own[gram[:-1]] if gram[1:] else total))
+        assert found[doc_id].n_words == len(words) - 1
+        assert abs(found[doc_id].log_score - score) < 1e-6 * max(1, abs(score))
+
+
+def test_private_words_gain_nothing_from_repetition(spark):
+    rows = [(0, "zug " * 10_000), (1, "nib"), (2, "some other words"), (None, None), (2, "some other words")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r.mean_log_score for r in ngram_scores.score_documents(table, most_numbered=most_numbered).collect()}
-    assert abs(found[0] - found[1]) < 1e-9
+    found = [(r.doc_id, r.n_words, r.mean_log_score) for r in ngram_scores.score_documents(table, order=1).collect()]
+    scores = {doc_id: score for doc_id, _, score in found}
+    assert abs(scores[0] - scores[1]) < 1e-9 and scores[None] is None
+    assert sorted(n for _, n, _ in found) == [0, 1, 3, 3, 10_000]
 
 
 def test_licenses_come_from_the_text_or_the_nearest_directory(spark):

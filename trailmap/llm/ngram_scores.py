@@ -1,241 +1,138 @@
-"""Language-model scores of documents by stupid backoff over word pairs.
-
-A word after a seen pair scores the pair's relative frequency; otherwise its own relative
-frequency, discounted. Pairs and words are counted over the whole corpus, less the document's
-own, so no text vouches for itself. A word found nowhere else counts as seen once.
-
-Each document is exploded into its distinct pairs with their counts, and these meet the
-corpus counts of the pairs in one of three ways. Their sums by document are the scores.
-
-* Pairs with more than a millionth of all words are at most a million, so their counts go
-  to every task. They never move, and no pair can gather half the corpus in one place.
-* Other pairs go to buckets by hash, packed into one row for each bucket and stretch of
-  documents. A bucket gets a bounded number of words however large the corpus is.
-* Frequent words are numbered to keep pairs small; other words go by a 64-bit hash. A pair
-  with such a word goes to the word's bucket, where all its occurrences meet, so that the
-  bucket also knows how often the word occurs. A pair of two such words goes to both: the
-  bucket of its first word scores it if the pair was seen, that of its second if not.
+"""Language-model scores of documents by stupid backoff over n-grams.
+
+A word scores the relative frequency of the longest n-gram that ends with it and occurs in
+another text, times a discount for each word by which that is shorter than it could be.
+N-grams of all lengths are counted over the whole corpus, less the document's own, so no
+text vouches for itself. A word found nowhere else counts as seen once.
+
+Documents are dealt by hash to groups of bounded size. The work takes three steps:
+
+* Each group lists its distinct n-grams with their counts, as one packed row for each bucket
+  of n-gram hashes. However frequent an n-gram is, a group sends it once.
+* Each bucket is a part of the count table. It adds the counts up and answers every group with
+  the totals of the n-grams that the group has sent, in the same order.
+* Each group joins the totals to the n-grams of its documents and sums the scores by document.
+
+So a document is scored in one place, and what moves grows with the number of n-grams.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmap.llm.tables import stored
-
-MOST_NUMBERED = 65_534
-UNNUMBERED, START = 65_534, 65_535
-
-#: A pair is frequent with more than one in this many words of the corpus.
-FREQUENT_SHARE = 1 << 20
-
-_DOCUMENTS_AT_ONCE = 1000
-_SCORE = "doc_id long, n_words long, log_score double"
-_PACKED = (
-    "bucket int, doc array<long>, key array<long>, other array<int>, times array<int>, "
-    "own_first array<int>, own_second array<int>, "
-    "whole_doc array<long>, n_words array<long>, log_score array<double>"
-)
-_HASHED = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SCORE = "doc_id long, n_words long, log_score double"
+_COUNTS = "group long, bucket long, grams binary, times binary"
+_TOTALS = "group long, bucket long, totals binary"
 
 
-class WordNumbers(dict):
-    """Numbers of the frequent words; any other word gets a hash with the highest bit set."""
+class WordHashes(dict):
+    """64-bit hashes of words, each worked out once; None stands for the start of a text."""
 
-    def __missing__(self, word: str) -> int:
-        return xxhash.xxh3_64_intdigest(word) | 1 << 63
+    def __missing__(self, word: str | None) -> int:
+        self[word] = found = xxhash.xxh3_64_intdigest(word or "")
+        return found
 
 
 def words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, _DOCUMENTS_AT_ONCE):
-            yield whole.slice(at, _DOCUMENTS_AT_ONCE)
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``count`` over all texts."""
+def corpus_words(docs: DataFrame) -> int:
+    """The number of words in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            seen: Counter[str] = Counter()
-            for text in batch[0]:
-                seen.update(words(text.as_py()))
-            columns = [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())]
-            yield pa.record_batch(columns, ["word", "times"])
+        for batch in batches:
+            yield pa.record_batch([pa.array([sum(len(words(t.as_py())) for t in batch[0])], pa.int64())], ["n"])
 
-    rows = docs.select("text").mapInArrow(run, "word string, times long")
-    return rows.groupBy("word").agg(F.sum("times").alias("count"))
+    return docs.select("text").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def frequent_words(counts: DataFrame, most: int) -> list[Row]:
-    """Rows of the most frequent words, at most ``most``, ordered by word.
+def text_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word, one row for each length up to ``order``.
 
-    Words are counted by steps of frequency, 32 to each doubling, and whole steps are
-    taken from the top, so nothing has to be sorted and the driver gets no more rows.
+    Also the number of the text that each word is in, and the word's place there. Every text
+    starts with a mark at place 0. An n-gram is whole where the place is at least its row.
     """
-    step = F.floor(F.log2("count") * 32)
-    left, lowest = most, None
-    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
-        if row["n"] > left:
-            break
-        left, lowest = left - row["n"], row["step"]
-    return [] if lowest is None else counts.where(step >= lowest).orderBy("word").collect()
-
-
-def word_ids(text: str | None, numbers: WordNumbers) -> np.ndarray:
-    return np.array([START, *map(numbers.__getitem__, words(text))], np.uint64)
-
-
-def numbered_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of numbered words with their counts: first number times 65,536 plus second."""
-    kept = (ids[:-1] < _HASHED) & (ids[1:] < _HASHED)
-    return np.unique((ids[:-1][kept] << 16 | ids[1:][kept]).astype(np.uint32), return_counts=True)
-
-
-def hashed_pairs(ids: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs with a hashed word: that word, the other one, times, and ``own`` of both places.
-
-    The other word is its number, or 31 bits from 65,536 on of its hash. Times are negative
-    where the hashed word comes first. Pairs of two hashed words are given both ways.
-    """
-    kept = (ids[:-1] | ids[1:]) >= _HASHED
-    first, second = ids[:-1][kept], ids[1:][kept]
-    _, at, times = np.unique(first * _MIX + second, return_index=True, return_counts=True)
-    first, second = first[at], second[at]
-    own_first, own_second = own[:-1][kept][at], own[1:][kept][at]
-    ways = [(second, first, times, own_first, own_second), (first, second, -times, own_first, own_second)]
-    ways = [[c[way[0] >= _HASHED] for c in way] for way in ways]
-    word, other, times, own_first, own_second = (np.concatenate(c) for c in zip(*ways, strict=True))
-    short = np.where(other < _HASHED, other, other % np.uint64((1 << 31) - (1 << 16)) + np.uint64(1 << 16))
-    return word, short.astype(np.int32), times, own_first, own_second
-
-
-def frequent_pairs(docs: DataFrame, numbers: WordNumbers, more_than: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of numbered words that occur ``more_than`` so many times, and their counts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            pair, times = map(np.concatenate, zip(*(numbered_pairs(word_ids(t.as_py(), numbers)) for t in batch[0])))
-            pairs, place = np.unique(pair, return_inverse=True)
-            sums = np.bincount(place, times, len(pairs)).astype(np.int64)
-            yield pa.record_batch([pa.array(pairs.view(np.int32)), pa.array(sums)], ["pair", "times"])
-
-    counts = docs.select("text").mapInArrow(run, "pair int, times long").groupBy("pair").agg(F.sum("times").alias("n"))
-    rows = counts.where(F.col("n") > more_than).toPandas()
-    pair, n = rows["pair"].to_numpy(np.int32).view(np.uint32), rows["n"].to_numpy(np.int64)
-    order = np.argsort(pair)
-    return pair[order], n[order]
+    hashes = WordHashes()
+    found = [np.array([*map(hashes.__getitem__, [None, *words(t.as_py())])], np.uint64) for t in texts]
+    sizes = np.array([len(f) for f in found])
+    grams = np.zeros((order, sizes.sum()), np.uint64)
+    grams[0] = np.concatenate(found)
+    for shorter, longer in zip(grams, grams[1:]):
+        longer[1:] = shorter[:-1] * _MIX + grams[0][1:]
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return grams, np.repeat(np.arange(len(sizes)), sizes), place
 
 
 def score_documents(
     docs: DataFrame,
+    order: int = 3,
     discount: float = 0.4,
-    words_in_bucket: int = 2_000_000,
-    most_numbered: int = MOST_NUMBERED,
-    frequent_share: int = FREQUENT_SHARE,
+    words_in_group: int = 500_000,
+    grams_in_bucket: int = 2_000_000,
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_score`` (natural) and its mean for each word.
+    """``doc_id``, ``n_words``, ``log_score`` (natural) and its mean for each word, for every row.
 
-    Texts are lower-cased and split at white space. Documents without words, null texts
-    included, have ``log_score`` 0 and a null mean. Rows that repeat a ``doc_id``, or have
-    none, are scored apart and added up. An empty table gives an empty result. The last
-    three arguments set how the work is spread, not the result.
+    Texts are lower-cased and split at white space; ``order`` is the number of words in the
+    longest n-grams. Documents without words, null texts included, have ``log_score`` 0 and a
+    null mean. Rows that repeat a ``doc_id``, or have none, are texts of their own. An empty
+    table gives an empty result. The last two arguments set how the work is spread, not the
+    result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = stored(word_counts(docs))
-    total = max(1, counts.agg(F.sum("count")).first()[0] or 0)
-    texts = max(1, docs.count())
-    top = frequent_words(counts, min(most_numbered, MOST_NUMBERED))
-    numbers = WordNumbers({r["word"]: i for i, r in enumerate(top)})
-    singles = np.full(START + 1, np.nan)
-    singles[: len(top)] = [r["count"] for r in top]
-    singles[START] = texts
-    # Only words that are frequent enough themselves can stand in a frequent pair.
-    likely = WordNumbers({w: i for w, i in numbers.items() if singles[i] > total / frequent_share})
-    frequent, frequent_counts = frequent_pairs(docs, likely, total / frequent_share)
-    bucket_bits = min(24, max(0, math.ceil(math.log2(total / words_in_bucket))))
-
-    def score(times: np.ndarray, everywhere: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Scores from the counts of pairs and of their words elsewhere; 0 where the count needed is not known."""
-        others, first, second = everywhere - times, np.maximum(first, 1), np.maximum(second, 1)
-        share = np.where(others > 0, np.maximum(others, 1) / first, discount * second / total)
-        return times * np.log(np.nan_to_num(share, nan=1.0))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            parts, sizes, scores = [], [], []
-            for i, text in enumerate(batch[1]):
-                ids = word_ids(text.as_py(), numbers)
-                distinct, place, held = np.unique(ids, return_inverse=True, return_counts=True)
-                pair, times = numbered_pairs(ids)
-                own_first = held[np.searchsorted(distinct, (pair >> 16).astype(np.uint64))]
-                own_second = held[np.searchsorted(distinct, (pair & 0xFFFF).astype(np.uint64))]
-                at = np.searchsorted(frequent, pair)
-                known = np.append(frequent, 0)[at] == pair
-                known &= at < len(frequent)
-                p, rest = pair[known], pair[~known].astype(np.uint64)
-                first, second = singles[p >> 16] - own_first[known], singles[p & 0xFFFF] - own_second[known]
-                found = score(times[known], frequent_counts[at[known]], first, second)
-                scores.append(float(found.sum()))
-                sizes.append(len(ids) - 1)
-                word, other, n, *own = hashed_pairs(ids, held[place])
-                key = np.concatenate([rest, word])
-                other = np.concatenate([np.zeros(len(rest), np.int32), other])
-                own = [np.concatenate(c) for c in zip((own_first[~known], own_second[~known]), own, strict=True)]
-                parts.append((np.full(len(key), i), key, other, np.concatenate([times[~known], n]), *own))
-            place, key, other, times, own_first, own_second = (np.concatenate(c) for c in zip(*parts, strict=True))
-            bucket = (key * _MIX >> np.uint64(32)) >> np.uint64(32 - bucket_bits)
-            order = np.argsort(bucket, kind="stable")
-            filled, starts = np.unique(bucket[order], return_index=True)
-            # One more row has what is known of whole documents; any bucket can pass it on.
-            buckets = np.append(filled.astype(np.int32), np.int32(hash(batch[0][0].as_py()) % (1 << bucket_bits)))
-            ends = np.append(starts, [len(order)] * 2).astype(np.int32)
-            last = np.array([0] * len(buckets) + [len(sizes)], np.int32)
-            lists = [(ends, batch[0].take(pa.array(place[order]))), (ends, pa.array(key[order].view(np.int64)))]
-            lists += [(ends, pa.array(other[order])), (ends, pa.array(times[order].astype(np.int32)))]
-            lists += [(ends, pa.array(own[order].astype(np.int32))) for own in (own_first, own_second)]
-            lists += [(last, batch[0]), (last, pa.array(sizes, pa.int64())), (last, pa.array(scores, pa.float64()))]
-            columns = [pa.ListArray.from_arrays(pa.array(offsets), values) for offsets, values in lists]
-            names = ["bucket", "doc", "key", "other", "times", "own_first", "own_second"]
-            names += ["whole_doc", "n_words", "log_score"]
-            yield pa.record_batch([pa.array(buckets), *columns], names)
-
-    def count_and_score(table: pa.Table) -> pa.Table:
-        flat = {c: table[c].combine_chunks().flatten() for c in table.column_names if c != "bucket"}
-        key, other, times = (flat[c].to_numpy() for c in ("key", "other", "times"))
-        key, leads, times = key.view(np.uint64), times < 0, np.abs(times)
-        pairs, place = np.unique((key * _MIX + other.astype(np.uint64)) * np.uint64(2) + leads, return_inverse=True)
-        everywhere = np.bincount(place, times, len(pairs))[place]
-        keys, place = np.unique(key, return_inverse=True)
-        own = np.bincount(place, times * ~leads, len(keys))[place]
-        neighbour = singles[np.where(other <= START, other, UNNUMBERED)]
-        hashed, pair = key >= _HASHED, (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.where(hashed, np.where(leads, own, neighbour), singles[pair >> 16])
-        second = np.where(hashed, np.where(leads, neighbour, own), singles[pair & 0xFFFF])
-        own_first, own_second = flat["own_first"].to_numpy(), flat["own_second"].to_numpy()
-        scores = score(times, everywhere, first - own_first, second - own_second)
-        found = flat["doc"].dictionary_encode(null_encoding="encode")
-        sums = np.bincount(found.indices.to_numpy(), scores, len(found.dictionary)).astype(float)
+    total = max(1, corpus_words(docs))
+    groups = math.ceil(total / words_in_group)
+    bits = max(1, math.ceil(math.log2(order * total / grams_in_bucket)))
+    lengths = np.arange(order)[:, None]
+
+    def count(table: pa.Table) -> pa.Table:
+        grams, _, place = text_grams(table["text"], order)
+        distinct, times = np.unique(grams[place >= lengths], return_counts=True)
+        buckets, starts = np.unique(distinct >> np.uint64(64 - bits), return_index=True)
         columns = [
-            [found.dictionary, flat["whole_doc"]],
-            [pa.array(np.zeros(len(sums), np.int64)), flat["n_words"]],
-            [pa.array(sums), flat["log_score"]],
+            pa.array(np.full(len(buckets), table["group"][0].as_py())),
+            pa.array(buckets.astype(np.int64)),
+            pa.array([part.tobytes() for part in np.split(distinct, starts[1:])], pa.binary()),
+            pa.array([part.tobytes() for part in np.split(times.astype(np.int32), starts[1:])], pa.binary()),
         ]
-        return pa.table([pa.chunked_array(c) for c in columns], ["doc_id", "n_words", "log_score"])
-
-    parts = docs.mapInArrow(explode, _PACKED).groupBy("bucket").applyInArrow(count_and_score, _SCORE)
-    scored = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+        return pa.table(columns, ["group", "bucket", "grams", "times"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part.as_py(), np.uint64) for part in table["grams"]]
+        times = np.concatenate([np.frombuffer(part.as_py(), np.int32) for part in table["times"]])
+        distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
+        totals = np.bincount(at, times, len(distinct)).astype(np.int64)[at]
+        answers = np.split(totals, np.cumsum([len(part) for part in parts])[:-1])
+        answers = pa.array([part.tobytes() for part in answers], pa.binary())
+        return table.select(["group", "bucket"]).append_column("totals", answers)
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, text, place = text_grams(table["text"], order)
+        whole = place >= lengths
+        totals = b"".join(answers.sort_by("bucket")["totals"].to_pylist())
+        _, at = np.unique(grams[whole], return_inverse=True)
+        _, same, own = np.unique((grams * _MIX + text.astype(np.uint64))[whole], return_inverse=True, return_counts=True)
+        elsewhere = np.zeros(grams.shape)
+        elsewhere[whole] = np.frombuffer(totals, np.int64)[at] - own[same]
+        share = np.maximum(elsewhere[0], 1) / total
+        for n in range(1, order):
+            context = np.maximum(np.roll(elsewhere[n - 1], 1), 1)
+            shorter = np.where(whole[n], discount * share, share)
+            share = np.where(elsewhere[n] > 0, elsewhere[n] / context, shorter)
+        scores = np.bincount(text, np.where(place > 0, np.log(share), 0), table.num_rows)
+        n_words = np.bincount(text, minlength=table.num_rows) - 1
+        return pa.table([table["doc_id"], pa.array(n_words), pa.array(scores)], ["doc_id", "n_words", "log_score"])
+
+    dealt = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    counts = dealt.groupBy("group").applyInArrow(count, _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(add_up, _TOTALS)
+    scored = dealt.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(score, _SCORE)
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))

@@ -90,7 +90,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How predictable each document is for a word-pair model of the whole corpus."""
+    """How predictable each document is for a three-word model of the rest of the corpus."""
     return ngram_scores.score_documents(read_corpus(spark, data_dir, "documents"))
 
 
