@@ -14,6 +14,8 @@ Documents are dealt by hash to groups of bounded size. The work takes three step
 * Each group joins the totals to the n-grams of its documents and sums the scores by document.
 
 So a document is scored in one place, and what moves grows with the number of n-grams.
+Hashes have as many bits as it takes to number all n-grams of the corpus, and 22 more, so one
+n-gram in four million shares the count of another.
 """
 
 from __future__ import annotations
@@ -55,6 +57,15 @@ def corpus_words(docs: DataFrame) -> int:
     return docs.select("text").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their lowest bytes first, so that high bytes, mostly zero, compress away."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
 def text_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end at each word, one row for each length up to ``order``.
 
@@ -91,37 +102,39 @@ def score_documents(
     total = max(1, corpus_words(docs))
     groups = math.ceil(total / words_in_group)
     bits = max(1, math.ceil(math.log2(order * total / grams_in_bucket)))
+    kept = min(64, math.ceil(math.log2(order * total)) + 22)
     lengths = np.arange(order)[:, None]
 
     def count(table: pa.Table) -> pa.Table:
         grams, _, place = text_grams(table["text"], order)
         distinct, times = np.unique(grams[place >= lengths], return_counts=True)
-        buckets, starts = np.unique(distinct >> np.uint64(64 - bits), return_index=True)
+        distinct >>= np.uint64(64 - kept)
+        buckets, starts = np.unique(distinct >> np.uint64(kept - bits), return_index=True)
         columns = [
             pa.array(np.full(len(buckets), table["group"][0].as_py())),
             pa.array(buckets.astype(np.int64)),
-            pa.array([part.tobytes() for part in np.split(distinct, starts[1:])], pa.binary()),
+            pa.array([packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(distinct, starts[1:])], pa.binary()),
             pa.array([part.tobytes() for part in np.split(times.astype(np.int32), starts[1:])], pa.binary()),
         ]
         return pa.table(columns, ["group", "bucket", "grams", "times"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part.as_py(), np.uint64) for part in table["grams"]]
+        parts = [np.cumsum(unpacked(part.as_py()), dtype=np.uint64) for part in table["grams"]]
         times = np.concatenate([np.frombuffer(part.as_py(), np.int32) for part in table["times"]])
         distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
         totals = np.bincount(at, times, len(distinct)).astype(np.int64)[at]
         answers = np.split(totals, np.cumsum([len(part) for part in parts])[:-1])
-        answers = pa.array([part.tobytes() for part in answers], pa.binary())
+        answers = pa.array(map(packed, answers), pa.binary())
         return table.select(["group", "bucket"]).append_column("totals", answers)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams, text, place = text_grams(table["text"], order)
         whole = place >= lengths
-        totals = b"".join(answers.sort_by("bucket")["totals"].to_pylist())
+        totals = np.concatenate([unpacked(part.as_py()) for part in answers.sort_by("bucket")["totals"]])
         _, at = np.unique(grams[whole], return_inverse=True)
         _, same, own = np.unique((grams * _MIX + text.astype(np.uint64))[whole], return_inverse=True, return_counts=True)
         elsewhere = np.zeros(grams.shape)
-        elsewhere[whole] = np.frombuffer(totals, np.int64)[at] - own[same]
+        elsewhere[whole] = totals.astype(np.int64)[at] - own[same]
         share = np.maximum(elsewhere[0], 1) / total
         for n in range(1, order):
             context = np.maximum(np.roll(elsewhere[n - 1], 1), 1)
