@@ -193,7 +193,7 @@ def test_toxicity_learns_marked_words(spark):
     assert sum(r.predicted == r.toxic for r in found) >= 0.97 * len(found)
 
 
-@pytest.mark.parametrize("order, spread", [(1, {}), (2, {}), (3, {"words_in_group": 900, "grams_in_bucket": 700}), (4, {})])
+@pytest.mark.parametrize("order, spread", [(1, {}), (2, {}), (3, {"words_in_group": 900, "grams_in_bucket": 300}), (4, {})])
 def test_language_model_scores_equal_a_plain_count(docs, order, spread):
     rows = {(r.doc_id, r.text): ["<s>", *ngram_scores.words(r.text)] for r in docs.collect()}
     table = docs.dropDuplicates(["doc_id"])

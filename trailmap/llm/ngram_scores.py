@@ -7,15 +7,16 @@ text vouches for itself. A word found nowhere else counts as seen once.
 
 Documents are dealt by hash to groups of bounded size. The work takes three steps:
 
-* Each group lists its distinct n-grams with their counts, as one packed row for each bucket
-  of n-gram hashes. However frequent an n-gram is, a group sends it once.
-* Each bucket is a part of the count table. It adds the counts up and answers every group with
-  the totals of the n-grams that the group has sent, in the same order.
+* Each group lists its distinct n-grams with their counts, as one packed row for each length
+  and bucket of hashes. However frequent an n-gram is, a group sends it once.
+* There is a count table for each length of n-grams, and each bucket is a part of one. It adds
+  the counts up and answers every group with the totals of what the group has sent, in the
+  same order.
 * Each group joins the totals to the n-grams of its documents and sums the scores by document.
 
 So a document is scored in one place, and what moves grows with the number of n-grams.
-Hashes have as many bits as it takes to number all n-grams of the corpus, and 22 more, so one
-n-gram in four million shares the count of another.
+Hashes have as many bits as it takes to number all words of the corpus, and 22 more, so at
+most one n-gram in four million shares the count of another.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ def score_documents(
     docs: DataFrame,
     order: int = 3,
     discount: float = 0.4,
-    words_in_group: int = 500_000,
-    grams_in_bucket: int = 2_000_000,
+    words_in_group: int = 1_000_000,
+    grams_in_bucket: int = 1_000_000,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural) and its mean for each word, for every row.
 
@@ -101,26 +102,25 @@ def score_documents(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     total = max(1, corpus_words(docs))
     groups = math.ceil(total / words_in_group)
-    bits = max(1, math.ceil(math.log2(order * total / grams_in_bucket)))
-    kept = min(64, math.ceil(math.log2(order * total)) + 22)
-    lengths = np.arange(order)[:, None]
+    bits = max(1, math.ceil(math.log2(total / grams_in_bucket)))
+    kept = min(64, math.ceil(math.log2(total)) + 22)
 
     def count(table: pa.Table) -> pa.Table:
         grams, _, place = text_grams(table["text"], order)
-        distinct, times = np.unique(grams[place >= lengths], return_counts=True)
-        distinct >>= np.uint64(64 - kept)
-        buckets, starts = np.unique(distinct >> np.uint64(kept - bits), return_index=True)
-        columns = [
-            pa.array(np.full(len(buckets), table["group"][0].as_py())),
-            pa.array(buckets.astype(np.int64)),
-            pa.array([packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(distinct, starts[1:])], pa.binary()),
-            pa.array([part.tobytes() for part in np.split(times.astype(np.int32), starts[1:])], pa.binary()),
-        ]
-        return pa.table(columns, ["group", "bucket", "grams", "times"])
+        rows = []
+        for n in range(order):
+            distinct, times = np.unique(grams[n][place >= n], return_counts=True)
+            distinct >>= np.uint64(64 - kept)
+            buckets, starts = np.unique(distinct >> np.uint64(kept - bits), return_index=True)
+            parts = np.split(distinct, starts[1:]), np.split(times, starts[1:])
+            for bucket, part, held in zip(buckets.tolist(), *parts):
+                rows.append((n << bits | bucket, packed(np.diff(part, prepend=np.uint64(0))), packed(held)))
+        group = pa.array([table["group"][0].as_py()] * len(rows), pa.int64())
+        return pa.table([group, *map(pa.array, zip(*rows))], ["group", "bucket", "grams", "times"])
 
     def add_up(table: pa.Table) -> pa.Table:
         parts = [np.cumsum(unpacked(part.as_py()), dtype=np.uint64) for part in table["grams"]]
-        times = np.concatenate([np.frombuffer(part.as_py(), np.int32) for part in table["times"]])
+        times = np.concatenate([unpacked(part.as_py()) for part in table["times"]])
         distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
         totals = np.bincount(at, times, len(distinct)).astype(np.int64)[at]
         answers = np.split(totals, np.cumsum([len(part) for part in parts])[:-1])
@@ -129,16 +129,19 @@ def score_documents(
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams, text, place = text_grams(table["text"], order)
-        whole = place >= lengths
         totals = np.concatenate([unpacked(part.as_py()) for part in answers.sort_by("bucket")["totals"]])
-        _, at = np.unique(grams[whole], return_inverse=True)
-        _, same, own = np.unique((grams * _MIX + text.astype(np.uint64))[whole], return_inverse=True, return_counts=True)
         elsewhere = np.zeros(grams.shape)
-        elsewhere[whole] = totals.astype(np.int64)[at] - own[same]
+        for n in range(order):
+            found = grams[n][place >= n]
+            distinct, at = np.unique(found, return_inverse=True)
+            in_text = found * _MIX + text[place >= n].astype(np.uint64)
+            _, same, own = np.unique(in_text, return_inverse=True, return_counts=True)
+            elsewhere[n][place >= n] = totals[: len(distinct)].astype(np.int64)[at] - own[same]
+            totals = totals[len(distinct) :]
         share = np.maximum(elsewhere[0], 1) / total
         for n in range(1, order):
             context = np.maximum(np.roll(elsewhere[n - 1], 1), 1)
-            shorter = np.where(whole[n], discount * share, share)
+            shorter = np.where(place >= n, discount * share, share)
             share = np.where(elsewhere[n] > 0, elsewhere[n] / context, shorter)
         scores = np.bincount(text, np.where(place > 0, np.log(share), 0), table.num_rows)
         n_words = np.bincount(text, minlength=table.num_rows) - 1
