@@ -253,6 +253,13 @@ def test_notices_are_told_from_their_neighbours():
         "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nGNU Lesser General Public License version 3": "GPL-2.0",
         "Licensed under the Apache License, Version 7": "Apache",
         "Licensed under the Walnut License": None,
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1991": "LGPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1991": "GPL-2.0",
+        "Licensed under either of Apache License, Version 2.0 or MIT license": "Apache-2.0 OR MIT",
+        "GNU Free Documentation License\nVersion 1.2, November 2002": "GFDL-1.2",
+        "The Artistic License 2.0\n\nCopyright (c) 2000-2006": "Artistic-2.0",
+        'The "Artistic License"\n\nPreamble': "Artistic",
+        "\n".join(f"{header}Foundation, either version 3 of the License".split()): "LGPL-3.0",
         bsd: "BSD-2-Clause",
         f"{bsd}\nNeither the name of A may be used to endorse products": "BSD-3-Clause",
     }.items():

@@ -23,7 +23,7 @@ from trailmap.llm.tables import stored
 
 _GNU = {
     "GPL": ("General Public License", ("1.0", "2.0", "3.0")),
-    "LGPL": ("Lesser General Public License", ("2.0", "2.1", "3.0")),
+    "LGPL": ("Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("Affero General Public License", ("3.0",)),
 }
 _CREATIVE_COMMONS = {
@@ -95,6 +95,29 @@ TEMPLATES = {
     "EPL-2.0": ("Licensed under the Eclipse Public License 2.0", "Eclipse Public License v 2.0"),
     "EPL-1.0": ("Licensed under the Eclipse Public License 1.0", "Eclipse Public License v 1.0"),
     "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0", "Boost Software License Version 1.0"),
+    "Artistic-2.0": ("Licensed under the Artistic License 2.0", "The Artistic License 2.0"),
+    "Artistic-1.0": (
+        "Licensed under the Artistic License 1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
+    "Artistic": ("Licensed under the Artistic License", "The Artistic License"),
+    **{
+        f"GFDL-{version}": (
+            f"GNU Free Documentation License Version {version}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version}",
+        )
+        for version in ("1.1", "1.2", "1.3")
+    },
+    "GFDL": ("This work is licensed under the GNU Free Documentation License",),
+    "Apache-2.0 OR MIT": (
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option",
+        "Dual licensed under the MIT and Apache 2.0 licenses",
+        "Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0) "
+        "MIT license (LICENSE-MIT or http://opensource.org/licenses/MIT)",
+    ),
+    "GPL-2.0 OR MIT": ("Dual licensed under the MIT or GPL Version 2 licenses",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "CC0-1.0": ("Licensed under CC0 1.0", "Creative Commons CC0 1.0 Universal"),
     **{
@@ -102,6 +125,9 @@ TEMPLATES = {
         for short, (title, versions) in _GNU.items()
         for version in versions
     },
+    # Version 2.0 of the Lesser licence had another title.
+    "LGPL-2.0": _gnu_notices("LGPL", "Lesser General Public License", "2.0")
+    + _gnu_notices("LGPL", "Library General Public License", "2.0"),
     **{
         short: (f"This work is licensed under the GNU {title}", f"Licensed under the {short}")
         for short, (title, _) in _GNU.items()
@@ -116,7 +142,7 @@ TEMPLATES = {
 #: Terms that tell licences with like notices apart, beside all numbers. A passage matches a
 #: template only if it holds all such terms of the template.
 DECIDING = frozenset(
-    "affero agpl agplv apache boost bsd cc commons eclipse gnu gpl gplv hereby isc lesser lgpl lgplv mit mozilla nc nd "
+    "affero agpl agplv apache artistic boost bsd cc commons eclipse gnu gpl gplv hereby isc lesser lgpl lgplv mit mozilla nc nd "
     "noncommercial noderivatives redistribution sa sharealike unencumbered".split()
 )
 
@@ -131,7 +157,6 @@ _RESERVED = re.compile(
     r"all\s+rights\s+(?:are\s+)?reserved|tous\s+droits\s+réservés|alle\s+rechte\s+vorbehalten"
     r"|(?:todos|reservados\s+todos)\s+los\s+derechos(?:\s+reservados)?\b"
 )
-_LINES_AT_ONCE = 6
 _FOUND = "license string, similarity double"
 
 
@@ -184,6 +209,7 @@ class NoticeFinder:
         self.deciding = {t for t in self.weight if t in DECIDING or t[0].isdigit()}
         self.lists: dict[str, list[tuple[int, float]]] = {}
         self.names: list[str] = []
+        self.longest = max(len(terms(notice)) for notices in templates.values() for notice in notices)
         self.needed: list[set[str]] = []
         self.tags = {name.lower(): name for name in templates}
         self.vague = {name for name in templates if any(other.startswith(f"{name}-") for other in templates)}
@@ -226,12 +252,18 @@ class NoticeFinder:
                 yield cosine, i
 
     def closest(self, lines: list[list[str]]) -> tuple[float, str | None]:
-        """The template that leaves the fewest deciding terms of ``lines`` open, then the closest."""
+        """The template that leaves the fewest deciding terms of ``lines`` open, then the closest.
+
+        From each line on, passages grow to twice the length of the longest notice, however
+        short the lines are.
+        """
         told = self.deciding.intersection(t for line in lines for t in line)
         best: tuple[tuple[int, float], str | None] = ((-len(told) - 1, 0.0), None)
         for first in range(len(lines)):
             passage: list[str] = []
-            for line in lines[first : first + _LINES_AT_ONCE]:
+            for line in lines[first : first + 2 * self.longest]:
+                if passage and len(passage) + len(line) > 2 * self.longest:
+                    break
                 passage += line
                 for cosine, i in self.matches(passage):
                     best = max(best, ((-len(told - self.needed[i]), cosine), self.names[i]), key=lambda x: x[0])
