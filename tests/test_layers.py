@@ -174,3 +174,38 @@ def test_boxes_of_any_size_match_plain_loops(spark):
     ]
     assert sorted((r.id, r.level, r.bxmin, r.bymin, r.bxmax, r.bymax) for r in found.collect()) == sorted(expected)
     assert len(expected) > 300
+
+
+def test_changed_tiles_of_world_wide_lines(spark):
+    """Two made-up lines across the world touch over 200 million tiles of zoom 14; each comes once, none is lost."""
+    wide = [(-1.99e7, 1.9e7), (1.99e7, -1.9e7)]
+    old = [(13, 1, wide, 1, "a", "", None, None, None), (13, 2, [(10.0, 10.0), (20.0, 20.0)], 1, "a", "", None, None, None)]
+    new = [(13, 3, wide, 1, "b", "", None, None, None), old[1]]
+    tables = [spark.createDataFrame(rows, PYRAMID_SCHEMA) for rows in (old, new)]
+    found = layers.changed_route_tiles(*tables, [14]).agg(
+        F.count("*"), F.min("tile_x"), F.max("tile_x"), F.min("tile_y"), F.max("tile_y")
+    ).first()
+    low, high = ((ORIGIN_M + at) / WORLD_WIDTH_M * 2**14 for at in (-1.99e7, 1.99e7))
+    top, bottom = ((ORIGIN_M - at) / WORLD_WIDTH_M * 2**14 for at in (1.9e7, -1.9e7))
+    wanted = (math.floor(low), math.floor(high), math.floor(top), math.floor(bottom))
+    assert tuple(found)[1:] == wanted
+    assert found[0] == (wanted[1] - wanted[0] + 1) * (wanted[3] - wanted[2] + 1)
+
+
+def test_changed_tiles_match_plain_loop(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(60):
+        x, y = rng.uniform(-2.1e7, 2.1e7), rng.uniform(-2.1e7, 2.1e7)
+        size = 10 ** rng.uniform(1, 5)
+        rows.append((13, i, [(x, y), (x + rng.uniform(-size, size), y + rng.uniform(-size, size))], 1, "a", "", None, None, None))
+    # Boxes that end on the edge of a buffered tile.
+    w = WORLD_WIDTH_M / 2**13
+    rows.append((13, 60, [(-ORIGIN_M + 5 * w + 4 * w / 256, 9.0), (-ORIGIN_M + 6 * w - 4 * w / 256, 99.0)], 1, "a", "", None, None, None))
+    lines, none = spark.createDataFrame(rows, PYRAMID_SCHEMA), spark.createDataFrame([], PYRAMID_SCHEMA)
+    found = [tuple(r) for r in layers.changed_route_tiles(none, lines, [13, 14]).collect()]
+    expected = set()
+    for _, _, g, *_ in rows:
+        xs, ys = zip(*g)
+        expected |= {(z, *tile) for z in (13, 14) for tile in plain_tiles((min(xs), min(ys), max(xs), max(ys)), z, 4)}
+    assert sorted(found) == sorted(expected)

@@ -308,21 +308,25 @@ def tile_features(features: DataFrame, buffer_px: float) -> DataFrame:
     )
 
 
-def route_tile_features(pyramid: DataFrame, zooms: list[int]) -> DataFrame:
-    """Route layer rows of every tile at the given zooms, with the 4 pixel buffer.
+def _at_tile_zooms(pyramid: DataFrame, zooms: list[int]) -> DataFrame:
+    """Pyramid rows with their envelope, once for each tile zoom that reads them.
 
     A tile of zoom ``z`` reads pyramid zoom ``min(z, 13)``; each pyramid row is paired
     with the tile zooms that read it by exploding a literal list, with no join.
     """
     wanted = sorted({int(z) for z in zooms if int(z) >= ROUTE_MIN_ZOOM})
-    cols = ["zoom", "tile_x", "tile_y", "geometry", *ROUTE_ATTRIBUTES]
     rows = with_envelope(pyramid).withColumnRenamed("zoom", "level")
     readers = F.filter(
         F.array(*[F.lit(z) for z in wanted]) if wanted else F.array().cast("array<int>"),
         lambda z: F.least(z, F.lit(ROUTE_FULL_DETAIL_ZOOM)) == F.col("level"),
     )
-    rows = rows.select("*", F.explode(readers).alias("zoom"))
-    return tile_features(rows, ROUTE_BUFFER_PX).select(*cols)
+    return rows.select("*", F.explode(readers).alias("zoom"))
+
+
+def route_tile_features(pyramid: DataFrame, zooms: list[int]) -> DataFrame:
+    """Route layer rows of every tile at the given zooms, with the 4 pixel buffer."""
+    cols = ["zoom", "tile_x", "tile_y", "geometry", *ROUTE_ATTRIBUTES]
+    return tile_features(_at_tile_zooms(pyramid, zooms), ROUTE_BUFFER_PX).select(*cols)
 
 
 def facility_tile_features(features: DataFrame, zooms: list[int]) -> DataFrame:
@@ -366,11 +370,61 @@ def popular_tiles(requests: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def _touched_range(lo: Column, hi: Column, zoom: Column, buffer_px: float, axis: str) -> tuple[Column, Column]:
+    """First and last tile index on one axis whose buffered box overlaps or touches [lo, hi]; null if there is none."""
+    first, last = tile_range(lo, hi, zoom, buffer_px, axis)
+
+    def touches(index: Column) -> Column:
+        x0, y0, x1, y1 = tile_box(index, index, zoom, buffer_px)
+        return (lo <= x1) & (hi >= x0) if axis == "x" else (lo <= y1) & (hi >= y0)
+
+    # Only the slack at both ends of the candidates can miss.
+    some = first <= last
+    head = F.filter(F.sequence(first, F.least(last, first + 3)), touches)
+    tail = F.filter(F.sequence(last, F.greatest(first, last - 3)), touches)
+    return F.when(some, F.get(head, 0)), F.when(some, F.get(tail, 0))
+
+
+def covered_tiles(rows: DataFrame, buffer_px: float) -> DataFrame:
+    """Each tile that some row with a ``zoom`` and an envelope touches, once.
+
+    One line with a misplaced vertex can touch millions of tiles, and many such lines the
+    same ones. Envelopes are therefore cut into columns of tiles, and a column's overlaps are
+    removed while it is still a list of ranges, so only tiles of the result are ever written out.
+    """
+    z = F.col("zoom")
+    x0, x1 = _touched_range(F.col("env_xmin"), F.col("env_xmax"), z, buffer_px, "x")
+    y0, y1 = _touched_range(F.col("env_ymin"), F.col("env_ymax"), z, buffer_px, "y")
+    ends = [c.cast("int").alias(name) for c, name in ((x0, "_x0"), (x1, "_x1"), (y0, "_y0"), (y1, "_y1"))]
+    ranges = rows.select("zoom", *ends).distinct().where("_x0 <= _x1 and _y0 <= _y1")
+    columns = ranges.select("zoom", F.explode(F.sequence("_x0", "_x1")).alias("tile_x"), "_y0", "_y1")
+    # A few bytes here become many tiles, so the partitions must not be put together by their size.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = columns.groupBy("zoom", "tile_x", "_y0").agg(F.max("_y1").alias("_y1")).repartition(parts, "zoom", "tile_x")
+    earlier = Window.partitionBy("zoom", "tile_x").orderBy("_y0").rowsBetween(Window.unboundedPreceding, -1)
+    columns = columns.withColumn("_y0", F.greatest("_y0", F.max("_y1").over(earlier) + 1)).where("_y0 <= _y1")
+    return columns.select("zoom", "tile_x", F.explode(F.sequence("_y0", "_y1")).alias("tile_y"))
+
+
+def changed_rows(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows that one of two tables holds more often than the other."""
+    rows = old.select(*columns, F.lit(-1).alias("_w")).unionByName(new.select(*columns, F.lit(1).alias("_w")))
+    return rows.groupBy(*columns).agg(F.sum("_w").alias("_net")).where("_net != 0").drop("_net")
+
+
+def changed_route_tiles(old: DataFrame, new: DataFrame, zooms: list[int]) -> DataFrame:
+    """Tiles whose multiset of ``route_tile_features`` rows differs between two pyramids.
+
+    Which tiles a row belongs to follows from its geometry alone, so a tile differs exactly
+    if it has one of the changed rows.
+    """
+    changed = changed_rows(old, new, ["zoom", "geometry", *ROUTE_ATTRIBUTES])
+    return covered_tiles(_at_tile_zooms(changed, zooms), ROUTE_BUFFER_PX)
+
+
 def changed_tiles(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Tiles whose multiset of tile feature rows differs between the two tables."""
-    rows = old_rows.withColumn("_w", F.lit(-1)).unionByName(new_rows.withColumn("_w", F.lit(1)))
-    net = rows.groupBy(*old_rows.columns).agg(F.sum("_w").alias("_net"))
-    return net.filter(F.col("_net") != 0).select("zoom", "tile_x", "tile_y").distinct()
+    return changed_rows(old_rows, new_rows, old_rows.columns).select("zoom", "tile_x", "tile_y").distinct()
 
 
 def rerender_plan(routes: DataFrame, facilities: DataFrame, requests: DataFrame) -> DataFrame:
