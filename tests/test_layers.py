@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from trailmap import jobs
 from trailmap.functions.geometry import ORIGIN_M, WORLD_WIDTH_M
 from trailmap.plans import layers
-from trailmap.sources.schemas import LINE, ROUTE_ATTRIBUTES
+from trailmap.sources.schemas import FACILITY_COLUMNS, LINE, ROUTE_ATTRIBUTES
 
 PYRAMID_SCHEMA = T.StructType(
     [T.StructField("zoom", T.IntegerType()), T.StructField("id", T.LongType()), T.StructField("geometry", LINE)]
@@ -209,3 +209,17 @@ def test_changed_tiles_match_plain_loop(spark):
         xs, ys = zip(*g)
         expected |= {(z, *tile) for z in (13, 14) for tile in plain_tiles((min(xs), min(ys), max(xs), max(ys)), z, 4)}
     assert sorted(found) == sorted(expected)
+
+
+def test_changed_facility_tiles_of_a_world_wide_way(spark):
+    """A made-up way across the world turns from a path into a track; its tiles are listed once, others not at all."""
+    types = {"osm_id": "long", "geometry": "array<struct<x: double, y: double>>"}
+    types |= {c: "short" for c in FACILITY_COLUMNS if c.startswith("access")}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in FACILITY_COLUMNS)
+    wide, none = [(-1.99e7, 10.0), (1.99e7, -1.9e7)], (None,) * 6
+    same = (2, [(10.0, 1e6), (20.0, 1e6)], "path", *none)
+    old, new = (spark.createDataFrame([(1, wide, highway, *none), same], schema) for highway in ("path", "track"))
+    found = layers.changed_facility_tiles(old, new, [8, 14])
+    across, down = (math.floor((ORIGIN_M + at) / WORLD_WIDTH_M * 2**14) for at in (1.99e7, 1.9e7))
+    # From the row above the equator, which the buffer reaches, to the lower end.
+    assert found.groupBy("zoom").count().collect() == [(14, (2 * across - 2**14 + 2) * (down - 2**13 + 2))]

@@ -37,6 +37,8 @@ ROUTE_FULL_DETAIL_ZOOM = 13
 FACILITY_MIN_ZOOM = 11
 ROUTE_BUFFER_PX = 4.0
 FACILITY_BUFFER_PX = 16.0
+# Facility tiles omit the way's id.
+FACILITY_TILE_COLUMNS = [c for c in FACILITY_COLUMNS if c != "osm_id"]
 # Finest grid zoom of the many-box join.
 MAX_GRID_ZOOM = 13
 # Up to this grid zoom, the occupied cells of a level are few enough for every task.
@@ -329,13 +331,16 @@ def route_tile_features(pyramid: DataFrame, zooms: list[int]) -> DataFrame:
     return tile_features(_at_tile_zooms(pyramid, zooms), ROUTE_BUFFER_PX).select(*cols)
 
 
-def facility_tile_features(features: DataFrame, zooms: list[int]) -> DataFrame:
-    """Facility layer rows of every tile at the given zooms (11 and up), 16 px buffer."""
+def _facilities_at_tile_zooms(features: DataFrame, zooms: list[int]) -> DataFrame:
     wanted = sorted({int(z) for z in zooms if int(z) >= FACILITY_MIN_ZOOM})
-    cols = ["zoom", "tile_x", "tile_y", *[c for c in FACILITY_COLUMNS if c != "osm_id"]]
     tile_zooms = F.array(*[F.lit(z) for z in wanted]) if wanted else F.array().cast("array<int>")
-    rows = with_envelope(features).select("*", F.explode(tile_zooms).alias("zoom"))
-    return tile_features(rows, FACILITY_BUFFER_PX).select(*cols)
+    return with_envelope(features).select("*", F.explode(tile_zooms).alias("zoom"))
+
+
+def facility_tile_features(features: DataFrame, zooms: list[int]) -> DataFrame:
+    """Facility layer rows of every tile at the given zooms (11 and up), 16 px buffer."""
+    cols = ["zoom", "tile_x", "tile_y", *FACILITY_TILE_COLUMNS]
+    return tile_features(_facilities_at_tile_zooms(features, zooms), FACILITY_BUFFER_PX).select(*cols)
 
 
 def tile_feature_counts(tile_rows: DataFrame) -> DataFrame:
@@ -422,9 +427,10 @@ def changed_route_tiles(old: DataFrame, new: DataFrame, zooms: list[int]) -> Dat
     return covered_tiles(_at_tile_zooms(changed, zooms), ROUTE_BUFFER_PX)
 
 
-def changed_tiles(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Tiles whose multiset of tile feature rows differs between the two tables."""
-    return changed_rows(old_rows, new_rows, old_rows.columns).select("zoom", "tile_x", "tile_y").distinct()
+def changed_facility_tiles(old: DataFrame, new: DataFrame, zooms: list[int]) -> DataFrame:
+    """Tiles whose multiset of ``facility_tile_features`` rows differs between two tables of features."""
+    changed = changed_rows(old, new, FACILITY_TILE_COLUMNS)
+    return covered_tiles(_facilities_at_tile_zooms(changed, zooms), FACILITY_BUFFER_PX)
 
 
 def rerender_plan(routes: DataFrame, facilities: DataFrame, requests: DataFrame) -> DataFrame:
