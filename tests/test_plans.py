@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import types as T
@@ -9,8 +10,8 @@ from trailmap import jobs
 from trailmap.operators.segments import distinct_lines, drop_equal_lines
 from trailmap.plans import facilities as fac
 from trailmap.plans import layers
-from trailmap.plans.maintenance import publish_base
-from trailmap.plans.store import LayerStore
+from trailmap.plans.maintenance import BASE_TABLES, layer_store, publish_base
+from trailmap.plans.store import BASE_LABEL, LayerStore
 from trailmap.sources.schemas import LINE
 from trailmap.sources.tables import read_table
 
@@ -45,9 +46,12 @@ def test_stored_layer_box_prunes_zoom_and_pushes_envelope(spark, sf001, scratch)
 
 def test_many_box_joins_are_equi_joins(spark, sf001):
     requests = read_table(spark, sf001, "tile_requests")
-    plan = plan_of(layers.viewport_route_features(requests, jobs.route_pyramid(spark, sf001)))
-    plan += plan_of(layers.viewport_facility_features(requests, jobs.facility_features(spark, sf001)))
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    plans = [
+        plan_of(layers.viewport_route_features(requests, jobs.route_pyramid(spark, sf001))),
+        plan_of(layers.viewport_facility_features(requests, jobs.facility_features(spark, sf001))),
+    ]
+    for plan in plans:
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_detailed_box_needs_no_generalisation(spark, sf001):
@@ -73,3 +77,14 @@ def test_equal_lines_ignore_direction(spark):
     assert sorted(r.id for r in drop_equal_lines(lines, removed).collect()) == [2, 3]
     twice = lines.unionByName(lines)
     assert distinct_lines(twice).count() == 3
+
+
+def test_tables_of_a_large_extract_are_stored_without_another_shuffle(spark, scratch):
+    """The files are made up: a gigabyte each by their size, with nothing in them."""
+    for table in BASE_TABLES:
+        with open(os.path.join(scratch, f"{table}.parquet"), "wb") as file:
+            file.truncate(1 << 30)
+    store = layer_store(spark, scratch, "layers", os.path.join(scratch, "store"))
+    entry = store.write_base("roads", spark.range(10).withColumnRenamed("id", "osm_id").repartition(3))
+    assert len(glob.glob(f"{entry['base']}/*.parquet")) == 3
+    assert store.rows(entry, "roads", BASE_LABEL).count() == 10

@@ -33,14 +33,13 @@ MARKER_TABLES = {ROUTES: "pyramid", FACILITIES: "features"}
 COUNTED = ("lines", "pyramid", "highways", "features")
 
 BASE_TABLES = ("nodes", "ways", "relations", "roads")
-BYTES_PER_BUCKET = 128 << 20
 
 
 def layer_store(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> LayerStore:
     """The store in ``root``, or the one that belongs to these input files in the shared folder."""
-    identity, size = input_identity(spark, [table_path(data_dir, t) for t in BASE_TABLES])
+    identity = input_identity(spark, [table_path(data_dir, t) for t in BASE_TABLES])
     root = root or posixpath.join(shared_dir(spark), f"{name}-{identity}")
-    return LayerStore(spark, root, identity, buckets=1 + size // BYTES_PER_BUCKET)
+    return LayerStore(spark, root, identity)
 
 
 def _route_tables(store: LayerStore, state: ElementState) -> dict[str, dict]:

@@ -9,8 +9,9 @@ A version is a small manifest that names its files. It is written last and appea
 rename, so readers see whole versions only, and a crash leaves the earlier ones as they
 were. A rebuild starts a new generation, whose first manifest hides the older ones at once.
 
-Base tables are split into buckets by key, so looking up some keys opens only their
-buckets. The pyramid and the facility features are instead laid out for box queries, with
+Base tables can be split into buckets
+by key, so that single keys open only their buckets; this costs another shuffle of each table
+and pays off only for far fewer keys than buckets. The pyramid and the facility features are instead laid out for box queries, with
 envelope columns and range-clustered by a coarse grid cell.
 """
 
@@ -96,14 +97,13 @@ class _Files:
         fs.delete(p, True)
 
 
-def input_identity(spark: SparkSession, paths: list[str]) -> tuple[str, int]:
-    """A digest of the input files' names, sizes and times, and their size in bytes."""
-    files, found, size = _Files(spark), [], 0
+def input_identity(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the input files' names, sizes and times."""
+    files, found = _Files(spark), []
     for path in paths:
         for status in files.statuses(path):
             found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-            size += status.getLen()
-    return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(sorted(found))).hex, size
+    return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(sorted(found))).hex
 
 
 def with_cluster_key(df: DataFrame) -> DataFrame:
@@ -120,8 +120,7 @@ def with_cluster_key(df: DataFrame) -> DataFrame:
 class LayerStore:
     """Versioned layer tables under one root folder.
 
-    ``buckets`` is into how many parts new base tables are split by key; choose it so that
-    a part of the largest table has about 100 MB. ``input`` tells what the store is filled from.
+    ``buckets`` is into how many parts new base tables are split by key. ``input`` tells what the store is filled from.
     """
 
     #: Folders and manifests written by this process; only these are ever removed.
@@ -215,9 +214,10 @@ class LayerStore:
             df = with_cluster_key(df).repartitionByRange(*order).sortWithinPartitions(*order).drop("_cell")
             parts = BOXED[name]
         else:
-            key = (KEYS | ADDING).get(name, df.columns[0])
-            df, parts = df.withColumn("_bucket", self._bucket(key, self.buckets)), ["_bucket"]
-            df = df.repartition("_bucket") if self.buckets > 1 else df
+            parts = []
+            if self.buckets > 1:
+                key, parts = (KEYS | ADDING).get(name, df.columns[0]), ["_bucket"]
+                df = df.withColumn("_bucket", self._bucket(key, self.buckets)).repartition("_bucket")
         path = self._write(df, name, parts)
         return {"base": path, "schema": df.schema.json(), "buckets": self.buckets, "changes": [], "through": []}
 
