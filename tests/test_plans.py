@@ -79,6 +79,19 @@ def test_equal_lines_ignore_direction(spark):
     assert distinct_lines(twice).count() == 3
 
 
+def test_few_keys_are_looked_up_without_moving_the_table(spark, scratch):
+    store = LayerStore(spark, scratch)
+    entry = store.write_base("routes", spark.range(1000).withColumnRenamed("id", "osm_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = store.rows(entry, "routes", BASE_LABEL, spark.range(990, 1010))
+        assert found.count() == 10
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_tables_of_a_large_extract_are_stored_without_another_shuffle(spark, scratch):
     """The files are made up: a gigabyte each by their size, with nothing in them."""
     for table in BASE_TABLES:

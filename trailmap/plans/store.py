@@ -9,7 +9,7 @@ A version is a small manifest that names its files. It is written last and appea
 rename, so readers see whole versions only, and a crash leaves the earlier ones as they
 were. A rebuild starts a new generation, whose first manifest hides the older ones at once.
 
-Base tables can be split into buckets
+Looking up some keys filters a table where it lies. Base tables can also be split into buckets
 by key, so that single keys open only their buckets; this costs another shuffle of each table
 and pays off only for far fewer keys than buckets. The pyramid and the facility features are instead laid out for box queries, with
 envelope columns and range-clustered by a coarse grid cell.
@@ -43,6 +43,9 @@ ADDING = {"node_ways": "node_id", "way_ends": "place"}
 # Tables laid out for box queries, with the columns that partition them.
 BOXED = {"pyramid": ["zoom"], "features": []}
 
+# So many keys go to every task, so that looking them up moves no row of the table. They take about 50 MB.
+FEW_KEYS = 1_000_000
+
 _MARKS = ["_batch", "_commit", "_gone"]
 _ENDLESS = 1 << 62
 _WITHDRAWN = ".withdrawn.json"
@@ -256,6 +259,8 @@ class LayerStore:
             if buckets > 1 and name not in BOXED:
                 filled = [r[0] for r in keys.select(self._bucket(key, buckets)).distinct().collect()]
                 base = base.where(F.col("_bucket").isin(filled)) if len(filled) < buckets else base
+            if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+                keys = F.broadcast(keys)
             base = base.join(keys, key, "left_semi")
         base = base.drop("_bucket")
         if not entry["changes"]:
