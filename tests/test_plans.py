@@ -12,7 +12,7 @@ from trailmap.plans import facilities as fac
 from trailmap.plans import layers
 from trailmap.plans.maintenance import BASE_TABLES, layer_store, publish_base
 from trailmap.plans.store import BASE_LABEL, LayerStore
-from trailmap.sources.schemas import LINE
+from trailmap.sources.schemas import LINE, ROUTE_ATTRIBUTES, TILE_REQUESTS
 from trailmap.sources.tables import read_table
 
 
@@ -54,6 +54,20 @@ def test_many_box_joins_are_equi_joins(spark, sf001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_answers_to_many_boxes_are_not_moved(spark):
+    """Boxes and features are compared after the last shuffle, since the answers are far more than both."""
+    requests = spark.createDataFrame([], TILE_REQUESTS)
+    pyramid = spark.createDataFrame([], T.StructType([T.StructField("zoom", T.IntegerType()), *SCHEMA.fields]))
+    pyramid = pyramid.selectExpr("*", *[f"{'1' if c.endswith('network') else 'id'} AS {c}" for c in ROUTE_ATTRIBUTES])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(layers.viewport_route_features(requests, pyramid.repartition(2)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" in plan and "env_xmin" in plan.split("Exchange")[0]
+
+
 def test_detailed_box_needs_no_generalisation(spark, sf001):
     assert "MapInArrow" not in plan_of(jobs.route_layer_box(spark, sf001, zoom=14))
     assert "MapInArrow" in plan_of(jobs.route_layer_box(spark, sf001, zoom=12))

@@ -8,10 +8,10 @@ they overlap; both are equi-joined on (level, cell), tested exactly, and each pa
 the upper-left corner of the two boxes' overlap, which makes the result free of
 duplicates without a distinct.
 
-Many requests share one popular tile. Requests are first reduced to distinct boxes,
-and the fan-out back to request ids splits hot boxes by salting, sized from the
-measured request count of each box. The few hot boxes are known to every task, so their
-requests are salted before they move.
+Many requests share one popular tile. Requests for one box go through the join as one list
+of ids, which is written out only beside the features found: answers are many times larger
+than requests and features, so they are never moved. Boxes and cells with very many
+requests are counted first and split over several tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from trailmap.functions.geometry import (
     zoom_from_scale,
     zoom_resolution_col,
 )
+from trailmap.session import materialize
 from trailmap.sources.schemas import FACILITY_COLUMNS, ROUTE_ATTRIBUTES
 
 ROUTE_MIN_ZOOM = 4
@@ -174,7 +175,20 @@ def _occupied_visits(boxes: DataFrame, occupied: DataFrame) -> DataFrame:
     return found.where(inside).drop("_above", "_own")
 
 
-def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column) -> DataFrame:
+# Requests per task where very many meet in one box or grid cell.
+REQUESTS_PER_SPLIT = 200000
+
+
+def _splits(counted: DataFrame, keys: list[str], n: Column) -> DataFrame:
+    """Into how many parts to split each of the ``keys`` that sum up to more than ``REQUESTS_PER_SPLIT``.
+
+    There is at most one for every ``REQUESTS_PER_SPLIT`` counted, so every task can know them all.
+    """
+    many = counted.groupBy(*keys).agg(F.sum(n).alias("_n")).filter(F.col("_n") > REQUESTS_PER_SPLIT)
+    return many.select(*keys, F.ceil(F.col("_n") / F.lit(REQUESTS_PER_SPLIT)).cast("int").alias("_splits"))
+
+
+def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column, weight: str | None = None) -> DataFrame:
     """Pairs of (box, feature) whose boxes overlap or touch, each pair once.
 
     ``boxes`` has ``level, bxmin, bymin, bxmax, bymax``; ``features`` has ``level``
@@ -185,6 +199,10 @@ def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column
     all finer ones, and those above it. A box may therefore be as large as the world.
     A pair is kept only in the cell that holds the upper-left corner of the two boxes'
     overlap.
+
+    The column ``weight`` of ``boxes``, if given, tells for how many requests a box stands, and
+    ``_part`` tells rows of one box apart. Where boxes of very many requests meet in one cell,
+    they are dealt to several tasks, each with a copy of the cell's features.
     """
     feats = features.withColumn(
         "_g",
@@ -199,7 +217,16 @@ def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column
             _cells(F.col("_g"), F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"))
         ).alias("cell"),
     )
-    joined = _occupied_visits(boxes, f.select("level", "cell").distinct()).join(f, ["level", "cell"])
+    visits = _occupied_visits(boxes, f.select("level", "cell").distinct())
+    keys = ["level", "cell"]
+    if weight:
+        busy = F.broadcast(materialize(_splits(visits, keys, F.col(weight))))
+        parts = F.coalesce("_splits", F.lit(1))
+        turn = F.pmod(F.xxhash64("bxmin", "bymin", "bxmax", "bymax", "_part"), parts.cast("long")).cast("int")
+        visits = visits.join(busy, keys, "left").withColumn("_turn", turn).drop("_splits")
+        f = f.join(busy, keys, "left").withColumn("_turn", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_splits")
+        keys = [*keys, "_turn"]
+    joined = visits.join(f, keys)
     overlap = box_overlaps(
         F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"),
         F.col("bxmin"), F.col("bymin"), F.col("bxmax"), F.col("bymax"),
@@ -209,78 +236,41 @@ def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column
         F.greatest(F.col("env_xmin"), F.col("bxmin")),
         F.least(F.col("env_ymax"), F.col("bymax")),
     )
-    return joined.filter(overlap & (F.col("cell.cx") == ox) & (F.col("cell.cy") == oy)).drop("cell", "_g")
-
+    return joined.filter(overlap & (F.col("cell.cx") == ox) & (F.col("cell.cy") == oy)).drop("cell", "_g", "_turn")
 
-# Requests per task when the hits of one box fan out to many request ids.
-REQUESTS_PER_SPLIT = 200000
-
-
-def fan_out_to_requests(keyed: DataFrame, hits: DataFrame, box_cols: list[str]) -> DataFrame:
-    """Join per-box results back to every request with that box.
 
-    One popular tile can draw a large share of all requests. Boxes are counted first
-    (a small aggregate) and a box with more than ``REQUESTS_PER_SPLIT`` requests is
-    split: its requests are spread over that many salt values by request id, and its
-    hits are copied once per salt value, so no task holds the whole hot box.
+def _answered(requests: DataFrame, features: DataFrame, max_level: Column) -> DataFrame:
+    """Each of ``requests`` (``request_id, zoom, level`` and its box) with every feature in its box.
 
-    The split boxes are broadcast. There is at most one for every ``REQUESTS_PER_SPLIT``
-    requests, so ten billion requests give 50,000 rows, about 3 MB.
+    Requests for one box travel together as a list of ids, and lists are written out only where
+    their features are, so no answer is moved. One popular tile can draw a large share of all
+    requests; its list is split.
     """
-    counts = keyed.groupBy(*box_cols).agg(F.count("*").alias("_n")).filter(F.col("_n") > REQUESTS_PER_SPLIT)
-    hot = F.broadcast(
-        counts.select(*box_cols, F.ceil(F.col("_n") / F.lit(REQUESTS_PER_SPLIT)).cast("int").alias("_splits"))
-    )
-    splits = F.coalesce("_splits", F.lit(1))
-    salted_hits = hits.join(hot, box_cols, "left").select(
-        "*", F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
-    ).drop("_splits")
-    salted_reqs = keyed.join(hot, box_cols, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64("request_id"), splits.cast("long")).cast("int")
-    ).drop("_splits")
-    return salted_reqs.join(salted_hits, [*box_cols, "_salt"]).drop("_salt")
+    box = ["level", "zoom", "bxmin", "bymin", "bxmax", "bymax"]
+    keyed = requests.select("request_id", "level", "zoom", *[F.col(c).alias(f"b{c}") for c in REQUEST_BOX])
+    parts = F.coalesce("_splits", F.lit(1)).cast("long")
+    split = keyed.join(F.broadcast(_splits(keyed, box, F.lit(1))), box, "left")
+    split = split.withColumn("_part", F.pmod(F.xxhash64("request_id"), parts))
+    boxes = split.groupBy(*box, "_part").agg(F.collect_list("request_id").alias("_ids"), F.count("*").alias("_requests"))
+    hits = boxes_join_features(boxes, features, max_level, "_requests")
+    return hits.withColumn("request_id", F.explode("_ids"))
 
 
 def viewport_route_features(requests: DataFrame, pyramid: DataFrame) -> DataFrame:
     """Route layer rows of every valid route request, one row per (request, feature)."""
     reqs = _valid_requests(requests, "routes").filter(F.col("zoom") >= ROUTE_MIN_ZOOM)
     reqs = reqs.withColumn("level", F.least(F.col("zoom"), F.lit(ROUTE_FULL_DETAIL_ZOOM)))
-    box_cols = ["level", "bxmin", "bymin", "bxmax", "bymax"]
-    keyed = reqs.select(
-        "request_id",
-        "zoom",
-        "level",
-        F.col("xmin").alias("bxmin"),
-        F.col("ymin").alias("bymin"),
-        F.col("xmax").alias("bxmax"),
-        F.col("ymax").alias("bymax"),
-    )
-    boxes = keyed.select(*box_cols).distinct()
     feats = with_envelope(pyramid).withColumnRenamed("zoom", "level")
-    hits = boxes_join_features(boxes, feats, F.least(F.col("level"), F.lit(MAX_GRID_ZOOM)))
-    return fan_out_to_requests(keyed, hits, box_cols).select(
-        "request_id", "zoom", "geometry", *ROUTE_ATTRIBUTES
-    )
+    hits = _answered(reqs, feats, F.least(F.col("level"), F.lit(MAX_GRID_ZOOM)))
+    return hits.select("request_id", "zoom", "geometry", *ROUTE_ATTRIBUTES)
 
 
 def viewport_facility_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Facility layer rows of every valid facility request from zoom 11 up."""
     reqs = _valid_requests(requests, "facilities").filter(F.col("zoom") >= FACILITY_MIN_ZOOM)
-    reqs = reqs.withColumn("level", F.lit(0))
-    box_cols = ["level", "bxmin", "bymin", "bxmax", "bymax"]
-    keyed = reqs.select(
-        "request_id",
-        "zoom",
-        "level",
-        F.col("xmin").alias("bxmin"),
-        F.col("ymin").alias("bymin"),
-        F.col("xmax").alias("bxmax"),
-        F.col("ymax").alias("bymax"),
-    )
-    boxes = keyed.select(*box_cols).distinct()
     feats = with_envelope(features).withColumn("level", F.lit(0))
-    hits = boxes_join_features(boxes, feats, F.lit(MAX_GRID_ZOOM))
-    return fan_out_to_requests(keyed, hits, box_cols).select("request_id", "zoom", *FACILITY_COLUMNS)
+    hits = _answered(reqs.withColumn("level", F.lit(0)), feats, F.lit(MAX_GRID_ZOOM))
+    return hits.select("request_id", "zoom", *FACILITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- tiles
