@@ -8,10 +8,12 @@ import os
 from pyspark.sql import types as T
 from trailmap import jobs
 from trailmap.operators.segments import distinct_lines, drop_equal_lines
+from trailmap.plans import builds
 from trailmap.plans import facilities as fac
 from trailmap.plans import layers
 from trailmap.plans.maintenance import BASE_TABLES, layer_store, publish_base
 from trailmap.plans.store import BASE_LABEL, LayerStore
+from trailmap.session import materialize
 from trailmap.sources.schemas import LINE, ROUTE_ATTRIBUTES, TILE_REQUESTS
 from trailmap.sources.tables import read_table
 
@@ -106,6 +108,21 @@ def test_few_keys_are_looked_up_without_moving_the_table(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_two_million_keys_are_looked_up_without_moving_the_table(spark, scratch):
+    store = LayerStore(spark, scratch)
+    entry = store.write_base("routes", spark.range(1000).withColumnRenamed("id", "osm_id"))
+    found = store.rows(entry, "routes", BASE_LABEL, spark.range(990, 2_000_990))
+    assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_highways_and_quarantine_are_stored_once(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(builds, "materialize", lambda df: stored.append(df) or materialize(df))
+    build = jobs._facility_build(spark, sf001)
+    assert build.highways.count() + build.quarantine.count() == build.cyclable.count()
+    assert len(stored) == 1
+
+
 def test_tables_of_a_large_extract_are_stored_without_another_shuffle(spark, scratch):
     """The files are made up: a gigabyte each by their size, with nothing in them."""
     for table in BASE_TABLES:

@@ -90,24 +90,24 @@ class FacilityBuild:
 
     @cached_property
     def assembled(self) -> DataFrame:
-        """Line and health of the cyclable ways only, materialised once: the highways
-        table and the quarantine both come from it."""
+        """Cyclable ways with their line and health, materialised once: the highways
+        table and the quarantine are both parts of it. The tags join lines that are still
+        dealt by way, so lines are not moved again."""
         ways = self._rows.select(F.col("osm_id").alias("way_id"), "node_ids")
         nodes = self.state.nodes
         if self.narrow_nodes:
             nodes = self.state.nodes_among(ways.select(F.explode("node_ids").alias("node_id")))
-        return materialize(assemble_ways(ways, nodes))
+        lines = assemble_ways(ways, nodes).withColumnRenamed("way_id", "osm_id").drop("n_vertices")
+        return materialize(self.cyclable.join(lines, "osm_id"))
 
     @cached_property
     def highways(self) -> DataFrame:
-        """The highways table, materialised once: every feature branch reads it."""
-        lines = self.assembled.filter(F.col("reason").isNull())
-        return materialize(fac.import_highways(self._rows.drop("node_ids"), lines))
+        return fac.import_highways(self.assembled)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """Cyclable ways that cannot get a line, with the reason."""
-        return self.assembled.filter(F.col("reason").isNotNull()).select("way_id", "reason", "n_missing")
+        return self.assembled.filter(F.col("reason").isNotNull()).select(F.col("osm_id").alias("way_id"), "reason", "n_missing")
 
     @cached_property
     def features(self) -> DataFrame:

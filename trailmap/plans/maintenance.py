@@ -86,8 +86,8 @@ def publish_base(spark: SparkSession, data_dir: str, store: LayerStore, layers:
         state = read_base_state(spark, data_dir)
         for name, kind in (("nodes", "node"), ("ways", "way"), ("relations", "relation")):
             tables[name] = store.write_base(name, stored_elements(state.table(kind), kind))
-        listed = store.rows(tables["ways"], "ways", label).select(F.explode("node_ids").alias("node_id"), "way_id")
-        tables["node_ways"] = store.write_base("node_ways", listed.distinct())
+        listed = store.rows(tables["ways"], "ways", label).select(F.explode(F.array_distinct("node_ids")).alias("node_id"), "way_id")
+        tables["node_ways"] = store.write_base("node_ways", listed)
     state = _stored_state(store, tables, label)
     if ROUTES in missing:
         tables |= _route_tables(store, state)

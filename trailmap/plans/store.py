@@ -43,8 +43,8 @@ ADDING = {"node_ways": "node_id", "way_ends": "place"}
 # Tables laid out for box queries, with the columns that partition them.
 BOXED = {"pyramid": ["zoom"], "features": []}
 
-# So many keys go to every task, so that looking them up moves no row of the table. They take about 50 MB.
-FEW_KEYS = 1_000_000
+# So many keys go to every task, so that looking them up moves no row of the table. They take about 250 MB.
+FEW_KEYS = 5_000_000
 
 _MARKS = ["_batch", "_commit", "_gone"]
 _ENDLESS = 1 << 62
@@ -259,7 +259,7 @@ class LayerStore:
             if buckets > 1 and name not in BOXED:
                 filled = [r[0] for r in keys.select(self._bucket(key, buckets)).distinct().collect()]
                 base = base.where(F.col("_bucket").isin(filled)) if len(filled) < buckets else base
-            if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+            if keys.count() <= FEW_KEYS:
                 keys = F.broadcast(keys)
             base = base.join(keys, key, "left_semi")
         base = base.drop("_bucket")
