@@ -123,6 +123,12 @@ def test_highways_and_quarantine_are_stored_once(spark, sf001, monkeypatch):
     assert len(stored) == 1
 
 
+def test_way_versions_are_resolved_once_for_edits_and_lines(spark, sf001):
+    build, impacted = jobs._impacted_lines(spark, sf001)
+    assert "Window" not in plan_of(build.state.ways)
+    assert 0 < impacted.count() < build.lines.count()
+
+
 def test_tables_of_a_large_extract_are_stored_without_another_shuffle(spark, scratch):
     """The files are made up: a gigabyte each by their size, with nothing in them."""
     for table in BASE_TABLES:
