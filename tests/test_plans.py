@@ -10,10 +10,11 @@ from trailmap import jobs
 from trailmap.operators.segments import distinct_lines, drop_equal_lines
 from trailmap.plans import builds
 from trailmap.plans import facilities as fac
-from trailmap.plans import layers
+from trailmap.plans import layers, routes
 from trailmap.plans.maintenance import BASE_TABLES, layer_store, publish_base
 from trailmap.plans.store import BASE_LABEL, LayerStore
 from trailmap.session import materialize
+from trailmap.sources.elements import assemble_ways
 from trailmap.sources.schemas import LINE, ROUTE_ATTRIBUTES, TILE_REQUESTS
 from trailmap.sources.tables import read_table
 
@@ -138,3 +139,11 @@ def test_tables_of_a_large_extract_are_stored_without_another_shuffle(spark, scr
     entry = store.write_base("roads", spark.range(10).withColumnRenamed("id", "osm_id").repartition(3))
     assert len(glob.glob(f"{entry['base']}/*.parquet")) == 3
     assert store.rows(entry, "roads", BASE_LABEL).count() == 10
+
+
+def test_lines_of_both_layers_are_worked_out_once(spark, sf001, scratch, monkeypatch):
+    calls = []
+    for module in (builds, routes):
+        monkeypatch.setattr(module, "assemble_ways", lambda *args: calls.append(args) or assemble_ways(*args))
+    publish_base(spark, sf001, layer_store(spark, sf001, "layers", scratch))
+    assert len(calls) == 1

@@ -112,3 +112,16 @@ class FacilityBuild:
     @cached_property
     def features(self) -> DataFrame:
         return fac.facility_features(self.highways, self.roads)
+
+
+def share_lines(routes: RouteBuild, facilities: FacilityBuild) -> None:
+    """Give two builds of one state the lines of all ways that either shows, worked out once."""
+    state = facilities.state
+    lines = assemble_ways(state.ways, state.nodes).withColumnRenamed("way_id", "osm_id").drop("n_vertices")
+    cyclable = facilities.cyclable.withColumn("_cyclable", F.lit(True))
+    members = rt.member_ids(state.relations).select(F.col("way_id").alias("osm_id"), F.lit(True).alias("_member")).distinct()
+    # Tags and marks join lines that are still dealt by way, so lines are not moved again.
+    drawn = materialize(lines.join(cyclable, "osm_id", "left").join(members, "osm_id", "left").where("_cyclable or _member"))
+    facilities.__dict__["assembled"] = drawn.where("_cyclable").drop("_cyclable", "_member")
+    of_members = drawn.where("_member").select(F.col("osm_id").alias("way_id"), "geometry", "reason")
+    routes.__dict__["members"] = rt.members_with_lines(state.relations, of_members)

@@ -11,11 +11,12 @@ were delivered before change nothing.
 from __future__ import annotations
 
 import posixpath
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmap.plans.builds import FacilityBuild, RouteBuild
+from trailmap.plans.builds import FacilityBuild, RouteBuild, share_lines
 from trailmap.plans.carry import Edits, facility_changes, member_moments, member_timeline, places, route_changes
 from trailmap.plans.refresh import route_member_changes
 from trailmap.plans.state import ElementState, read_base_state
@@ -42,8 +43,7 @@ def layer_store(spark: SparkSession, data_dir: str, name: str, root: str | None
     return LayerStore(spark, root, identity)
 
 
-def _route_tables(store: LayerStore, state: ElementState) -> dict[str, dict]:
-    build = RouteBuild(state)
+def _route_tables(store: LayerStore, build: RouteBuild) -> dict[str, dict]:
     tables = {"members": store.write_base("members", build.members)}
     build.__dict__["members"] = store.rows(tables["members"], "members", BASE_LABEL)
     tables["routes"] = store.write_base("routes", build.routes)
@@ -56,9 +56,8 @@ def _route_tables(store: LayerStore, state: ElementState) -> dict[str, dict]:
     return tables
 
 
-def _facility_tables(store: LayerStore, state: ElementState, roads: DataFrame) -> dict[str, dict]:
-    build = FacilityBuild(state, roads)
-    built = {"roads": roads, "highways": build.highways, "quarantine": build.quarantine, "features": build.features}
+def _facility_tables(store: LayerStore, build: FacilityBuild) -> dict[str, dict]:
+    built = {"roads": build.roads, "highways": build.highways, "quarantine": build.quarantine, "features": build.features}
     return {name: store.write_base(name, df) for name, df in built.items()}
 
 
@@ -83,16 +82,21 @@ def publish_base(spark: SparkSession, data_dir: str, store: LayerStore, layers:
     if not missing:
         return label
     if new:
-        state = read_base_state(spark, data_dir)
+        # Nodes, by far the most, are stored as delivered: readers deal them by id anyway and take the newest version then.
+        state = replace(read_base_state(spark, data_dir), nodes=read_table(spark, data_dir, "nodes"))
         for name, kind in (("nodes", "node"), ("ways", "way"), ("relations", "relation")):
             tables[name] = store.write_base(name, stored_elements(state.table(kind), kind))
         listed = store.rows(tables["ways"], "ways", label).select(F.explode(F.array_distinct("node_ids")).alias("node_id"), "way_id")
         tables["node_ways"] = store.write_base("node_ways", listed)
     state = _stored_state(store, tables, label)
-    if ROUTES in missing:
-        tables |= _route_tables(store, state)
+    routes = RouteBuild(state)
     if FACILITIES in missing:
-        tables |= _facility_tables(store, state, read_table(spark, data_dir, "roads"))
+        facilities = FacilityBuild(state, read_table(spark, data_dir, "roads"))
+        if ROUTES in missing:
+            share_lines(routes, facilities)
+        tables |= _facility_tables(store, facilities)
+    if ROUTES in missing:
+        tables |= _route_tables(store, routes)
     rows = {} if new else manifest["rows"]
     rows |= {t: store.rows(tables[t], t, label).count() for t in COUNTED if t in tables and t not in rows}
     store.publish_versions({label: rows}, tables, new_generation=new)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmap.functions.geometry import ORIGIN_M, envelope, tile_width
+from trailmap.sources.elements import latest_versions
 
 BASE_LABEL = -1
 # Grid zoom used to cluster stored features so row groups cover compact areas.
@@ -40,6 +41,8 @@ KEYS = {
 }
 # Tables whose changes add to the base instead of replacing images.
 ADDING = {"node_ways": "node_id", "way_ends": "place"}
+# Tables whose base may hold several versions and copies of a key; the highest version counts.
+VERSIONED = {"nodes"}
 # Tables laid out for box queries, with the columns that partition them.
 BOXED = {"pyramid": ["zoom"], "features": []}
 
@@ -263,6 +266,7 @@ class LayerStore:
                 keys = F.broadcast(keys)
             base = base.join(keys, key, "left_semi")
         base = base.drop("_bucket")
+        base = latest_versions(base, key) if name in VERSIONED else base
         if not entry["changes"]:
             return base
         changes = self._changes(entry).where(F.col("_batch") <= upto)
