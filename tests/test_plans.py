@@ -147,3 +147,18 @@ def test_lines_of_both_layers_are_worked_out_once(spark, sf001, scratch, monkeyp
         monkeypatch.setattr(module, "assemble_ways", lambda *args: calls.append(args) or assemble_ways(*args))
     publish_base(spark, sf001, layer_store(spark, sf001, "layers", scratch))
     assert len(calls) == 1
+
+
+def test_a_changed_table_is_read_without_moving_it(spark, scratch):
+    store = LayerStore(spark, scratch)
+    entry = store.write_base("routes", spark.range(1000).withColumnRenamed("id", "osm_id"))
+    changes = spark.range(990, 1010).selectExpr("id AS osm_id", "5L AS _batch", "id < 995 AS _gone")
+    entry = store.with_changes(entry, "routes", changes, BASE_LABEL)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = store.rows(entry, "routes", 5)
+        assert "SortMergeJoin" not in plan_of(found)
+        assert sorted(r.osm_id for r in found.collect()) == [*range(990), *range(995, 1010)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

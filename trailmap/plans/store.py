@@ -276,6 +276,8 @@ class LayerStore:
             return base.unionByName(changes.drop(*_MARKS))
         last = F.max(F.struct("_batch", "_commit")).alias("_last")
         newest = changes.groupBy(F.col(key).alias("_key")).agg(last)
+        if keys is None and changes.select(key).distinct().count() <= FEW_KEYS:
+            newest = F.broadcast(newest)
         images = changes.join(newest, F.col(key) == F.col("_key"))
         images = images.where((F.struct("_batch", "_commit") == F.col("_last")) & ~F.col("_gone"))
         kept = base.join(newest, F.col(key) == F.col("_key"), "left_anti")
