@@ -162,3 +162,9 @@ def test_a_changed_table_is_read_without_moving_it(spark, scratch):
         assert sorted(r.osm_id for r in found.collect()) == [*range(990), *range(995, 1010)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    entry = LayerStore(spark, scratch).write_base("roads", spark.range(10).withColumnRenamed("id", "osm_id"))
+    files = glob.glob(f"{entry['base']}/*.parquet")
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

@@ -208,7 +208,7 @@ class LayerStore:
     def _write(self, df: DataFrame, name: str, partition_by: list[str]) -> str:
         path = posixpath.join(self.root, name, uuid.uuid4().hex)
         self._made.add(path)
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
         return path
 
     def write_base(self, name: str, df: DataFrame) -> dict:
