@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import types as T
 from trailmap import jobs
+from trailmap.operators import linemerge
 from trailmap.operators.segments import distinct_lines, drop_equal_lines
 from trailmap.plans import builds
 from trailmap.plans import facilities as fac
@@ -168,3 +169,16 @@ def test_stored_tables_are_compressed_well(spark, scratch):
     entry = LayerStore(spark, scratch).write_base("roads", spark.range(10).withColumnRenamed("id", "osm_id"))
     files = glob.glob(f"{entry['base']}/*.parquet")
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_line_merge_moves_only_unfinished_states(spark):
+    ways = spark.createDataFrame([(i, [(float(i), 0.0), (i + 1.0, 0.0)]) for i in range(4)], SCHEMA)
+    prepared = linemerge.prepare_ways(ways, "id", "geometry", [])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        states = linemerge._initial_states(prepared, linemerge._links(prepared, []))
+        assert plan_of(states).count("SortMergeJoin") == 1
+        assert "Union" in plan_of(linemerge._double(materialize(states)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

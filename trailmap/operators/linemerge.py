@@ -105,14 +105,23 @@ def _links(prepared: DataFrame, group_cols: list[str], degrees: DataFrame | None
 
 def _initial_states(prepared: DataFrame, links: DataFrame) -> DataFrame:
     """Directed states with their successor and whether anything leads into them."""
-    states = prepared.select(F.explode(F.array(F.col("wid") * 2, F.col("wid") * 2 + 1)).alias("d"))
-    succ = links.select(F.col("u").alias("_exit"), F.col("v").alias("nxt"))
-    pred = links.select(F.col("u").alias("d"), F.lit(True).alias("has_pred"))
-    with_succ = states.join(succ, _flip(states["d"]) == succ["_exit"], "left").select("d", "nxt")
-    return with_succ.join(pred, "d", "left").select(
+    # Both links of a way travel together: a state leaves through one and is entered through the other.
+    ends = links.groupBy(_way(F.col("u")).alias("wid")).agg(
+        F.max(F.when(_dir(F.col("u")) == 0, F.col("v"))).alias("first"),
+        F.max(F.when(_dir(F.col("u")) == 1, F.col("v"))).alias("last"),
+    )
+    states = prepared.select("wid").join(ends, "wid", "left").select(
+        F.inline(
+            F.array(
+                F.struct((F.col("wid") * 2).alias("d"), F.col("last").alias("nxt"), F.col("first").isNotNull().alias("has_pred")),
+                F.struct((F.col("wid") * 2 + 1).alias("d"), F.col("first").alias("nxt"), F.col("last").isNotNull().alias("has_pred")),
+            )
+        )
+    )
+    return states.select(
         "d",
         "nxt",
-        F.coalesce("has_pred", F.lit(False)).alias("has_pred"),
+        "has_pred",
         F.lit(1).cast("long").alias("hops"),
         F.when(F.col("nxt").isNull(), F.col("d")).alias("tail"),
         F.col("d").alias("m"),
@@ -122,9 +131,10 @@ def _initial_states(prepared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _double(cur: DataFrame) -> DataFrame:
-    """One round of pointer doubling over every active state."""
-    a = cur.alias("a")
-    b = cur.select(
+    """One round of pointer doubling over every active state; finished ones stay where they are."""
+    active = F.col("nxt").isNotNull() & F.col("s").isNull()
+    # Only states that something leads into can be pointed at.
+    b = cur.where("has_pred").select(
         F.col("d").alias("b_d"),
         F.col("nxt").alias("b_nxt"),
         F.col("hops").alias("b_hops"),
@@ -133,10 +143,7 @@ def _double(cur: DataFrame) -> DataFrame:
         F.col("f").alias("b_f"),
         F.col("s").alias("b_s"),
     )
-    active = F.col("nxt").isNotNull() & F.col("s").isNull()
-    # A finished state meets itself and ignores it: a null key would send them all to one task.
-    j = a.join(b, F.when(active, F.col("nxt")).otherwise(F.col("d")) == F.col("b_d"), "left")
-    upd = active
+    j = cur.where(active).join(b, F.col("nxt") == F.col("b_d"))
     m_new = F.least(F.col("m"), F.col("b_m"))
     shifted_f = F.col("hops") + F.col("b_f")
     shifted_s = F.col("hops") + F.col("b_s")
@@ -146,16 +153,17 @@ def _double(cur: DataFrame) -> DataFrame:
         .when(F.col("m") > F.col("b_m"), shifted_s)
         .otherwise(F.coalesce(F.col("s"), shifted_f))
     )
-    return j.select(
+    moved = j.select(
         "d",
-        F.when(upd, F.col("b_nxt")).otherwise(F.col("nxt")).alias("nxt"),
+        F.col("b_nxt").alias("nxt"),
         "has_pred",
-        F.when(upd, F.col("hops") + F.col("b_hops")).otherwise(F.col("hops")).alias("hops"),
-        F.when(upd, F.col("b_tail")).otherwise(F.col("tail")).alias("tail"),
-        F.when(upd, m_new).otherwise(F.col("m")).alias("m"),
-        F.when(upd, f_new).otherwise(F.col("f")).alias("f"),
-        F.when(upd, s_new).otherwise(F.col("s")).alias("s"),
+        (F.col("hops") + F.col("b_hops")).alias("hops"),
+        F.col("b_tail").alias("tail"),
+        m_new.alias("m"),
+        f_new.alias("f"),
+        s_new.alias("s"),
     )
+    return moved.unionByName(cur.where(~active))
 
 
 def rank_chains(prepared: DataFrame, group_cols: list[str], degrees: DataFrame | None = None) -> DataFrame:
