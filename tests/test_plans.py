@@ -182,3 +182,12 @@ def test_line_merge_moves_only_unfinished_states(spark):
         assert "Union" in plan_of(linemerge._double(materialize(states)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_request_ids_are_not_copied_to_the_cells_a_box_looks_up(spark, monkeypatch):
+    found, look_up = [], layers._occupied_visits
+    monkeypatch.setattr(layers, "_occupied_visits", lambda boxes, cells: found.append(boxes.columns) or look_up(boxes, cells))
+    pyramid = spark.createDataFrame([], T.StructType([T.StructField("zoom", T.IntegerType()), *SCHEMA.fields]))
+    pyramid = pyramid.selectExpr("*", *[f"{'1' if c.endswith('network') else 'id'} AS {c}" for c in ROUTE_ATTRIBUTES])
+    layers.viewport_route_features(spark.createDataFrame([], TILE_REQUESTS), pyramid)
+    assert found and all("_ids" not in columns for columns in found)

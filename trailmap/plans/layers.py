@@ -217,10 +217,15 @@ def boxes_join_features(boxes: DataFrame, features: DataFrame, max_level: Column
             _cells(F.col("_g"), F.col("env_xmin"), F.col("env_ymin"), F.col("env_xmax"), F.col("env_ymax"))
         ).alias("cell"),
     )
-    visits = _occupied_visits(boxes, f.select("level", "cell").distinct())
+    place = ["level", "bxmin", "bymin", "bxmax", "bymax"]
+    probes = boxes.groupBy(*place).agg(F.sum(weight).alias("_weight")) if weight else boxes
+    visits = _occupied_visits(probes, f.select("level", "cell").distinct())
+    visits = materialize(visits) if weight else visits
     keys = ["level", "cell"]
     if weight:
-        busy = F.broadcast(materialize(_splits(visits, keys, F.col(weight))))
+        busy = F.broadcast(materialize(_splits(visits, keys, F.col("_weight"))))
+        # What the boxes carry joins them only now, so it is not copied to every cell they look up.
+        visits = visits.drop("_weight").join(boxes, place)
         parts = F.coalesce("_splits", F.lit(1))
         turn = F.pmod(F.xxhash64("bxmin", "bymin", "bxmax", "bymax", "_part"), parts.cast("long")).cast("int")
         visits = visits.join(busy, keys, "left").withColumn("_turn", turn).drop("_splits")
